@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import filings, portfolio, prices, ranking, returns, sectors
+from marketlens.operators import filings, forecast, portfolio, prices, ranking, returns, sectors
+from marketlens.operators import series as series_ops
 from marketlens.sources import lake
 
 AS_OF_DEFAULT = "2014-01-01 00:00:00"
@@ -265,3 +266,50 @@ def approx_sector_median_return(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("n_returns"),
         F.percentile_approx("roi", 0.5, QUANTILE_ACCURACY).alias("median_roi"),
     )
+
+
+# --- series and closed-form forecasts ----------------------------------------------------------
+
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_ops.price_series(lake.read_prices(spark, data_dir))
+
+
+def symbol_price_history(spark: SparkSession, data_dir: str, symbols=None) -> DataFrame:
+    """Price histories numbered in date order and marked train/test at the forecast cutoff."""
+    return series_ops.price_history(lake.read_prices(spark, data_dir), symbols)
+
+
+def drift_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random walk with drift: the next 11 closes of every symbol from training data before the cutoff."""
+    return forecast.drift_forecast(_series(spark, data_dir))
+
+
+def drift_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drift forecast step beside the matching holdout observation, with the error."""
+    return forecast.drift_vs_actual(_series(spark, data_dir))
+
+
+def drift_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error of each symbol's drift forecast over its paired steps."""
+    return forecast.drift_rmse(_series(spark, data_dir))
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift forecast re-run from five yearly cutoffs, scored per cutoff and symbol."""
+    return forecast.rolling_origin_backtest(_series(spark, data_dir))
+
+
+def forecast_accuracy_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift-forecast accuracy per sector, raw and scaled by the last training close."""
+    return forecast.drift_accuracy_by_sector(_series(spark, data_dir), lake.read_securities(spark, data_dir))
+
+
+def ar1_diff_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA (1,1,0) with a constant, fitted per symbol by least squares on first differences."""
+    return forecast.ar1_diff_coefficients(_series(spark, data_dir))
+
+
+def ar1_diff_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 11 closes of every symbol from its ARIMA (1,1,0) fit."""
+    return forecast.ar1_diff_forecast(_series(spark, data_dir))
