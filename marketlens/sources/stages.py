@@ -63,3 +63,14 @@ def write_sorted_csv(
 def write_csv(df: DataFrame, path: str, replace: bool = False, header: bool = True) -> None:
     """Write ``df`` as CSV, one part per task."""
     df.write.mode(write_mode(replace)).option("header", str(header).lower()).csv(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (e.g. a staging copy).
+
+    Uses the Hadoop file system of the path, so it works on any cluster store.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
