@@ -8,8 +8,9 @@ hold a large share of all rows:
 * positions come in two levels: rows are counted per (symbol, time bucket), a
   running sum over those small per-bucket counts gives each bucket's offset, and
   a row_number inside the bucket adds the rest;
-* lags come from shipping each value to the ``k`` positions after it and
-  grouping by (symbol, position), so every group holds at most ``k + 1`` rows.
+* lags come from ``lag`` windows over blocks of consecutive positions, each
+  block carrying a copy of the previous block's last rows, so no window
+  partition holds more than a block plus that halo.
 """
 
 from __future__ import annotations
@@ -77,20 +78,37 @@ def number_series(series: DataFrame, grain: str = POSITION_GRAIN) -> DataFrame:
     return number_rows(series, ["symbol"], ["date"], F.date_trunc(grain, F.col("date")))
 
 
-def with_lags(numbered: DataFrame, value: str, k: int, keys: Sequence[str] = ("symbol",), pos: str = "pos") -> DataFrame:
+LAG_BLOCK_ROWS = 1024
+
+
+def with_lags(
+    numbered: DataFrame,
+    value: str,
+    k: int,
+    keys: Sequence[str] = ("symbol",),
+    pos: str = "pos",
+    block_rows: int = LAG_BLOCK_ROWS,
+) -> DataFrame:
     """``keys, pos, {value}_0 .. {value}_k`` where ``{value}_j`` is the value ``j`` steps back.
 
-    Rows whose ``k`` predecessors do not all exist get NULLs for the missing ones.
+    Positions are cut into blocks of ``block_rows``; each block also receives a
+    copy of the last ``k`` rows of the block before it (a halo), so a plain
+    ``lag`` window over (key, block) sees every predecessor it needs. No window
+    partition exceeds ``block_rows + k`` rows, however long a series is, and the
+    data grows only by the fraction ``k / block_rows``. Missing predecessors
+    (the start of a series) are NULL.
     """
     keys = list(keys)
-    shifted = numbered.select(
-        *keys, F.col(pos), F.col(value), F.explode(F.sequence(F.lit(0), F.lit(k))).alias("_shift")
-    )
-    lags = [F.max(F.when(F.col("_shift") == j, F.col(value))).alias(f"{value}_{j}") for j in range(k + 1)]
-    grouped = shifted.groupBy(*keys, (F.col(pos) + F.col("_shift")).alias(pos)).agg(
-        F.max(F.when(F.col("_shift") == 0, F.lit(True))).alias("_here"), *lags
+    if k >= block_rows:
+        raise ValueError("lag depth must be smaller than the block size")
+    block = ((F.col(pos) - 1) / F.lit(block_rows)).cast("long")
+    core = numbered.select(*keys, pos, value, block.alias("_block"), F.lit(False).alias("_halo"))
+    halo = numbered.where(F.pmod(F.col(pos) - 1, F.lit(block_rows)) >= block_rows - k).select(
+        *keys, pos, value, (block + 1).alias("_block"), F.lit(True).alias("_halo")
     )
-    return grouped.where(F.col("_here")).drop("_here")
+    w = Window.partitionBy(*keys, "_block").orderBy(pos)
+    lags = [F.col(value).alias(f"{value}_0")] + [F.lag(value, j).over(w).alias(f"{value}_{j}") for j in range(1, k + 1)]
+    return core.unionByName(halo).select(*keys, pos, "_halo", *lags).where(~F.col("_halo")).drop("_halo")
 
 
 def first_steps(rows: DataFrame, horizon: int, keys: Sequence[str] = ("symbol",), name: str = "step") -> DataFrame:

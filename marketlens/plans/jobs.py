@@ -14,8 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import filings, portfolio, prices, ranking, returns, sectors
-from marketlens.operators.series import number_rows, price_history
+from marketlens.operators import arima, filings, forecast, portfolio, prices, ranking, returns, sectors
+from marketlens.operators.series import (
+    DEFAULT_CUTOFF,
+    DEFAULT_HORIZON,
+    number_rows,
+    price_history,
+    price_series,
+    split_by_date,
+)
 from marketlens.session import new_run_folder
 from marketlens.sources import lake
 from marketlens.sources.stages import read_stage, stage_exists, write_sorted_csv, write_stage
@@ -271,3 +278,41 @@ def validated_prices_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 def validated_filings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the filing validation job into a fresh folder and return its quarantine table."""
     return validate_fundamentals_job(spark, data_dir)[1]
+
+
+# --- forecasting ----------------------------------------------------------------------------
+
+
+def forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    symbols: Sequence[str] | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    horizon: int = DEFAULT_HORIZON,
+    max_order: tuple[int, int, int] = arima.MAX_ORDER,
+    replace: bool = False,
+) -> DataFrame:
+    """Fit an automatically chosen ARIMA (orders up to ``max_order``) to every chosen symbol's
+    prices before ``cutoff``, forecast ``horizon`` steps and store the models, the forecasts and
+    the actual holdout prices side by side.
+
+    Returns the stored forecasts with the actual close of the matching holdout
+    step (NULL where the holdout is shorter than the horizon).
+    """
+    root = _root(spark, out_dir, "forecast")
+    series = price_series(lake.read_prices(spark, data_dir))
+    if symbols is not None:
+        series = series.where(F.col("symbol").isin(list(symbols)))
+    train, test = split_by_date(series, cutoff)
+    # The models are stored once; forecasts and reports read the stored table.
+    write_stage(arima.fit_arima(train, max_order, horizon), _path(root, "models"), replace)
+    models = read_stage(spark, _path(root, "models"))
+    write_stage(test.select("symbol", "date", "close"), _path(root, "actuals"), replace)
+    predictions = arima.forecast_rows(models)
+    holdout = forecast.holdout_steps(series, cutoff, horizon)
+    aligned = predictions.join(holdout, ["symbol", "step"], "left").select(
+        "symbol", "step", "date", "predicted", "actual"
+    )
+    write_stage(aligned, _path(root, "forecasts"), replace)
+    return read_stage(spark, _path(root, "forecasts"), ["symbol", "step", "date", "predicted", "actual"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import filings, forecast, portfolio, prices, ranking, returns, sectors
+from marketlens.operators import arima, filings, forecast, portfolio, prices, ranking, returns, sectors
 from marketlens.operators import series as series_ops
 from marketlens.sources import lake
 
@@ -313,3 +313,35 @@ def ar1_diff_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def ar1_diff_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 11 closes of every symbol from its ARIMA (1,1,0) fit."""
     return forecast.ar1_diff_forecast(_series(spark, data_dir))
+
+
+# --- automatic ARIMA -------------------------------------------------------------------------
+
+
+def _arima_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, _ = series_ops.split_by_date(_series(spark, data_dir))
+    return arima.fit_arima(train)
+
+
+def arima_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's automatically chosen ARIMA order and fitted coefficients, one row per coefficient."""
+    return arima.coefficient_rows(_arima_models(spark, data_dir))
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's 11 automatic-ARIMA forecasts beside the actual holdout closes."""
+    series = _series(spark, data_dir)
+    train, _ = series_ops.split_by_date(series)
+    predictions = arima.forecast_rows(arima.fit_arima(train))
+    return forecast.pair_with_actual(predictions, forecast.holdout_steps(series))
+
+
+def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error of each symbol's automatic-ARIMA forecast over the holdout."""
+    return forecast.rmse(forecast_vs_actual(spark, data_dir))
+
+
+def differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest differencing order (up to 4) whose training series passes the KPSS test."""
+    train, _ = series_ops.split_by_date(_series(spark, data_dir))
+    return arima.choose_differencing(train)
