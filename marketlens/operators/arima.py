@@ -344,16 +344,7 @@ def fit_arima(
     )
 
     # Innovation lags, then the cross products of (1, w lags, innovation lags).
-    shifted = eps_rows.select(
-        "symbol", "pos", "eps", *[f"w_{j}" for j in range(max_p + 1)],
-        F.explode(F.sequence(F.lit(0), F.lit(max_q))).alias("_shift"),
-    )
-    here = F.col("_shift") == 0
-    arma_rows = shifted.groupBy("symbol", (F.col("pos") + F.col("_shift")).alias("pos")).agg(
-        F.max(F.when(here, F.lit(True))).alias("_here"),
-        *[F.max(F.when(here, F.col(f"w_{j}"))).alias(f"w_{j}") for j in range(max_p + 1)],
-        *[F.max(F.when(F.col("_shift") == j, F.col("eps"))).alias(f"eps_{j}") for j in range(max_q + 1)],
-    ).where(F.col("_here")).checkpoint()
+    arma_rows = with_lags(eps_rows, "eps", max_q, carry=[f"w_{j}" for j in range(max_p + 1)]).checkpoint()
     complete = F.lit(True)
     for j in range(1, max_q + 1):
         complete = complete & F.col(f"eps_{j}").isNotNull()

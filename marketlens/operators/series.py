@@ -88,8 +88,12 @@ def with_lags(
     keys: Sequence[str] = ("symbol",),
     pos: str = "pos",
     block_rows: int = LAG_BLOCK_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``keys, pos, {value}_0 .. {value}_k`` where ``{value}_j`` is the value ``j`` steps back.
+    """``keys, pos, *carry, {value}_0 .. {value}_k`` where ``{value}_j`` is the value ``j`` steps back.
+
+    Positions must be consecutive within a key. ``carry`` columns pass through
+    from each row unchanged.
 
     Positions are cut into blocks of ``block_rows``; each block also receives a
     copy of the last ``k`` rows of the block before it (a halo), so a plain
@@ -102,13 +106,19 @@ def with_lags(
     if k >= block_rows:
         raise ValueError("lag depth must be smaller than the block size")
     block = ((F.col(pos) - 1) / F.lit(block_rows)).cast("long")
-    core = numbered.select(*keys, pos, value, block.alias("_block"), F.lit(False).alias("_halo"))
+    carry = list(carry)
+    core = numbered.select(*keys, pos, value, *carry, block.alias("_block"), F.lit(False).alias("_halo"))
     halo = numbered.where(F.pmod(F.col(pos) - 1, F.lit(block_rows)) >= block_rows - k).select(
-        *keys, pos, value, (block + 1).alias("_block"), F.lit(True).alias("_halo")
+        *keys, pos, value, *carry, (block + 1).alias("_block"), F.lit(True).alias("_halo")
     )
     w = Window.partitionBy(*keys, "_block").orderBy(pos)
     lags = [F.col(value).alias(f"{value}_0")] + [F.lag(value, j).over(w).alias(f"{value}_{j}") for j in range(1, k + 1)]
-    return core.unionByName(halo).select(*keys, pos, "_halo", *lags).where(~F.col("_halo")).drop("_halo")
+    return (
+        core.unionByName(halo)
+        .select(*keys, pos, *carry, "_halo", *lags)
+        .where(~F.col("_halo"))
+        .drop("_halo")
+    )
 
 
 def first_steps(rows: DataFrame, horizon: int, keys: Sequence[str] = ("symbol",), name: str = "step") -> DataFrame:
