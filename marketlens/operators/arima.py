@@ -84,7 +84,7 @@ def _diff_at(lag: int, max_d: int, d: Column | None = None) -> Column:
     weights = _difference_weights(max_d)
     out = F.lit(0.0)
     for i in range(max_d + 1):
-        term = weights.getItem(d).getItem(i) * F.col(f"close_{lag + i}")
+        term = weights[d][i] * F.col(f"close_{lag + i}")
         out = out + F.when(F.lit(i) <= d, term).otherwise(F.lit(0.0))
     return out
 
@@ -180,8 +180,16 @@ def _solve_long_ar(batches, k: int):
                 betas.append(None)
                 continue
             a = _unpack(xtx, k)
-            beta, *_ = np.linalg.lstsq(a, np.asarray(xty, dtype=float), rcond=None)
-            betas.append([float(b) for b in beta])
+            b = np.asarray(xty, dtype=float)
+            if not (np.all(np.isfinite(a)) and np.all(np.isfinite(b))):
+                betas.append(None)
+                continue
+            try:
+                beta, *_ = np.linalg.lstsq(a, b, rcond=None)
+            except np.linalg.LinAlgError:
+                betas.append(None)
+                continue
+            betas.append([float(v) for v in beta])
         yield pd.DataFrame({"symbol": pdf["symbol"], "beta": betas})
 
 
@@ -207,6 +215,9 @@ def _select_and_forecast(batches, max_p: int, max_q: int, horizon: int, fixed):
             xtx = _unpack(row.xtx, k)
             xty = np.asarray(row.xty, dtype=float)
             n_rows = float(row.n_rows)
+            if not (np.all(np.isfinite(xtx)) and np.all(np.isfinite(xty)) and math.isfinite(row.yty)):
+                out.append({**base, "status": "non_finite"})
+                continue
             const = d <= 1
             best = None
             orders = [fixed[::2]] if fixed else [(p, q) for p in range(max_p + 1) for q in range(max_q + 1)]
@@ -216,7 +227,10 @@ def _select_and_forecast(batches, max_p: int, max_q: int, horizon: int, fixed):
                     rss, beta = float(row.yty), np.zeros(0)
                 else:
                     a, b = xtx[np.ix_(idx, idx)], xty[idx]
-                    beta, *_ = np.linalg.lstsq(a, b, rcond=None)
+                    try:
+                        beta, *_ = np.linalg.lstsq(a, b, rcond=None)
+                    except np.linalg.LinAlgError:
+                        continue
                     rss = float(row.yty - beta @ b)
                 c = float(beta[0]) if const and idx else 0.0
                 off = 1 if const else 0
@@ -299,8 +313,9 @@ def fit_arima(
     """One model row per training series (``symbol, date, close``); see :data:`MODEL_SCHEMA`.
 
     With ``order`` given, that (p, d, q) is fitted for every symbol instead of
-    the automatic choice. ``status`` is 'ok', 'too_short' or
-    'no_admissible_model'; only 'ok' rows carry coefficients and a forecast.
+    the automatic choice. ``status`` is 'ok', 'too_short', 'non_finite' or
+    'no_admissible_model'; only 'ok' rows carry coefficients and a forecast, and
+    one symbol's failure never stops the others.
     """
     max_p, max_d, max_q = max_order
     if order is not None:

@@ -345,3 +345,35 @@ def differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest differencing order (up to 4) whose training series passes the KPSS test."""
     train, _ = series_ops.split_by_date(_series(spark, data_dir))
     return arima.choose_differencing(train)
+
+
+def arima_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per symbol: chosen ARIMA order, KPSS statistic, AIC, innovation variance and fit status."""
+    return _arima_models(spark, data_dir).select(
+        "symbol", "n_obs", "p", "d", "q", "intercept", "sigma2", "aic", "kpss_stat", "status"
+    )
+
+
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE of the drift, ARIMA (1,1,0) and automatic ARIMA forecasts per symbol, and the best of them."""
+    series = _series(spark, data_dir)
+    train, _ = series_ops.split_by_date(series)
+    holdout = forecast.holdout_steps(series)
+
+    def scored(predictions: DataFrame, name: str) -> DataFrame:
+        return forecast.rmse(forecast.pair_with_actual(predictions, holdout)).select(
+            "symbol", F.col("rmse").alias(name)
+        )
+
+    drift = scored(forecast.drift_forecast(series), "drift_rmse")
+    ar1 = scored(forecast.ar1_diff_forecast(series), "ar1_rmse")
+    auto = scored(arima.forecast_rows(arima.fit_arima(train)), "arima_rmse")
+    table = drift.join(ar1, "symbol", "full").join(auto, "symbol", "full")
+    candidates = F.array(
+        *[
+            F.struct(F.col(c).alias("rmse"), F.lit(c.removesuffix("_rmse")).alias("model"))
+            for c in ("drift_rmse", "ar1_rmse", "arima_rmse")
+        ]
+    )
+    best = F.array_min(F.filter(candidates, lambda s: s["rmse"].isNotNull()))
+    return table.select("symbol", "drift_rmse", "ar1_rmse", "arima_rmse", best["model"].alias("best_model"))
