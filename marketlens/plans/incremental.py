@@ -54,7 +54,12 @@ def _merge_year_ends(old: DataFrame | None, new: DataFrame) -> DataFrame:
 def update(
     spark: SparkSession, root: str, new_prices: DataFrame, run_id: str, buckets: int = DEFAULT_BUCKETS
 ) -> list[tuple]:
-    """Fold ``new_prices`` into the stored year-ends and returns; returns the return partitions rewritten."""
+    """Fold ``new_prices`` into the stored year-ends and returns; returns the return partitions rewritten.
+
+    A run id that was fully applied before is skipped and rewrites nothing.
+    """
+    if keyed.is_applied(spark, _returns_root(root), run_id):
+        return []
     partial = year_end_close(new_prices).withColumn("bucket", symbol_bucket(buckets))
     touched = [tuple(r) for r in partial.select(*PARTITIONS).distinct().collect()]
     keyed.merge(spark, _year_end_root(root), partial, PARTITIONS, _merge_year_ends, run_id)
