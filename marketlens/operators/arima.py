@@ -68,24 +68,24 @@ def schwert_lags(n: Column) -> Column:
     return F.floor(F.lit(4.0) * F.pow(n / F.lit(100.0), F.lit(0.25))).cast("int")
 
 
-def _difference_weights(max_d: int) -> Column:
-    """Literal table of the weights (-1)^i * C(d, i) of a d-th difference, one row per d."""
-    rows = [[float((-1) ** i * math.comb(d, i)) if i <= d else 0.0 for i in range(max_d + 1)] for d in range(max_d + 1)]
-    return F.array(*[F.array(*[F.lit(v) for v in row]) for row in rows])
+def _diff_fixed(order: int, lag: int) -> Column:
+    """The ``order``-th difference at ``lag``: sum of (-1)^i * C(order, i) * close_(lag + i)."""
+    out = F.col(f"close_{lag}")
+    for i in range(1, order + 1):
+        out = out + F.lit(float((-1) ** i * math.comb(order, i))) * F.col(f"close_{lag + i}")
+    return out
 
 
 def _diff_at(lag: int, max_d: int, d: Column | None = None) -> Column:
     """The d-th difference of the series at ``lag`` from the lag columns ``close_j``.
 
-    ``d`` is a column, so one expression serves rows with different orders; it is
-    NULL when a needed lag does not exist.
+    ``d`` is a column, so one expression serves rows with different orders (only
+    the matching branch is evaluated); it is NULL when a needed lag is missing.
     """
     d = F.col("d") if d is None else d
-    weights = _difference_weights(max_d)
-    out = F.lit(0.0)
-    for i in range(max_d + 1):
-        term = weights[d][i] * F.col(f"close_{lag + i}")
-        out = out + F.when(F.lit(i) <= d, term).otherwise(F.lit(0.0))
+    out = F.lit(None).cast("double")
+    for order in range(max_d, -1, -1):
+        out = F.when(d == order, _diff_fixed(order, lag)).otherwise(out)
     return out
 
 
@@ -114,36 +114,54 @@ def differencing_order(lagged: DataFrame, max_d: int, max_lag: int) -> DataFrame
     """``symbol, n_obs, d, kpss_stat, stationary`` from the lag features ``close_0 .. close_W``.
 
     Rows are expanded to one per candidate order d, so every statistic is an
-    aggregate grouped by (symbol, d).
+    aggregate grouped by (symbol, d). The partial sums S_t of a differenced
+    series telescope, S_t = D_t - D_d - (t - d) * mean, with D the (d-1)-th
+    difference of the series, so they need no scan for d >= 1; only the
+    undifferenced series (d = 0) gets a bucketed prefix scan.
     """
     lags = range(max_lag + 1)
+    d = F.col("d")
     rows = lagged.select(
         "symbol", "pos", *[f"close_{j}" for j in range(max_d + max_lag + 1)],
         F.explode(F.sequence(F.lit(0), F.lit(max_d))).alias("d"),
-    ).select("symbol", "pos", "d", *[_diff_at(s, max_d).alias(f"w_{s}") for s in lags])
+    ).select(
+        "symbol",
+        "pos",
+        "d",
+        *[_diff_at(s, max_d).alias(f"w_{s}") for s in lags],
+        F.when(d >= 1, _diff_at(0, max_d, F.greatest(d - 1, F.lit(0)))).alias("level"),
+    )
     means = rows.groupBy("symbol", "d").agg(
-        F.max("pos").alias("n_obs"), F.count("w_0").alias("n"), F.avg("w_0").alias("m")
+        F.max("pos").alias("n_obs"),
+        F.count("w_0").alias("n"),
+        F.avg("w_0").alias("m"),
+        F.max(F.when(F.col("pos") == d, F.col("level"))).alias("anchor"),
     )
     centred = rows.join(means, ["symbol", "d"]).select(
         "symbol",
         "d",
         "pos",
-        ((F.col("pos") - 1) / F.lit(PREFIX_BUCKET_ROWS)).cast("long").alias("bucket"),
         *[(F.col(f"w_{s}") - F.col("m")).alias(f"e_{s}") for s in lags],
+        F.when(F.col("w_0").isNotNull(), F.col("level") - F.col("anchor") - (F.col("pos") - d) * F.col("m")).alias("S"),
     )
-    # Partial sums S_t in two levels: bucket totals, a running sum over the few
-    # buckets of a series, then a running sum inside each bucket.
-    totals = centred.groupBy("symbol", "d", "bucket").agg(F.sum("e_0").alias("b"))
-    before = Window.partitionBy("symbol", "d").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("symbol", "d", "bucket", F.coalesce(F.sum("b").over(before), F.lit(0.0)).alias("o"))
-    upto = Window.partitionBy("symbol", "d", "bucket").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    scanned = centred.join(offsets, ["symbol", "d", "bucket"]).withColumn(
-        "S", F.when(F.col("e_0").isNotNull(), F.col("o") + F.sum("e_0").over(upto))
-    )
-    sums = scanned.groupBy("symbol", "d").agg(
+    sums = centred.groupBy("symbol", "d").agg(
         F.sum(F.col("S") * F.col("S")).alias("ss"),
         *[F.sum(F.col("e_0") * F.col(f"e_{s}")).alias(f"g_{s}") for s in lags],
     )
+    # d = 0: partial sums in two levels: bucket totals, a running sum over the
+    # few buckets of a series, then a running sum inside each bucket.
+    level0 = centred.where(d == 0).select(
+        "symbol", "pos", "e_0", ((F.col("pos") - 1) / F.lit(PREFIX_BUCKET_ROWS)).cast("long").alias("bucket")
+    )
+    totals = level0.groupBy("symbol", "bucket").agg(F.sum("e_0").alias("b"))
+    before = Window.partitionBy("symbol").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("symbol", "bucket", F.coalesce(F.sum("b").over(before), F.lit(0.0)).alias("o"))
+    upto = Window.partitionBy("symbol", "bucket").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = level0.join(offsets, ["symbol", "bucket"]).withColumn("S0", F.col("o") + F.sum("e_0").over(upto))
+    ss0 = scanned.groupBy("symbol").agg(F.sum(F.col("S0") * F.col("S0")).alias("ss0"))
+    sums = sums.join(ss0, "symbol", "left").withColumn(
+        "ss", F.when(d == 0, F.col("ss0")).otherwise(F.col("ss"))
+    ).drop("ss0")
     stats = sums.join(means, ["symbol", "d"])
     n = F.col("n").cast("double")
     bandwidth = schwert_lags(n)

@@ -21,10 +21,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.stages import remove_folder, stage_exists
+from marketlens.sources.stages import folder_exists, remove_folder, stage_exists
 
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -46,8 +47,16 @@ def mark_applied(spark: SparkSession, root: str, tag: str) -> None:
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current table, or None before its first merge (or while it holds no rows)."""
     path = table_path(root)
-    return spark.read.parquet(path) if stage_exists(spark, path) else None
+    # Dynamic partition overwrites leave no _SUCCESS marker at the table root,
+    # so a keyed table exists when its folder does and holds readable files.
+    if not folder_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def partition_filter(partition_cols: Sequence[str], values: list[tuple]) -> F.Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +34,21 @@ def read_stage(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def stage_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a completed table is stored at ``path``.
+
+    Spark's commit protocol writes the ``_SUCCESS`` marker only when a write job
+    commits, so a stopped write never counts as a stored table. This is a
+    metadata call on the file system, not a Spark job.
+    """
+    marker, fs = _file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(marker))
 
 
 def write_sorted_csv(
@@ -65,12 +73,16 @@ def write_csv(df: DataFrame, path: str, replace: bool = False, header: bool = Tr
     df.write.mode(write_mode(replace)).option("header", str(header).lower()).csv(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` (a metadata call on the file system)."""
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (e.g. a staging copy).
 
     Uses the Hadoop file system of the path, so it works on any cluster store.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     fs.delete(hadoop_path, True)
