@@ -40,7 +40,7 @@ from marketlens.operators.series import DEFAULT_HORIZON, number_series, with_lag
 MAX_ORDER = (4, 4, 4)
 KPSS_CRITICAL_5PCT = 0.463
 LONG_AR = 8
-PREFIX_BUCKET_ROWS = 1024
+PREFIX_BUCKET_ROWS = 16384
 MIN_FIT_ROWS = 20
 VARIANCE_FLOOR = 1e-12
 
@@ -321,6 +321,11 @@ def _forecast(c, ar, ma, d, w_tail, eps_tail, y_tail, horizon):
     return out
 
 
+def _longest_series(train: DataFrame) -> int:
+    """Length of the longest training series (one small aggregate, map-side combined)."""
+    return train.groupBy("symbol").count().agg(F.max("count")).first()[0] or 0
+
+
 def fit_arima(
     train: DataFrame,
     max_order: tuple[int, int, int] = MAX_ORDER,
@@ -340,8 +345,9 @@ def fit_arima(
         max_p, max_d, max_q = max(max_p, order[0]), max(max_d, order[1]), max(max_q, order[2])
     spark = train.sparkSession
     numbered = number_series(train).select("symbol", "pos", "close")
-    # Bandwidth of the longest series decides how many lags the KPSS step needs.
-    longest = numbered.groupBy("symbol").agg(F.max("pos").alias("n")).agg(F.max("n")).first()[0] or 0
+    # Bandwidth of the longest series decides how many lags the KPSS step needs;
+    # one value per quote time, so a count per symbol is the series length.
+    longest = _longest_series(train)
     kpss_lags = int(math.floor(4 * (max(longest, 1) / 100.0) ** 0.25))
     span = max(long_ar, kpss_lags, max_p)
     # The lag table feeds the differencing test and both regressions; a reliable
@@ -436,6 +442,6 @@ def choose_differencing(train: DataFrame, max_d: int = MAX_ORDER[1]) -> DataFram
     """``symbol, n_obs, d, kpss_stat, stationary``: the smallest order of differencing, up to
     ``max_d``, whose differenced training series passes the KPSS test at 5%."""
     numbered = number_series(train).select("symbol", "pos", "close")
-    longest = numbered.groupBy("symbol").agg(F.max("pos").alias("n")).agg(F.max("n")).first()[0] or 0
+    longest = _longest_series(train)
     kpss_lags = int(math.floor(4 * (max(longest, 1) / 100.0) ** 0.25))
     return differencing_order(with_lags(numbered, "close", max_d + kpss_lags), max_d, kpss_lags)

@@ -25,9 +25,9 @@ from marketlens.operators.prices import priced
 DEFAULT_CUTOFF = "2016-12-15 00:00:00"
 DEFAULT_HORIZON = 11
 # Time grain of the position buckets: fine enough that even a densely quoted
-# symbol splits into many small buckets, coarse enough that the per-bucket
-# offset table stays far smaller than the quotes of such a symbol.
-POSITION_GRAIN = "hour"
+# symbol splits into many small buckets (a trading day has 390 minutes), while
+# the per-bucket offset table of one symbol stays bounded by the calendar.
+POSITION_GRAIN = "minute"
 
 
 def as_timestamp(value) -> Column:
