@@ -362,15 +362,19 @@ def fit_arima(
             F.lit(None).cast("boolean").alias("stationary"),
         )
 
-    # w_j: the chosen difference of the series at lag j, for j = 0 .. span.
+    # The chosen orders feed both the regressions and the final model rows.
+    orders = orders.checkpoint()
+
+    # w_j: the chosen difference of the series at lag j, for j = 0 .. max(long_ar, max_p).
     with_d = lagged.join(orders.select("symbol", "d"), "symbol")
+    width = max(long_ar, max_p)
 
-    w_rows = with_d.select("symbol", "pos", "d", *[_diff_at(j, max_d).alias(f"w_{j}") for j in range(span + 1)],
-                           *[F.col(f"close_{j}") for j in range(max_d + 1)])
+    w_rows = with_d.select("symbol", "pos", "d", *[_diff_at(j, max_d).alias(f"w_{j}") for j in range(width + 1)])
 
-    # Long autoregression by least squares.
+    # Long autoregression by least squares, on rows with all its lags; the rows
+    # are stored once because both the normal equations and the residuals read them.
     x_long = [F.lit(1.0)] + [F.col(f"w_{j}") for j in range(1, long_ar + 1)]
-    full_long = w_rows.where(F.col(f"w_{long_ar}").isNotNull())
+    full_long = w_rows.where(F.col(f"w_{width}").isNotNull()).checkpoint()
     long_stats = full_long.groupBy("symbol").agg(*_cross_products(x_long, F.col("w_0")))
     k_long = len(x_long)
     betas = long_stats.mapInPandas(lambda it: _solve_long_ar(it, k_long), "symbol string, beta array<double>")
@@ -400,7 +404,7 @@ def fit_arima(
             )
         ).alias("t")
     ).select("symbol", "t.w_tail", "t.eps_tail")
-    y_tails = w_rows.groupBy("symbol").agg(
+    y_tails = lagged.groupBy("symbol").agg(
         F.max(F.struct(F.col("pos"), F.array(*[F.col(f"close_{j}") for j in range(max_d + 1)]).alias("y_tail"))).alias("t")
     ).select("symbol", "t.y_tail")
 
