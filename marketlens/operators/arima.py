@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators.series import DEFAULT_HORIZON, number_series, with_lags
+from marketlens.session import ensure_checkpoint_dir
 
 MAX_ORDER = (4, 4, 4)
 KPSS_CRITICAL_5PCT = 0.463
@@ -343,7 +344,7 @@ def fit_arima(
     max_p, max_d, max_q = max_order
     if order is not None:
         max_p, max_d, max_q = max(max_p, order[0]), max(max_d, order[1]), max(max_q, order[2])
-    spark = train.sparkSession
+    ensure_checkpoint_dir(train.sparkSession)
     numbered = number_series(train).select("symbol", "pos", "close")
     # Bandwidth of the longest series decides how many lags the KPSS step needs;
     # one value per quote time, so a count per symbol is the series length.
