@@ -76,7 +76,7 @@ def update(
         return out.where(keyed.partition_filter(PARTITIONS, affected))
 
     markers = spark.createDataFrame(affected, "year int, bucket int")
-    keyed.merge(spark, _returns_root(root), markers, PARTITIONS, recompute, run_id)
+    keyed.merge(spark, _returns_root(root), markers, PARTITIONS, recompute, run_id, drop_empty=True)
     return affected
 
 

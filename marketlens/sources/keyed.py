@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.stages import folder_exists, remove_folder, stage_exists
+from marketlens.sources.stages import folder_exists, remove_folder, touch
 
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -39,11 +39,12 @@ def _applied_path(root: str, tag: str) -> str:
 
 
 def is_applied(spark: SparkSession, root: str, tag: str) -> bool:
-    return stage_exists(spark, _applied_path(root, tag))
+    return folder_exists(spark, _applied_path(root, tag))
 
 
 def mark_applied(spark: SparkSession, root: str, tag: str) -> None:
-    spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").parquet(_applied_path(root, tag))
+    """Log a finished merge with an empty marker file (written after the merge commits)."""
+    touch(spark, _applied_path(root, tag))
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
@@ -73,13 +74,17 @@ def merge(
     combine: Combine,
     tag: str,
     extra_partitions: Callable[[list[tuple]], list[tuple]] | None = None,
+    drop_empty: bool = False,
 ) -> list[tuple]:
     """Merge ``rows`` into the keyed table at ``root``; returns the partitions rewritten.
 
     ``combine(old, new)`` receives the current rows of the touched partitions
     (or None for a new table) and the incoming rows, and returns the complete
     new content of those partitions. ``extra_partitions`` may widen the set of
-    partitions handed to ``combine`` (e.g. neighbouring years).
+    partitions handed to ``combine`` (e.g. neighbouring years). With
+    ``drop_empty``, touched partitions for which ``combine`` returns no rows are
+    removed; rules that always return rows for every touched partition skip
+    that check.
     """
     if is_applied(spark, root, tag):
         return []
@@ -100,12 +105,13 @@ def merge(
             .partitionBy(*partition_cols)
             .parquet(table_path(root))
         )
-        # Touched partitions that came out empty are removed, so the table holds
-        # exactly what the combine rule produced.
-        present = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
-        for values in set(touched) - present:
-            folder = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
-            remove_folder(spark, f"{table_path(root)}/{folder}")
+        if drop_empty:
+            # Touched partitions that came out empty are removed, so the table
+            # holds exactly what the combine rule produced.
+            present = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
+            for values in set(touched) - present:
+                folder = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
+                remove_folder(spark, f"{table_path(root)}/{folder}")
         remove_folder(spark, staging)
     mark_applied(spark, root, tag)
     return touched

@@ -79,6 +79,12 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (parents included)."""
+    hadoop_path, fs = _file_system(spark, path)
+    fs.create(hadoop_path, True).close()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (e.g. a staging copy).
 

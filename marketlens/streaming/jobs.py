@@ -251,7 +251,7 @@ def start_top_sector_trend(
             return sector_counts(top_performers(with_sector(returns, securities), k))
 
         markers = spark.createDataFrame([(y,) for y in years], "year int")
-        keyed.merge(spark, _sector_root(root), markers, ["year"], recompute, tag)
+        keyed.merge(spark, _sector_root(root), markers, ["year"], recompute, tag, drop_empty=True)
 
     return _start(stream.writeStream.foreachBatch(update_batch), checkpoint, available_now)
 
