@@ -422,7 +422,11 @@ def fit_arima(
 
 
 def coefficient_rows(models: DataFrame) -> DataFrame:
-    """One row per fitted coefficient: ``symbol, p, d, q, term, lag, value``."""
+    """One row per fitted coefficient: ``symbol, p, d, q, term, lag, value``.
+
+    ``term`` is 'intercept', 'ar' or 'ma' (``lag`` 1, 2, ...), plus one 'sigma2'
+    row with the innovation variance, so every fitted symbol appears.
+    """
     ok = models.where(F.col("status") == "ok")
     intercept = ok.where(F.col("intercept").isNotNull()).select(
         "symbol", "p", "d", "q", F.lit("intercept").alias("term"), F.lit(0).alias("lag"), F.col("intercept").alias("value")
@@ -433,7 +437,10 @@ def coefficient_rows(models: DataFrame) -> DataFrame:
     ma = ok.select("symbol", "p", "d", "q", F.posexplode("ma").alias("i", "value")).select(
         "symbol", "p", "d", "q", F.lit("ma").alias("term"), (F.col("i") + 1).alias("lag"), "value"
     )
-    return intercept.unionByName(ar).unionByName(ma)
+    sigma2 = ok.select(
+        "symbol", "p", "d", "q", F.lit("sigma2").alias("term"), F.lit(0).alias("lag"), F.col("sigma2").alias("value")
+    )
+    return intercept.unionByName(ar).unionByName(ma).unionByName(sigma2)
 
 
 def forecast_rows(models: DataFrame) -> DataFrame:
