@@ -1,4 +1,4 @@
--- Forward annual return per symbol and year, written as the two joins of the original job.
+-- Forward annual return per symbol and year, written as two joins: year-end dates back to prices, then year to next year.
 WITH p AS (
     SELECT symbol, date, close FROM adjusted_prices WHERE close IS NOT NULL
 ), last_day AS (

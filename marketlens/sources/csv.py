@@ -1,4 +1,4 @@
-"""Readers for the original CSV exports (header names with spaces, MM/dd/yyyy dates).
+"""Readers for CSV exports with spaced header names and MM/dd/yyyy dates.
 
 Columns are picked by header name and cast to declared types, so extra or
 reordered columns in the files do not matter and no inference pass is spent.

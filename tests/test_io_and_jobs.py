@@ -42,9 +42,9 @@ def test_sorted_csv_is_one_file_in_order(spark):
     assert [int(r[0]) for r in rows[1:]] == list(range(200))
 
 
-def test_reference_csv_exports_round_trip(spark):
+def test_csv_exports_with_spaced_headers_round_trip(spark):
     folder = _fresh("export")
-    # made-up rows in the layout of the original CSV exports
+    # made-up rows in the layout of CSV exports with spaced headers
     with open(os.path.join(folder, "prices.csv"), "w") as fh:
         fh.write("date,symbol,open,close,low,high,volume\n12/30/2011,AAA,1,100,1,1,5\n12/31/2012,AAA,1,150,1,1,5\n")
     with open(os.path.join(folder, "fundamentals.csv"), "w") as fh:
