@@ -15,7 +15,7 @@ hold a large share of all rows:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,20 +51,35 @@ def number_rows(
     order_cols: Sequence[str],
     bucket: Column,
     name: str = "pos",
+    coarse: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """1-based position of each row in ``order_cols`` order within ``partition_cols``.
 
-    ``bucket`` must be non-decreasing in the order (e.g. the hour of the
-    timestamp being ordered). No task ever holds more than one bucket's rows of
-    a partition, plus the small table of per-bucket counts.
+    ``bucket`` must be non-decreasing in the order (e.g. the minute of the
+    timestamp being ordered). Rows are counted per bucket, each bucket's offset
+    is a running sum of those counts, and a row_number inside the bucket adds
+    the rest. With ``coarse`` (a non-decreasing function of the bucket, such as
+    its month), the running sum itself is split the same way, so no window
+    holds more than one coarse group's buckets: every task's share is bounded
+    however dense a key is.
     """
     parts = list(partition_cols)
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(*parts) if parts else Window).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+
+    def running(keys: list[str], order: str, value: str) -> Column:
+        w = (Window.partitionBy(*keys) if keys else Window).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(w), F.lit(0))
+
+    if coarse is None:
+        offsets = counts.select(*parts, "_bucket", running(parts, "_bucket", "_n").alias("_offset"))
+    else:
+        grouped = counts.withColumn("_coarse", coarse(F.col("_bucket")))
+        totals = grouped.groupBy(*parts, "_coarse").agg(F.sum("_n").alias("_cn"))
+        coarse_offsets = totals.select(*parts, "_coarse", running(parts, "_coarse", "_cn").alias("_co"))
+        offsets = grouped.join(coarse_offsets, [*parts, "_coarse"]).select(
+            *parts, "_bucket", (F.col("_co") + running([*parts, "_coarse"], "_bucket", "_n")).alias("_offset")
+        )
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
     return (
         b.join(offsets, [*parts, "_bucket"])
@@ -74,8 +89,18 @@ def number_rows(
 
 
 def number_series(series: DataFrame, grain: str = POSITION_GRAIN) -> DataFrame:
-    """Add ``pos``, the 1-based position of each value in its symbol's series."""
-    return number_rows(series, ["symbol"], ["date"], F.date_trunc(grain, F.col("date")))
+    """Add ``pos``, the 1-based position of each value in its symbol's series.
+
+    Buckets are ``grain`` periods of the quote time, grouped by month for the
+    running sums, so even a densely quoted symbol is numbered in bounded pieces.
+    """
+    return number_rows(
+        series,
+        ["symbol"],
+        ["date"],
+        F.date_trunc(grain, F.col("date")),
+        coarse=lambda b: F.date_trunc("month", b),
+    )
 
 
 LAG_BLOCK_ROWS = 1024

@@ -194,12 +194,15 @@ def export_annual_returns_csv(
     """Publish the annual returns as one CSV file with a header, ordered by symbol then year.
 
     Returns the rows with ``row_pos``, their 1-based position in the file. The
-    positions are numbered per symbol and offset by a running count over
-    symbols, so no single task numbers the whole table.
+    positions are numbered per symbol and offset by running counts over symbols
+    (grouped by first character), so no single task numbers the whole table.
     """
     root = _root(spark, out_dir, "annual-returns-csv")
     annual = returns.annual_returns(lake.read_prices(spark, data_dir))
-    numbered = number_rows(annual, [], ["year"], F.col("symbol"), name="row_pos")
+    # Symbols grouped by first character keep every running sum small.
+    numbered = number_rows(
+        annual, [], ["year"], F.col("symbol"), name="row_pos", coarse=lambda s: F.substring(s, 1, 1)
+    )
     rows = numbered.select(F.col("row_pos").cast("bigint").alias("row_pos"), *returns.RETURN_COLUMNS)
     write_stage(rows, _path(root, "rows"), replace)
     stored = read_stage(spark, _path(root, "rows"), ["row_pos", *returns.RETURN_COLUMNS])
