@@ -341,6 +341,50 @@ def fit_arima(
     'no_admissible_model'; only 'ok' rows carry coefficients and a forecast, and
     one symbol's failure never stops the others.
     """
+    return _fit(train, max_order, horizon, order, long_ar)[0]
+
+
+def fit_arima_with_fitted(
+    train: DataFrame,
+    max_order: tuple[int, int, int] = MAX_ORDER,
+    horizon: int = DEFAULT_HORIZON,
+    order: tuple[int, int, int] | None = None,
+    long_ar: int = LONG_AR,
+) -> tuple[DataFrame, DataFrame]:
+    """The model table of :func:`fit_arima` and the in-sample fitted values.
+
+    Fitted rows are ``symbol, step, predicted`` with ``step = pos - n_obs`` (0 for
+    the last training value): the model's one-step prediction of the differenced
+    series added to the undifferenced part of the actual value, computed row by
+    row from the innovation table, never from a gathered series.
+    """
+    models, rows = _fit(train, max_order, horizon, order, long_ar)
+    p_max = max(max_order[0], order[0] if order else 0)
+    q_max = max(max_order[2], order[2] if order else 0)
+    ok = models.where(F.col("status") == "ok").select("symbol", "n_obs", "intercept", "ar", "ma")
+    joined = rows.join(ok, "symbol")
+    w_hat = F.coalesce(F.col("intercept"), F.lit(0.0))
+    for i in range(1, p_max + 1):
+        w_hat = w_hat + F.coalesce(F.try_element_at("ar", F.lit(i)), F.lit(0.0)) * F.col(f"w_{i}")
+    for j in range(1, q_max + 1):
+        w_hat = w_hat + F.coalesce(F.try_element_at("ma", F.lit(j)), F.lit(0.0)) * F.coalesce(
+            F.col(f"eps_{j}"), F.lit(0.0)
+        )
+    fitted = joined.select(
+        "symbol",
+        (F.col("pos") - F.col("n_obs")).cast("int").alias("step"),
+        (F.col("close_0") - F.col("w_0") + w_hat).alias("predicted"),
+    )
+    return models, fitted
+
+
+def _fit(
+    train: DataFrame,
+    max_order: tuple[int, int, int],
+    horizon: int,
+    order: tuple[int, int, int] | None,
+    long_ar: int,
+) -> tuple[DataFrame, DataFrame]:
     max_p, max_d, max_q = max_order
     if order is not None:
         max_p, max_d, max_q = max(max_p, order[0]), max(max_d, order[1]), max(max_q, order[2])
@@ -370,7 +414,9 @@ def fit_arima(
     with_d = lagged.join(orders.select("symbol", "d"), "symbol")
     width = max(long_ar, max_p)
 
-    w_rows = with_d.select("symbol", "pos", "d", *[_diff_at(j, max_d).alias(f"w_{j}") for j in range(width + 1)])
+    w_rows = with_d.select(
+        "symbol", "pos", "d", "close_0", *[_diff_at(j, max_d).alias(f"w_{j}") for j in range(width + 1)]
+    )
 
     # Long autoregression by least squares, on rows with all its lags; the rows
     # are stored once because both the normal equations and the residuals read them.
@@ -384,11 +430,13 @@ def fit_arima(
     for j in range(1, long_ar + 1):
         fitted = fitted + F.element_at(beta, j + 1) * F.col(f"w_{j}")
     eps_rows = full_long.join(betas.where(beta.isNotNull()), "symbol").select(
-        "symbol", "pos", (F.col("w_0") - fitted).alias("eps"), *[F.col(f"w_{j}") for j in range(max_p + 1)]
+        "symbol", "pos", "close_0", (F.col("w_0") - fitted).alias("eps"), *[F.col(f"w_{j}") for j in range(max_p + 1)]
     )
 
     # Innovation lags, then the cross products of (1, w lags, innovation lags).
-    arma_rows = with_lags(eps_rows, "eps", max_q, carry=[f"w_{j}" for j in range(max_p + 1)]).checkpoint()
+    arma_rows = with_lags(
+        eps_rows, "eps", max_q, carry=["close_0", *[f"w_{j}" for j in range(max_p + 1)]]
+    ).checkpoint()
     complete = F.lit(True)
     for j in range(1, max_q + 1):
         complete = complete & F.col(f"eps_{j}").isNotNull()
@@ -418,7 +466,7 @@ def fit_arima(
     models = summary.mapInPandas(
         lambda it: _select_and_forecast(it, max_p, max_q, horizon, fixed), MODEL_SCHEMA
     )
-    return models
+    return models, arma_rows
 
 
 def coefficient_rows(models: DataFrame) -> DataFrame:

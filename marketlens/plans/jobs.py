@@ -295,13 +295,16 @@ def forecast_job(
     horizon: int = DEFAULT_HORIZON,
     max_order: tuple[int, int, int] = arima.MAX_ORDER,
     replace: bool = False,
+    include_fitted: bool = False,
 ) -> DataFrame:
     """Fit an automatically chosen ARIMA (orders up to ``max_order``) to every chosen symbol's
     prices before ``cutoff``, forecast ``horizon`` steps and store the models, the forecasts and
     the actual holdout prices side by side.
 
     Returns the stored forecasts with the actual close of the matching holdout
-    step (NULL where the holdout is shorter than the horizon).
+    step (NULL where the holdout is shorter than the horizon). With
+    ``include_fitted`` the in-sample fitted values are stored too (``fitted``,
+    ``step <= 0``).
     """
     root = _root(spark, out_dir, "forecast")
     series = price_series(lake.read_prices(spark, data_dir))
@@ -309,7 +312,12 @@ def forecast_job(
         series = series.where(F.col("symbol").isin(list(symbols)))
     train, test = split_by_date(series, cutoff)
     # The models are stored once; forecasts and reports read the stored table.
-    write_stage(arima.fit_arima(train, max_order, horizon), _path(root, "models"), replace)
+    if include_fitted:
+        fitted_models, fitted = arima.fit_arima_with_fitted(train, max_order, horizon)
+        write_stage(fitted_models, _path(root, "models"), replace)
+        write_stage(fitted, _path(root, "fitted"), replace)
+    else:
+        write_stage(arima.fit_arima(train, max_order, horizon), _path(root, "models"), replace)
     models = read_stage(spark, _path(root, "models"))
     write_stage(test.select("symbol", "date", "close"), _path(root, "actuals"), replace)
     predictions = arima.forecast_rows(models)

@@ -140,3 +140,12 @@ def test_ar1_diff_forecast_matches_closed_form(spark):
     mu = c / (1 - phi)
     want = [y[-1] + h * mu + (dz[-1] - mu) * phi * (1 - phi**h) / (1 - phi) for h in range(1, 12)]
     assert preds == pytest.approx(want, rel=1e-9)
+
+
+def test_fitted_values_follow_a_straight_line(spark):
+    line = _frame(spark, {"LINE": [10 + 2 * t for t in range(80)]})
+    models, fitted = arima.fit_arima_with_fitted(line)
+    rows = sorted((r.step, r.predicted) for r in fitted.collect())
+    assert rows and rows[-1][0] == 0
+    for step, predicted in rows:
+        assert predicted == pytest.approx(10 + 2 * (79 + step))
