@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from marketlens.operators.series import (
     DEFAULT_CUTOFF,
     DEFAULT_HORIZON,
-    as_timestamp,
     first_steps,
     number_series,
     split_by_date,
@@ -221,7 +220,6 @@ def ar1_diff_forecast(series: DataFrame, cutoff=DEFAULT_CUTOFF, horizon: int = D
 
 
 __all__ = [
-    "as_timestamp",
     "drift_fit",
     "drift_forecast",
     "holdout_steps",
