@@ -19,7 +19,6 @@ again: every combine rule used in this library is idempotent.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,9 +60,16 @@ def read_table(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def partition_filter(partition_cols: Sequence[str], values: list[tuple]) -> F.Column:
-    """A filter on partition columns selecting exactly ``values`` (pruned at the scan)."""
-    conds = [reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in zip(partition_cols, row)]) for row in values]
-    return reduce(lambda a, b: a | b, conds)
+    """A filter on partition columns selecting exactly ``values`` (pruned at the scan).
+
+    One flat IN list (a hash set once it is long), however many partitions are
+    touched; several partition columns are compared as one joined text key.
+    """
+    cols = list(partition_cols)
+    if len(cols) == 1:
+        return F.col(cols[0]).isin([v[0] for v in values])
+    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
+    return key.isin(["\u0001".join(str(x) for x in v) for v in values])
 
 
 def merge(

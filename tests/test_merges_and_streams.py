@@ -98,3 +98,14 @@ def test_streamed_validation_and_bounded_close(spark, feed):
     assert_same_rows(rows_of_spark(spark.read.parquet(os.path.join(out, "days"))
                                    .select("symbol", "trade_day", "last_date", "close", "n_quotes")),
                      rows_of_spark(price_ops.daily_last_close(counted)))
+
+
+def test_price_store_with_day_slices_and_buckets(spark, feed):
+    # one year of quotes keeps the number of small day slices modest
+    feed = feed.where(F.year("date") == 2016)
+    root = _fresh("store-day")
+    cut = F.lit("2016-07-01").cast("timestamp_ntz")
+    price_store.merge_delivery(spark, root, feed.where(F.col("loaded_at") < cut), "a", grain="day", buckets=4)
+    touched = price_store.merge_delivery(spark, root, feed.where(F.col("loaded_at") >= cut), "b", grain="day", buckets=4)
+    assert touched and all(len(t) == 2 for t in touched)
+    assert_same_rows(rows_of_spark(price_store.current_table(spark, root)), rows_of_spark(price_ops.current_prices(feed)))
