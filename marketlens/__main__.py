@@ -1,7 +1,7 @@
 """Run any report or job from the command line (or through spark-submit).
 
     python -m marketlens annual_returns --data /lake --out /shared/out/annual_returns
-    spark-submit -m marketlens insights_job --data /lake --stage-root /shared/stages/2024-06-30
+    spark-submit marketlens/__main__.py insights_job --data /lake --stage-root /shared/stages/2024-06-30
 
 A report's result is written to ``--out`` (Parquet by default, or one CSV file
 with ``--format csv``) or, without ``--out``, its first rows are printed.
