@@ -102,6 +102,16 @@ def merge(
         current = read_table(spark, root)
         old = current.where(partition_filter(partition_cols, touched)) if current is not None else None
         merged = combine(old, rows)
+        if current is None:
+            # Nothing is read from the table yet, so the first merge writes it directly.
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*partition_cols)
+                .parquet(table_path(root))
+            )
+            mark_applied(spark, root, tag)
+            return touched
         staging = f"{root.rstrip('/')}/_staging/{tag}"
         merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging)
