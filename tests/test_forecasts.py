@@ -149,3 +149,13 @@ def test_fitted_values_follow_a_straight_line(spark):
     assert rows and rows[-1][0] == 0
     for step, predicted in rows:
         assert predicted == pytest.approx(10 + 2 * (79 + step))
+
+
+def test_coefficient_rows_cover_every_fitted_symbol(spark):
+    frame = _frame(spark, {"LINE": [10 + 2 * t for t in range(80)], "FLAT": [50.0] * 80, "SHORT": [1.0, 2.0]})
+    models = arima.fit_arima(frame)
+    rows = arima.coefficient_rows(models).collect()
+    fitted = {r.symbol for r in models.where("status = 'ok'").collect()}
+    assert {r.symbol for r in rows if r.term == "sigma2"} == fitted == {"LINE", "FLAT"}
+    line = {(r.term, r.lag): r.value for r in rows if r.symbol == "LINE"}
+    assert line[("intercept", 0)] == pytest.approx(2.0)
