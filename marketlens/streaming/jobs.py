@@ -75,13 +75,25 @@ def validated_tables(spark: SparkSession, out_root: str) -> tuple[DataFrame, Dat
 # --- current price table ----------------------------------------------------------------------
 
 
-def start_price_upsert(stream: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Merge every micro-batch into the current price table (latest-loaded row per symbol and date)."""
+def start_price_upsert(
+    stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = False,
+    grain: str = "month",
+    buckets: int = 1,
+) -> StreamingQuery:
+    """Merge every micro-batch into the current price table (latest-loaded row per symbol and date).
+
+    ``grain`` and ``buckets`` choose the table layout (see :mod:`marketlens.plans.price_store`).
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            price_store.merge_delivery(batch.sparkSession, root, batch, _batch_tag(batch_id))
+            price_store.merge_delivery(
+                batch.sparkSession, root, batch, _batch_tag(batch_id), grain=grain, buckets=buckets
+            )
         finally:
             batch.unpersist()
 
