@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -187,16 +188,19 @@ def measure_texts(
     measure gets a string array (and the columns `also`) and returns one array per field. The result has the columns `carry` and a
     struct column `into` with the fields. Row order within a partition, repeated rows and nulls stay.
     """
-    read = docs.select(*dict.fromkeys([*carry, text_col, *also]))
-    schema = T.StructType([*(read.schema[c] for c in carry), T.StructField(into, fields)])
+    # Plain names on the way, as mapInArrow can't take a name with a dot in it.
+    plain = {c: f"c{i}" for i, c in enumerate(dict.fromkeys([*carry, text_col, *also]))}
+    read = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in plain.items()))
+    kept = [plain[c] for c in carry]
+    schema = T.StructType([*(read.schema[c] for c in kept), T.StructField("found", fields)])
     types = {f.name: to_arrow_type(f.dataType) for f in fields}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, text_col, piece_bytes):
-                found = measure(*(piece.column(c) for c in (text_col, *also)))
+            for piece in pieces(batch, plain[text_col], piece_bytes):
+                found = measure(*(piece.column(plain[c]) for c in (text_col, *also)))
                 arrays = [pa.array(found[k], type=t) for k, t in types.items()]
                 struct = pa.StructArray.from_arrays(arrays, names=list(types))
-                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in carry), struct], names=[*carry, into])
+                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in kept), struct], names=[*kept, "found"])
 
-    return read.mapInArrow(run, schema)
+    return read.mapInArrow(run, schema).toDF(*carry, into)
