@@ -154,17 +154,33 @@ def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def pieces(
+    batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES, max_rows: int = 1 << 62
+) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows so that each piece has at most `limit` bytes of text, or one row."""
     _, bounds = text_bytes(batch.column(column))
     at, rows = 0, batch.num_rows
     while at < rows:
         upto = int(np.searchsorted(bounds, bounds[at] + limit, side="right")) - 1
-        upto = min(rows, max(at + 1, upto))
+        upto = min(rows, at + max_rows, max(at + 1, upto))
         yield batch.slice(at, upto - at)
         at = upto
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed by byte planes, so that small or slowly growing ones take little room."""
+    width = numbers.dtype.itemsize
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, width).T.tobytes()
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, n: int, kind: type) -> np.ndarray:
+    """The n numbers of type `kind` that pack_numbers has packed."""
+    width = np.dtype(kind).itemsize
+    planes = pa.decompress(packed, width * n, codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(width, n).T.copy().view(kind).reshape(-1)
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores in front until the table has no such column."""
     taken = {c.lower() for c in df.columns}

@@ -40,14 +40,11 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers, compressed by byte planes."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return pa.compress(planes, codec="zstd", asbytes=True)
+    return scan.pack_numbers(numbers.astype("<u4"))
 
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
-    planes = pa.decompress(packed, 4 * n, codec="zstd", asbytes=True)
-    return np.frombuffer(planes, np.uint8).reshape(4, n).T.copy().view("<u4").reshape(-1)
+    return scan.unpack_numbers(packed, n, "<u4")
 
 
 def _binary(sizes: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
