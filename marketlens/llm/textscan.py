@@ -107,10 +107,14 @@ def mix(keys: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes, the same wherever the span stands."""
-    size = 1 << max(20, int(len(data)).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[data] * powers[: len(data)], out=sums[1:])
+    return run_hashes(_BYTE_KEYS[data], start, end)
+
+
+def run_hashes(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run keys[start:end]."""
+    powers, inverses = _powers(1 << max(20, int(len(keys)).bit_length()))
+    sums = np.zeros(len(keys) + 1, np.uint64)
+    np.cumsum(keys * powers[: len(keys)], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverses[start])
 
 
