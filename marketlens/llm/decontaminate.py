@@ -214,7 +214,7 @@ def find_contamination(
             found, text_col, keep, FIELDS, measure, name, SHARD_BYTES, also=(last,) if last else ()
         )
         last = name
-    return found.select(*carry, F.col(last).dropFields("hits").alias(into))
+    return found.select(*(F.col(f"`{c}`") for c in carry), F.col(last).dropFields("hits").alias(into))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

@@ -78,7 +78,7 @@ def drop_boilerplate(
     keyed = F.arrays_zip(lines.alias("line"), _line_keys(F.col(text_col)).alias("key"))
     kept = F.filter(keyed, lambda x: ~F.coalesce(F.array_contains(F.col(drop), x["key"]), F.lit(False)))
     text = F.when(F.col(drop).isNull(), F.col(text_col)).otherwise(F.array_join(kept["line"], "\n"))
-    columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != removed_col]
+    columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != removed_col]
     if removed_col:
         removed = F.when(F.col(drop).isNull(), 0).otherwise(F.size(keyed) - F.size(kept))
         columns.append(removed.cast("long").alias(removed_col))
