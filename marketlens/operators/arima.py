@@ -220,6 +220,28 @@ def _stationary(coefs) -> bool:
     return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
 
 
+def _plain_model(row, d: int, horizon: int) -> dict | None:
+    """The model of a series too short for lag regressions: its mean (d = 0) or a random walk with drift.
+
+    Series of fewer than three values, or with values that aren't finite, have none.
+    """
+    n = int(row.n_obs)
+    d = min(d, 1)
+    c = (row.last - row.first) / (n - 1) if d and n > 1 else row.mean
+    sigma2 = row.mean_sq_step - c * c if d else row.variance
+    if n < 3 or not all(map(math.isfinite, (c, sigma2, row.last))):
+        return None
+    if row.low == row.high:
+        c = 0.0 if d else row.low
+    sigma2 = max(sigma2, VARIANCE_FLOOR)
+    forecast = [row.last + c * step if d else c for step in range(1, horizon + 1)]
+    aic = (n - d) * math.log(sigma2) + 4.0
+    return {
+        "p": 0, "d": d, "q": 0, "intercept": float(c), "ar": [], "ma": [], "sigma2": float(sigma2), "aic": aic,
+        "status": "ok", "forecast": [float(x) for x in forecast],
+    }
+
+
 def _select_and_forecast(batches, max_p: int, max_q: int, horizon: int, fixed):
     k = 1 + max_p + max_q
     for pdf in batches:
@@ -229,7 +251,8 @@ def _select_and_forecast(batches, max_p: int, max_q: int, horizon: int, fixed):
             base = {f.name: None for f in MODEL_SCHEMA.fields}
             base.update(symbol=row.symbol, n_obs=row.n_obs, d=d, kpss_stat=row.kpss_stat)
             if pd.isna(row.n_rows) or row.n_rows < MIN_FIT_ROWS or row.xtx is None:
-                out.append({**base, "status": "too_short"})
+                plain = None if fixed else _plain_model(row, d, horizon)
+                out.append({**base, **(plain or {"status": "too_short"})})
                 continue
             xtx = _unpack(row.xtx, k)
             xty = np.asarray(row.xty, dtype=float)
@@ -337,8 +360,9 @@ def fit_arima(
     """One model row per training series (``symbol, date, close``); see :data:`MODEL_SCHEMA`.
 
     With ``order`` given, that (p, d, q) is fitted for every symbol instead of
-    the automatic choice. ``status`` is 'ok', 'too_short', 'non_finite' or
-    'no_admissible_model'; only 'ok' rows carry coefficients and a forecast, and
+    the automatic choice. A series too short for the lag regressions gets its mean
+    or a random walk with drift. ``status`` is 'ok', 'too_short' (fewer than three
+    values, or too few for a fixed order), 'non_finite' or 'no_admissible_model'; only 'ok' rows carry coefficients and a forecast, and
     one symbol's failure never stops the others.
     """
     return _fit(train, max_order, horizon, order, long_ar)[0]
@@ -453,9 +477,18 @@ def _fit(
             )
         ).alias("t")
     ).select("symbol", "t.w_tail", "t.eps_tail")
+    step = F.col("close_0") - F.col("close_1")
     y_tails = lagged.groupBy("symbol").agg(
-        F.max(F.struct(F.col("pos"), F.array(*[F.col(f"close_{j}") for j in range(max_d + 1)]).alias("y_tail"))).alias("t")
-    ).select("symbol", "t.y_tail")
+        F.max(F.struct(F.col("pos"), F.array(*[F.col(f"close_{j}") for j in range(max_d + 1)]).alias("y_tail"))).alias("t"),
+        # What a series too short for the regressions is modelled by.
+        F.min_by("close_0", "pos").alias("first"),
+        F.max_by("close_0", "pos").alias("last"),
+        F.min("close_0").alias("low"),
+        F.max("close_0").alias("high"),
+        F.avg("close_0").alias("mean"),
+        F.var_pop("close_0").alias("variance"),
+        F.avg(step * step).alias("mean_sq_step"),
+    ).select("symbol", "t.y_tail", "first", "last", "low", "high", "mean", "variance", "mean_sq_step")
 
     summary = (
         orders.join(arma_stats, "symbol", "left")
@@ -475,20 +508,25 @@ def coefficient_rows(models: DataFrame) -> DataFrame:
     ``term`` is 'intercept', 'ar' or 'ma' (``lag`` 1, 2, ...), plus one 'sigma2'
     row with the innovation variance, so every fitted symbol appears.
     """
-    ok = models.where(F.col("status") == "ok")
-    intercept = ok.where(F.col("intercept").isNotNull()).select(
-        "symbol", "p", "d", "q", F.lit("intercept").alias("term"), F.lit(0).alias("lag"), F.col("intercept").alias("value")
-    )
-    ar = ok.select("symbol", "p", "d", "q", F.posexplode("ar").alias("i", "value")).select(
-        "symbol", "p", "d", "q", F.lit("ar").alias("term"), (F.col("i") + 1).alias("lag"), "value"
-    )
-    ma = ok.select("symbol", "p", "d", "q", F.posexplode("ma").alias("i", "value")).select(
-        "symbol", "p", "d", "q", F.lit("ma").alias("term"), (F.col("i") + 1).alias("lag"), "value"
-    )
-    sigma2 = ok.select(
-        "symbol", "p", "d", "q", F.lit("sigma2").alias("term"), F.lit(0).alias("lag"), F.col("sigma2").alias("value")
+
+    def terms(name: str, values: Column) -> Column:
+        return F.transform(
+            F.coalesce(values, F.array().cast("array<double>")),
+            lambda x, i: F.struct(F.lit(name).alias("term"), (i + 1).alias("lag"), x.alias("value")),
+        )
+
+    def single(name: str) -> Column:
+        return F.array(
+            F.struct(F.lit(name).alias("term"), F.lit(0).alias("lag"), F.col(name).alias("value"))
+        )
+
+    every = F.concat(single("intercept"), terms("ar", F.col("ar")), terms("ma", F.col("ma")), single("sigma2"))
+    return (
+        models.where(F.col("status") == "ok")
+        .select("symbol", "p", "d", "q", F.explode(every).alias("c"))
+        .select("symbol", "p", "d", "q", "c.term", "c.lag", "c.value")
+        .where("value is not null")
     )
-    return intercept.unionByName(ar).unionByName(ma).unionByName(sigma2)
 
 
 def forecast_rows(models: DataFrame) -> DataFrame:

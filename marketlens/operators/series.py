@@ -123,13 +123,12 @@ def with_lags(
     Positions are cut into blocks of ``block_rows``; each block also receives a
     copy of the last ``k`` rows of the block before it (a halo), so a plain
     ``lag`` window over (key, block) sees every predecessor it needs. No window
-    partition exceeds ``block_rows + k`` rows, however long a series is, and the
-    data grows only by the fraction ``k / block_rows``. Missing predecessors
+    partition exceeds ``block_rows + k`` rows (blocks have at least ``4 * k``),
+    however long a series is, and the data grows by a quarter at most. Missing predecessors
     (the start of a series) are NULL.
     """
     keys = list(keys)
-    if k >= block_rows:
-        raise ValueError("lag depth must be smaller than the block size")
+    block_rows = max(block_rows, 4 * k)  # deep lags take larger blocks, so a halo comes from one block
     block = ((F.col(pos) - 1) / F.lit(block_rows)).cast("long")
     carry = list(carry)
     core = numbered.select(*keys, pos, value, *carry, block.alias("_block"), F.lit(False).alias("_halo"))
