@@ -51,6 +51,13 @@ def _merge_year_ends(old: DataFrame | None, new: DataFrame) -> DataFrame:
     )
 
 
+def affected_partitions(new_prices: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[tuple]:
+    """The (year, symbol bucket) partitions of the returns that ``new_prices`` may change."""
+    ends = year_end_close(new_prices).withColumn("bucket", symbol_bucket(buckets))
+    touched = [tuple(r) for r in ends.select(*PARTITIONS).distinct().collect()]
+    return sorted({(y, b) for y, b in touched} | {(y - 1, b) for y, b in touched})
+
+
 def update(
     spark: SparkSession, root: str, new_prices: DataFrame, run_id: str, buckets: int = DEFAULT_BUCKETS
 ) -> list[tuple]:
@@ -61,12 +68,11 @@ def update(
     if keyed.is_applied(spark, _returns_root(root), run_id):
         return []
     partial = year_end_close(new_prices).withColumn("bucket", symbol_bucket(buckets))
-    touched = [tuple(r) for r in partial.select(*PARTITIONS).distinct().collect()]
+    affected = affected_partitions(new_prices, buckets)
     keyed.merge(spark, _year_end_root(root), partial, PARTITIONS, _merge_year_ends, run_id)
-    if not touched:
+    if not affected:
         return []
 
-    affected = sorted({(y, b) for y, b in touched} | {(y - 1, b) for y, b in touched})
     needed = sorted(set(affected) | {(y + 1, b) for y, b in affected})
 
     def recompute(_old: DataFrame | None, _new: DataFrame) -> DataFrame:

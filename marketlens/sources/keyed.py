@@ -55,8 +55,11 @@ def read_table(spark: SparkSession, root: str) -> DataFrame | None:
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        # Every partition may have been removed; any other failure is the caller's to see.
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def partition_filter(partition_cols: Sequence[str], values: list[tuple]) -> F.Column:
@@ -101,7 +104,8 @@ def merge(
     if touched:
         current = read_table(spark, root)
         old = current.where(partition_filter(partition_cols, touched)) if current is not None else None
-        merged = combine(old, rows)
+        # Rows of a partition meet in as many tasks as its size asks for, so each gets few files.
+        merged = combine(old, rows).hint("rebalance", *partition_cols)
         if current is None:
             # Nothing is read from the table yet, so the first merge writes it directly.
             (

@@ -34,8 +34,14 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def _feed_id(batch: DataFrame) -> str:
+    """The streaming query's id: kept in its checkpoint, so it survives restarts and differs for a new checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch for good. Numbers alone start again with every new checkpoint."""
+    return f"{_feed_id(batch)}-batch-{batch_id:012d}"
 
 
 # --- validation -------------------------------------------------------------------------------
@@ -44,9 +50,9 @@ def _batch_tag(batch_id: int) -> str:
 def start_validate_prices(stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Route each arriving row to the clean or the quarantine table, with its reason.
 
-    Every micro-batch is written to partitions ``status=*/batch_id=<id>`` with
-    dynamic overwrite, so a batch replayed after a restart replaces its own
-    output instead of doubling it.
+    Every micro-batch is written to partitions ``status=*/feed=*/batch_id=<id>``
+    with dynamic overwrite, so a batch replayed after a restart replaces its own
+    output instead of doubling it, and another checkpoint's batches are left alone.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -54,10 +60,11 @@ def start_validate_prices(stream: DataFrame, out_root: str, checkpoint: str, ava
         status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
         (
             tagged.withColumn("status", status)
+            .withColumn("feed", F.lit(_feed_id(batch)))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("status", "batch_id")
+            .partitionBy("status", "feed", "batch_id")
             .parquet(f"{out_root.rstrip('/')}/prices")
         )
 
@@ -92,7 +99,7 @@ def start_price_upsert(
         batch.persist()
         try:
             price_store.merge_delivery(
-                batch.sparkSession, root, batch, _batch_tag(batch_id), grain=grain, buckets=buckets
+                batch.sparkSession, root, batch, _batch_tag(batch, batch_id), grain=grain, buckets=buckets
             )
         finally:
             batch.unpersist()
@@ -112,7 +119,7 @@ def _upsert_updates(root: str, keys: list[str], partition_col: str):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tag = _batch_tag(batch_id)
+        tag = _batch_tag(batch, batch_id)
         if keyed.is_applied(spark, root, tag):
             return
         incoming = f"{root.rstrip('/')}/_incoming/{tag}"
@@ -225,7 +232,7 @@ def start_annual_returns(stream: DataFrame, root: str, checkpoint: str, availabl
     def update_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            incremental.update(batch.sparkSession, root, batch, _batch_tag(batch_id))
+            incremental.update(batch.sparkSession, root, batch, _batch_tag(batch, batch_id))
         finally:
             batch.unpersist()
 
@@ -250,8 +257,10 @@ def start_top_sector_trend(
         spark = batch.sparkSession
         batch.persist()
         try:
-            tag = _batch_tag(batch_id)
-            affected = incremental.update(spark, root, batch, tag)
+            tag = _batch_tag(batch, batch_id)
+            # From the batch itself: a stop may have come after the returns were updated.
+            affected = incremental.affected_partitions(batch)
+            incremental.update(spark, root, batch, tag)
         finally:
             batch.unpersist()
         years = sorted({y for y, _ in affected})
