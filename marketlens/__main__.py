@@ -3,8 +3,8 @@
     python -m marketlens annual_returns --data /lake --out /shared/out/annual_returns
     spark-submit marketlens/__main__.py insights_job --data /lake --stage-root /shared/stages/2024-06-30
 
-A report's result is written to ``--out`` (Parquet by default, or one CSV file
-with ``--format csv``) or, without ``--out``, its first rows are printed.
+A report's result is written to ``--out`` (Parquet by default, or CSV with
+``--format csv``, as one file with ``--single-file``) or, without ``--out``, its first rows are printed.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--data", required=True, help="folder holding adjusted_prices, fundamentals, securities")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--single-file", action="store_true", help="write CSV as one file, by one task")
     parser.add_argument("--replace", action="store_true", help="replace an existing output")
     parser.add_argument("--stage-root", help="stage folder for the staged jobs")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         result = result[-1]
     if args.out:
         if args.format == "csv":
-            write_csv(result.coalesce(1), args.out, replace=args.replace)
+            write_csv(result.repartition(1) if args.single_file else result, args.out, replace=args.replace)
         else:
             write_stage(result, args.out, replace=args.replace)
     else:

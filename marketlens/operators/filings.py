@@ -32,6 +32,26 @@ def screen_factor(loaded: DataFrame, factor: str, after_year: int = DEFAULT_AFTE
     )
 
 
+def filings_as_of(raw: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
+    """The filings known at a load time: for each symbol and period the first one received by then.
+
+    A later refiling never replaces it, so a factor ranked on the result has seen
+    nothing of the future. Filings without a receipt or a valid period are left out.
+    """
+    period = parse_us_date("period_ending")
+    known = receipts.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    rest = [c for c in raw.columns if c not in ("symbol", "period_ending", "filing_id")]
+    filing = F.struct("filing_id", "loaded_at", *rest)
+    return (
+        raw.withColumn("period_ending", period)
+        .where(F.col("period_ending").isNotNull())
+        .join(known, "filing_id")
+        .groupBy("symbol", "period_ending")
+        .agg(F.min_by(filing, F.struct("loaded_at", "filing_id")).alias("f"))
+        .select("symbol", "period_ending", F.year("period_ending").alias("year"), "f.*")
+    )
+
+
 def tag_filings(raw: DataFrame) -> DataFrame:
     """Every filing with its parsed period end and the first quarantine reason (NULL when clean).
 

@@ -31,14 +31,13 @@ def sector_counts(top: DataFrame) -> DataFrame:
 def sector_top_share(listed_returns: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each sector's share of a year's top ``k`` against its share of all listed returns.
 
-    One ranking over the listed returns flags the top rows, so listed and top
-    counts come out of a single aggregation without a join.
+    Listed returns are only counted; the ranking is cut to the top ``k`` before
+    its shuffle.
     """
-    ranked = rank_returns(listed_returns, None)
-    counts = ranked.groupBy("year", "sector").agg(
-        F.count(F.lit(1)).alias("n_listed"),
-        F.count_if(F.col("rank") <= k).alias("n_top"),
-    )
+    keys = ["year", "sector"]
+    listed = listed_returns.select(*keys, F.lit(1).alias("n_listed"), F.lit(0).alias("n_top"))
+    top = rank_returns(listed_returns, k).select(*keys, F.lit(0).alias("n_listed"), F.lit(1).alias("n_top"))
+    counts = listed.union(top).groupBy(*keys).agg(F.sum("n_listed").alias("n_listed"), F.sum("n_top").alias("n_top"))
     by_year = Window.partitionBy("year")
     return counts.select(
         "year",

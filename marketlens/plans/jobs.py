@@ -10,6 +10,7 @@ rerun with ``replace=True`` rewrites the same tables whole, never appending.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from marketlens.operators.series import (
 )
 from marketlens.session import new_run_folder
 from marketlens.sources import lake
-from marketlens.sources.stages import read_stage, stage_exists, write_sorted_csv, write_stage
+from marketlens.sources.stages import read_stage, stage_exists, write_csv, write_sorted_csv, write_stage
 
 LISTED_COLUMNS = [*returns.RETURN_COLUMNS, "sector"]
 TOP_COLUMNS = ["year", "rank", "symbol", "roi", "sector"]
@@ -62,22 +63,34 @@ def _root(spark: SparkSession, stage_root: str | None, name: str) -> str:
 # --- ETL --------------------------------------------------------------------------------------
 
 
+def _write_etl_stages(spark: SparkSession, data_dir: str, root: str, replace: bool, resume: bool = False) -> None:
+    """Write the ETL stages in order. With ``resume``, finished ones are kept and what a stopped run
+    left of the others is overwritten."""
+    loaded = filings.load_fundamentals(lake.read_fundamentals(spark, data_dir))
+
+    def annual() -> DataFrame:
+        return returns.annual_returns(lake.read_prices(spark, data_dir))
+
+    def listed() -> DataFrame:
+        # Read the stored returns, so the price scan and its aggregation run once.
+        stored = read_stage(spark, _path(root, ANNUAL_RETURNS), returns.RETURN_COLUMNS)
+        return sectors.with_sector(stored, lake.read_securities(spark, data_dir)).select(*LISTED_COLUMNS)
+
+    stages = {ANNUAL_RETURNS: annual, RETURNS_WITH_SECTOR: listed}
+    stages |= {screen_stage(f): partial(filings.screen_factor, loaded, f) for f in filings.FACTORS}
+    for name, make in stages.items():
+        path = _path(root, name)
+        if resume and stage_exists(spark, path):
+            continue
+        write_stage(make(), path, replace or resume, partition_by=["year"] if name == ANNUAL_RETURNS else None)
+
+
 def etl_job(spark: SparkSession, data_dir: str, stage_root: str | None = None, replace: bool = False) -> DataFrame:
     """Read prices, filings and the register with declared schemas; store the annual returns
     (partitioned by year), the returns of listed symbols with their sector, and both factor
     screens; publish them as SQL views. Returns the listed returns as stored."""
     root = _root(spark, stage_root, "etl")
-    price_rows = lake.read_prices(spark, data_dir)
-    register = lake.read_securities(spark, data_dir)
-    loaded = filings.load_fundamentals(lake.read_fundamentals(spark, data_dir))
-
-    # Store the returns first and derive the listed table from the stored copy, so
-    # the price scan and its aggregation run once.
-    write_stage(returns.annual_returns(price_rows), _path(root, ANNUAL_RETURNS), replace, partition_by=["year"])
-    annual = read_stage(spark, _path(root, ANNUAL_RETURNS), returns.RETURN_COLUMNS)
-    write_stage(sectors.with_sector(annual, register).select(*LISTED_COLUMNS), _path(root, RETURNS_WITH_SECTOR), replace)
-    for factor in filings.FACTORS:
-        write_stage(filings.screen_factor(loaded, factor), _path(root, screen_stage(factor)), replace)
+    _write_etl_stages(spark, data_dir, root, replace)
     register_stage_views(spark, root)
     return read_stage(spark, _path(root, RETURNS_WITH_SECTOR), LISTED_COLUMNS)
 
@@ -103,8 +116,7 @@ def register_stage_views(spark: SparkSession, root: str) -> list[str]:
 
 
 def _ensure_etl(spark: SparkSession, data_dir: str, root: str) -> None:
-    if not stage_exists(spark, _path(root, RETURNS_WITH_SECTOR)):
-        etl_job(spark, data_dir, root)
+    _write_etl_stages(spark, data_dir, root, replace=False, resume=True)
 
 
 # --- ranking stages -------------------------------------------------------------------------
@@ -154,22 +166,28 @@ def insights_job(
     """From the stored stages, write the top-20 sector counts and the long/short totals of
     both factors; returns the totals as ``factor, n, total_spread``.
 
-    Earlier stages missing from the folder are produced first; present ones are
-    read, not recomputed.
+    Earlier stages that the folder lacks, or has only in part after a stop, are
+    produced first; finished ones are read, not recomputed. The stored ranks hold
+    ten names an end, so larger sizes are ranked from the stored screens.
     """
     root = _root(spark, stage_root, "insights")
     if not stage_exists(spark, _path(root, RANK_SECTOR)):
-        rank_sector_job(spark, data_dir, root)
+        rank_sector_job(spark, data_dir, root, replace=True)
     for factor in filings.FACTORS:
         if not stage_exists(spark, _path(root, rank_stage(factor))):
-            rank_factor_job(spark, data_dir, factor, root)
+            rank_factor_job(spark, data_dir, factor, root, replace=True)
 
     top = read_stage(spark, _path(root, RANK_SECTOR))
     write_stage(sectors.sector_counts(top), _path(root, TOP_SECTOR_TREND), replace)
 
     annual = read_stage(spark, _path(root, ANNUAL_RETURNS), returns.RETURN_COLUMNS)
     for factor in filings.FACTORS:
-        ranked = read_stage(spark, _path(root, rank_stage(factor))).select(
+        if max(sizes) <= ranking.TAIL_K:
+            ranked = read_stage(spark, _path(root, rank_stage(factor)))
+        else:
+            screened = read_stage(spark, _path(root, screen_stage(factor)))
+            ranked = ranking.factor_tails(ranking.rank_factor(screened, factor), max(sizes))
+        ranked = ranked.select(
             F.lit(factor).alias("factor"),
             "filing_id",
             "year",
@@ -327,3 +345,18 @@ def forecast_job(
     )
     write_stage(aligned, _path(root, "forecasts"), replace)
     return read_stage(spark, _path(root, "forecasts"), ["symbol", "step", "date", "predicted", "actual"])
+
+
+def export_forecast_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Publish every symbol's automatic ARIMA forecast as CSV without a header (symbol, step,
+    predicted), beside the price history with one. Returns the forecast read back from its file."""
+    root = _root(spark, out_dir, "forecast-csv")
+    price_rows = lake.read_prices(spark, data_dir)
+    train, _ = split_by_date(price_series(price_rows))
+    write_stage(arima.fit_arima(train), _path(root, "models"), replace)
+    forecasts = arima.forecast_rows(read_stage(spark, _path(root, "models")))
+    write_csv(forecasts, _path(root, "forecast_csv"), replace, header=False)
+    write_csv(price_history(price_rows), _path(root, "history_csv"), replace)
+    return spark.read.schema("symbol string, step int, predicted double").csv(_path(root, "forecast_csv"))

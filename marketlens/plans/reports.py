@@ -1,7 +1,8 @@
 """Read-only analyses over the raw lake tables.
 
-Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame; nothing
-is collected and nothing is written.
+Each function takes ``(spark, data_dir)`` and returns a DataFrame. All are lazy but
+the automatic ARIMA reports, which measure the longest series and checkpoint their
+lag tables when called.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import arima, filings, forecast, portfolio, prices, ranking, returns, sectors
+from marketlens.functions.dates import parse_us_date
+from marketlens.operators import arima, factors, filings, forecast, portfolio, prices, ranking, returns, sectors
 from marketlens.operators import series as series_ops
 from marketlens.sources import lake
 
@@ -55,6 +57,26 @@ def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_corrections(lake.read_prices(spark, data_dir))
 
 
+def fundamentals_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """The filings as known at a past load time, to rank factors without look-ahead."""
+    receipts = lake.read_filing_receipts(spark, data_dir)
+    return filings.filings_as_of(lake.read_fundamentals(spark, data_dir), receipts, as_of)
+
+
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each symbol moves with the benchmark fund, on validated prices."""
+    tagged = prices.tag_price_rows(lake.read_prices(spark, data_dir))
+    return factors.market_beta(prices.daily_last_close(tagged.where(F.col("reason").isNull())))
+
+
+def factor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which filed figures go with a high return in the following year."""
+    period_year = F.year(parse_us_date("period_ending"))
+    raw = lake.read_fundamentals(spark, data_dir).withColumn("year", period_year)
+    annual = returns.annual_returns(lake.read_prices(spark, data_dir))
+    return factors.factor_impact(raw.where(F.col("year") > filings.DEFAULT_AFTER_YEAR), annual)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trading day: rows delivered, rows more than three days late, worst delay."""
     return prices.late_arrivals(lake.read_prices(spark, data_dir))

@@ -1,7 +1,8 @@
 """Readers for CSV exports with spaced header names and MM/dd/yyyy dates.
 
 Columns are picked by header name and cast to declared types, so extra or
-reordered columns in the files do not matter and no inference pass is spent.
+reordered columns in the files do not matter and no inference pass is spent. A
+malformed number reads as null and its row stays.
 """
 
 from __future__ import annotations
@@ -23,17 +24,17 @@ def read_prices_csv(spark: SparkSession, path: str, date_format: str = US_DATE_F
     cols = {c.lower() for c in raw.columns}
 
     def opt(name: str, dtype: str) -> F.Column:
-        return (F.col(name) if name in cols else F.lit(None)).cast(dtype).alias(name)
+        return (F.col(name) if name in cols else F.lit(None)).try_cast(dtype).alias(name)
 
     return raw.select(
         F.col("symbol").cast("string").alias("symbol"),
         day.alias("date"),
         opt("open", "double"),
-        F.col("close").cast("double").alias("close"),
+        F.col("close").try_cast("double").alias("close"),
         opt("low", "double"),
         opt("high", "double"),
         opt("volume", "bigint"),
-        day.alias("loaded_at") if "loaded_at" not in cols else F.col("loaded_at").cast("timestamp_ntz"),
+        day.alias("loaded_at") if "loaded_at" not in cols else F.col("loaded_at").try_cast("timestamp_ntz"),
     )
 
 
@@ -45,15 +46,15 @@ def read_fundamentals_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = _read(spark, path)
     filing_id = (
-        F.col("filing_id").cast("bigint") if "filing_id" in raw.columns else F.monotonically_increasing_id()
+        F.col("filing_id").try_cast("bigint") if "filing_id" in raw.columns else F.monotonically_increasing_id()
     )
     return raw.select(
         filing_id.alias("filing_id"),
         F.col("`Ticker Symbol`").cast("string").alias("symbol"),
         F.col("`Period Ending`").cast("string").alias("period_ending"),
         F.lit(None).cast("int").alias("for_year"),
-        F.col("`Cash Ratio`").cast("double").alias("cash_ratio"),
-        F.col("`After Tax ROE`").cast("double").alias("after_tax_roe"),
+        F.col("`Cash Ratio`").try_cast("double").alias("cash_ratio"),
+        F.col("`After Tax ROE`").try_cast("double").alias("after_tax_roe"),
     )
 
 

@@ -26,3 +26,7 @@ def read_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "securities")
+
+
+def read_filing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "filing_receipts")

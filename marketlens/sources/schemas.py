@@ -1,8 +1,8 @@
-"""Declared schemas of the three raw tables.
+"""Declared schemas of the raw tables.
 
 Readers pass these to Spark instead of inferring types, so a changed file fails
-fast and no extra pass over the data is spent on inference. Only the columns the
-library uses are declared; Parquet column pruning skips the rest.
+fast and no extra pass over the data is spent on inference. Parquet column pruning
+skips the columns that a query doesn't use.
 """
 
 from pyspark.sql import types as T
@@ -20,17 +20,47 @@ PRICES = T.StructType(
     ]
 )
 
+# Filed figures in file order: statement lines, then ratios and margins in percent.
+FILED_FIGURES = (
+    "total_revenue",
+    "gross_profit",
+    "operating_income",
+    "net_income",
+    "total_assets",
+    "total_liabilities",
+    "total_equity",
+    "cash_and_equivalents",
+    "short_term_investments",
+    "total_current_assets",
+    "total_current_liabilities",
+    "long_term_debt",
+    "capital_expenditures",
+    "estimated_shares_outstanding",
+    "earnings_per_share",
+    "current_ratio",
+    "quick_ratio",
+    "cash_ratio",
+    "gross_margin",
+    "operating_margin",
+    "profit_margin",
+    "pre_tax_roe",
+    "after_tax_roe",
+)
+
 FUNDAMENTALS = T.StructType(
     [
         T.StructField("filing_id", T.LongType()),
         T.StructField("symbol", T.StringType()),
         T.StructField("period_ending", T.StringType()),
         T.StructField("for_year", T.IntegerType()),
-        T.StructField("cash_ratio", T.DoubleType()),
-        T.StructField("after_tax_roe", T.DoubleType()),
+        *[T.StructField(name, T.DoubleType()) for name in FILED_FIGURES],
     ]
 )
 
+FILING_RECEIPTS = T.StructType(
+    [T.StructField("filing_id", T.LongType()), T.StructField("loaded_at", T.TimestampNTZType())]
+)
+
 SECURITIES = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -43,4 +73,9 @@ SECURITIES = T.StructType(
     ]
 )
 
-TABLES = {"adjusted_prices": PRICES, "fundamentals": FUNDAMENTALS, "securities": SECURITIES}
+TABLES = {
+    "adjusted_prices": PRICES,
+    "fundamentals": FUNDAMENTALS,
+    "filing_receipts": FILING_RECEIPTS,
+    "securities": SECURITIES,
+}

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Cells keep the white space around their text, in writers and readers.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
@@ -56,21 +60,21 @@ def write_sorted_csv(
 ) -> None:
     """Write ``df`` as exactly one CSV part file, rows in ``order_by`` order.
 
-    The sort is a distributed range sort; only the final write is one task, which
-    is what a single file for spreadsheet users means.
+    One file means one task, which sorts (and spills) what it writes. For larger
+    exports use :func:`write_csv`.
     """
     (
-        df.orderBy(*[F.col(c).asc() for c in order_by])
-        .coalesce(1)
+        df.repartition(1)
+        .sortWithinPartitions(*[F.col(c).asc() for c in order_by])
         .write.mode(write_mode(replace))
-        .option("header", str(header).lower())
+        .options(header=str(header).lower(), **KEEP_SPACES)
         .csv(path)
     )
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False, header: bool = True) -> None:
     """Write ``df`` as CSV, one part per task."""
-    df.write.mode(write_mode(replace)).option("header", str(header).lower()).csv(path)
+    df.write.mode(write_mode(replace)).options(header=str(header).lower(), **KEEP_SPACES).csv(path)
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
