@@ -43,7 +43,8 @@ def spark():
     session = builder.getOrCreate()
     # Tests set their own shared folder only where the cluster names none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")).getOrCreate()
     session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -56,7 +57,7 @@ def scratch_dir():
 
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ("adjusted_prices", "fundamentals", "securities"):
+    for name in ("adjusted_prices", "fundamentals", "filing_receipts", "securities"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
