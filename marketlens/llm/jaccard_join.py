@@ -2,7 +2,9 @@
 
 Two similar sets must share tokens among the first of each, in any order common to all. The join looks only at these
 prefixes, rarest tokens first, and adapts them: a document whose prefix meets many others takes a longer one, and a
-pair must then share correspondingly more tokens of it before the sets themselves are compared.
+pair must then share correspondingly more tokens of it before the sets themselves are compared. As a pair must share
+several tokens, each document can do without its most frequent ones when it looks for partners, so documents that have
+only a passage in common never meet.
 
 Documents with equal sets are one node. Where a token stands in many sets, its nodes are first compared with a single
 leader, and with each other only as far as the groups found so far and the distances to the leader leave a link
@@ -16,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm import textscan as scan
@@ -26,8 +28,8 @@ from marketlens.session import new_run_folder
 SHINGLE_WORDS = 5
 #: Similarity as a fraction: 3/4.
 OVER, UNDER = 3, 4
-#: Numbers of shared prefix tokens to choose from.
-MATCHES = np.array([1, 2, 4, 8, 16])
+#: A prefix is made longer by one token in so many of the set, or by twice as many.
+LONGER_BY = 10
 #: Up to so many nodes with a token are compared with each other at once, more by way of a leader.
 SMALL_GROUP = 16
 #: Shingle hashes have 52 bits, which leaves 12 for the number of a text among those in work.
@@ -90,6 +92,21 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+def _least_overlap(sizes: np.ndarray) -> np.ndarray:
+    """Tokens that a set must share at least with any similar one; also the size of the smallest similar set."""
+    return (OVER * sizes + UNDER - 1) // UNDER
+
+
+def _base_matches(sizes: np.ndarray) -> np.ndarray:
+    """Prefix tokens that a set of this size must share at least."""
+    return np.maximum(1, sizes // LONGER_BY)
+
+
+def _spared(sizes: np.ndarray) -> np.ndarray:
+    """How many prefix tokens a set can do without: one less than what its smallest partner may ask for."""
+    return _base_matches(_least_overlap(sizes)) - 1
+
+
 def _token_ranks(docs: DataFrame) -> np.ndarray:
     """Rank of each slot: 0 for ordinary ones, else about log2 of how many more documents it has than the average."""
     counts = slot_counts(docs, lambda piece: _slots(shingle_sets(piece.column("text"))[0]), "text")
@@ -107,9 +124,10 @@ def _prefixes(
     order = np.lexsort((tokens, rank, text_of))
     tokens, rank = tokens[order], rank[order]
     meets = np.append(0, np.cumsum(np.where(rank > 0, 2.0**rank, 1.0)))
-    least = (OVER * sizes + UNDER - 1) // UNDER  # smallest overlap that can do
+    least = _least_overlap(sizes)
     best, chosen, length = np.full(len(sizes), np.inf), np.ones(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    for matches in MATCHES:
+    for times in (1, 2):
+        matches = times * _base_matches(sizes)
         upto = sizes - least + matches
         able = (matches <= least) & (sizes > 0)
         upto = np.where(able, upto, 0)
@@ -140,7 +158,7 @@ def _deal_prefixes(docs: DataFrame, tasks: int) -> DataFrame:
             for task, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                 if a < b:
                     mine, at = np.unique(texts[a:b], return_inverse=True)
-                    numbers = (nodes[mine], sizes[mine].astype(np.int32), matches[mine].astype(np.int8))
+                    numbers = (nodes[mine], sizes[mine].astype(np.int32), matches[mine].astype(np.int16))
                     steps = np.diff(tokens[a:b], prepend=np.uint64(0))
                     rows.append((task, len(mine), b - a, *map(scan.pack_numbers, (*numbers, steps, at.astype(np.int16)))))
             if rows:
@@ -152,19 +170,18 @@ def _deal_prefixes(docs: DataFrame, tasks: int) -> DataFrame:
     return docs.select("text").mapInArrow(deal, PARCEL).repartitionById(tasks, "to")
 
 
-def _meet(batches: Iterator[pa.RecordBatch], small_group: int) -> Iterator[pa.RecordBatch]:
-    """Nodes that share prefix tokens of one range.
+SHARED = "node long, token long, n_with int, size int, matches int"
 
-    Rows with a token: node b stands with many others at that token, whose leader is a. Rows without: a and b share
-    so many tokens of small groups, and must share `matches` in all.
-    """
+
+def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The prefix tokens that several nodes have, with the number of nodes."""
     parts = []
     for batch in batches:
         for row in batch.to_pylist():
             n = row["n_texts"]
             at = scan.unpack_numbers(row["texts"], row["n_tokens"], np.int16)
             tokens = np.cumsum(scan.unpack_numbers(row["tokens"], row["n_tokens"], np.uint64))
-            numbers = (("nodes", np.int64), ("sizes", np.int32), ("matches", np.int8))
+            numbers = (("nodes", np.int64), ("sizes", np.int32), ("matches", np.int16))
             parts.append((tokens, *(scan.unpack_numbers(row[c], n, kind)[at] for c, kind in numbers)))
     if not parts:
         return
@@ -177,9 +194,34 @@ def _meet(batches: Iterator[pa.RecordBatch], small_group: int) -> Iterator[pa.Re
     token, node, size, matches = token[fresh], node[fresh], size[order][fresh], matches[order][fresh]
     begin = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
     many = np.diff(np.append(begin, len(token)))
+    n_with = np.repeat(many, many)
+    some = n_with > 1
+    columns = (node, token.astype(np.int64), n_with, size, matches)
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(c[some], t) for c, t in zip(columns, kinds, strict=True)], [f.split()[0] for f in SHARED.split(", ")]
+    )
+
+
+def _meet(batches: Iterator[pa.RecordBatch], small_group: int) -> Iterator[pa.RecordBatch]:
+    """Nodes that share tokens, from all rows of a range of tokens.
+
+    Rows with a token: node b, with a set of that size, stands with many others at that token, whose leader is a.
+    Rows without: a and b share so many tokens of small groups. They must share `matches` in all.
+    """
+    rows = [batch for batch in batches if batch.num_rows]
+    if not rows:
+        return
+    table = pa.Table.from_batches(rows)
+    token, node, size, matches = (table[c].to_numpy() for c in ("token", "node", "size", "matches"))
+    order = np.lexsort((node, token))
+    token, node, size, matches = token[order], node[order], size[order], matches[order]
+    spared = _spared(size)
+    begin = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+    many = np.diff(np.append(begin, len(token)))
     lead, group = np.repeat(begin, many), np.repeat(many, many)
     wide = np.flatnonzero(group > small_group)
-    yield _met(token[wide].astype(np.int64), node[lead[wide]], node[wide], np.ones_like(wide), np.zeros_like(wide))
+    yield _met(token[wide], node[lead[wide]], node[wide], np.ones_like(wide), matches[wide], size[wide])
     some = np.flatnonzero((group > 1) & (group <= small_group))
     left, right = [], []
     for step in range(1, small_group):
@@ -195,13 +237,18 @@ def _meet(batches: Iterator[pa.RecordBatch], small_group: int) -> Iterator[pa.Re
         first = np.flatnonzero(np.append(True, (node[a][1:] != node[a][:-1]) | (node[b][1:] != node[b][:-1])))
         shared = np.diff(np.append(first, len(a)))
         a, b = a[first], b[first]
-        yield _met(pa.nulls(len(a), pa.int64()), node[a], node[b], shared, np.minimum(matches[a], matches[b]))
+        # Both have left out their most frequent tokens, in one common order.
+        least = np.maximum(1, np.minimum(matches[a], matches[b]) - np.maximum(spared[a], spared[b]))
+        yield _met(pa.nulls(len(a), pa.int64()), node[a], node[b], shared, least, pa.nulls(len(a), pa.int32()))
 
 
-def _met(token, a, b, shared, matches) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    columns = zip((token, a, b, shared, matches), kinds, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["token", "a", "b", "shared", "matches"])
+MET = "token long, a long, b long, shared int, matches int, size int"
+
+
+def _met(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 3 + [pa.int32()] * 3
+    names = [field.split()[0] for field in MET.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
 
 def _similarities(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -270,39 +317,69 @@ def link_similar(
     id_type = docs.schema["id"].dataType.simpleString()
     rows = store(docs.mapInArrow(members, f"id {id_type}, n long, node long"), f"{folder}/members")
 
-    meet = partial(_meet, small_group=small_group)
-    dealt = _deal_prefixes(docs, tasks)
-    met = store(dealt.mapInArrow(meet, "token long, a long, b long, shared int, matches int"), f"{folder}/met")
+    shared = _deal_prefixes(docs, tasks).mapInArrow(_count_nodes, SHARED)
+    # Each node leaves out the most frequent tokens that it can do without: a window of one prefix.
+    by_use = Window.partitionBy("node").orderBy(F.desc("n_with"), "token")
+    smallest = F.ceil(F.col("size") * OVER / UNDER)
+    spared = F.greatest(F.lit(1), F.floor(smallest / LONGER_BY)) - 1
+    useful = shared.withColumn("place", F.row_number().over(by_use)).where(F.col("place") > spared)
+    useful = useful.select("token", "node", "size", "matches").repartition(tasks, "token")
+    met = store(useful.mapInArrow(partial(_meet, small_group=small_group), MET), f"{folder}/met")
+
     few = met.where("token is null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("matches").alias("matches"))
-    led = met.where("token is not null and a <> b").select("a", "b").distinct()
+    # Of the leaders that a node meets, the first is enough to begin with.
+    led = met.where("token is not null").groupBy("b").agg(F.min("a").alias("a")).where("a <> b").select("a", "b")
     pairs = store(few.where("shared >= matches").select("a", "b").union(led).distinct(), f"{folder}/pairs")
     known = store(_similarities(docs, pairs), f"{folder}/known")
-    links = known.where(F.col("distance") <= limit)
-    groups = store(components(links, f"{folder}/groups"), f"{folder}/groups-found")
+    groups = store(components(known.where(F.col("distance") <= limit), f"{folder}/groups"), f"{folder}/groups-found")
 
-    # Nodes that share a frequent token but aren't connected yet: by the triangle inequality, only those about as far
-    # from the leader as each other can be linked.
+    # Then every node with the leaders that it isn't connected to yet.
+    label = groups.select(F.col("node").alias("b"), F.col("component").alias("c"))
+    wide = met.where("token is not null").join(label, "b", "left").withColumn("c", F.coalesce("c", "b"))
+    split = wide.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("token")
+    wide = store(wide.join(split, "token"), f"{folder}/wide")
+    lead = wide.where("a = b").select("token", F.col("c").alias("lead_c"))
+    second = wide.join(lead, "token").where("c <> lead_c").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+    second = store(second, f"{folder}/second-pairs")
+    if not second.isEmpty():
+        known = known.union(store(_similarities(docs, second), f"{folder}/second-known"))
+        groups = components(known.where(F.col("distance") <= limit), f"{folder}/second-groups")
+        groups = store(groups, f"{folder}/second-groups-found")
+
+    # Last, nodes with each other that share frequent tokens but still aren't connected. By the triangle inequality,
+    # only those about as far from the leader as each other can be linked, and only if they share enough tokens.
+    label = groups.select(F.col("node").alias("b"), F.col("component").alias("c"))
     wide = (
-        met.where("token is not null")
-        .join(known.select("a", "b", "distance"), ["a", "b"], "left")
-        .join(groups.withColumnRenamed("node", "b"), "b", "left")
-        .select("token", "b", F.coalesce("distance", F.lit(0.0)).alias("d"), F.coalesce("component", "b").alias("c"))
+        wide.drop("c")
+        .join(label, "b", "left")
+        .join(known.select("a", "b", F.col("distance").alias("d")), ["a", "b"], "left")
+        .withColumns({"c": F.coalesce("c", "b"), "d": F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.col("d"))})
     )
     split = wide.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("token")
-    wide = store(wide.join(split, "token"), f"{folder}/wide")
-    other = wide.select("token", F.col("b").alias("b2"), F.col("d").alias("d2"), F.col("c").alias("c2"))
+    wide = store(wide.join(split, "token"), f"{folder}/apart")
+    left, right = wide.alias("l"), wide.alias("r")
+    spare = [F.greatest(F.lit(1), F.floor(F.ceil(F.col(f"{x}.size") * OVER / UNDER) / LONGER_BY)) - 1 for x in "lr"]
     more = (
-        wide.join(other, "token")
-        .where((F.col("b") < F.col("b2")) & (F.col("c") != F.col("c2")) & (F.abs(F.col("d") - F.col("d2")) <= limit))
-        .select(F.col("b").alias("a"), F.col("b2").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+        left.join(right, F.col("l.token") == F.col("r.token"))
+        .where("l.b < r.b and l.c <> r.c")
+        .where(F.coalesce(F.abs(F.col("l.d") - F.col("r.d")) <= limit, F.lit(True)))
+        .where(f"{UNDER} * least(l.size, r.size) >= {OVER} * greatest(l.size, r.size)")
+        .groupBy(F.col("l.b").alias("a"), F.col("r.b").alias("b"))
+        .agg(
+            F.count("*").alias("met_often"),
+            F.min(F.least("l.matches", "r.matches") - F.greatest(*spare)).alias("least"),
+        )
+        .join(few, ["a", "b"], "left")
+        .where(F.col("met_often") + F.coalesce("shared", F.lit(0)) >= F.col("least"))
+        .select("a", "b")
+        .join(known, ["a", "b"], "left_anti")
     )
     more = store(more, f"{folder}/more-pairs")
     if not more.isEmpty():
         found = store(_similarities(docs, more).where(F.col("distance") <= limit), f"{folder}/more-links")
         if not found.isEmpty():
-            groups = components(links.union(found), f"{folder}/more-groups")
+            links = known.where(F.col("distance") <= limit).union(found)
+            groups = components(links, f"{folder}/more-groups")
 
     labelled = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
@@ -314,8 +391,8 @@ def link_similar(
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest id stays, with all its columns."""
     linked = link_similar(docs, id_col, text_col)
-    extra = linked.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col)).distinct()
-    return docs.join(extra, id_col, "left_anti").select(*docs.columns)
+    extra = linked.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("extra_id")).distinct()
+    return docs.join(extra, docs[id_col] == extra["extra_id"], "left_anti")
 
 
 def similar_documents_report(spark: SparkSession, sf_dir: str) -> DataFrame:
