@@ -177,7 +177,7 @@ def _scan(texts: pa.Array, index: NoticeIndex) -> dict[str, object]:
         "labels": [sorted(labels[d]) if d in labels else [] for d in range(n)],
         "score": score,
         "places": [
-            [{"label": name, "start_word": at, "n_words": k} for at, name, k in sorted(places[d])] if d in places else []
+            [{"label": name, "start_word": at, "n_words": k} for at, name, k in sorted(places.get(d, ()))]
             for d in range(n)
         ],
     }

@@ -31,7 +31,7 @@ MIN_PAGES = 10
 #: Importance is (floor + (1 - floor) * entropy) * weight. Floor and weight by what the markup says.
 ARTICLE_FLOOR, NOISE_WEIGHT = 0.5, 0.3
 
-NO_TEXT = {"head", "script", "style", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "audio", "video"}
+NO_TEXT = set("head script style noscript template iframe svg math object canvas audio video".split())
 CONTROLS = {"form", "button", "select", "textarea", "option", "datalist", "dialog", "menu"}
 NOISE_TAGS = {"nav", "footer", "aside", "header"} | CONTROLS
 NOISE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}

@@ -101,7 +101,8 @@ def _shallow_tree(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Value per bin of a tree with up to three leaves."""
     edges = [0, len(gradient)]
     for _ in range(2):
-        cuts = [(*_split(gradient[a:b], weight[a:b]), a) for a, b in zip(edges[:-1], edges[1:], strict=True) if b - a > 1]
+        leaves = [(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True) if b - a > 1]
+        cuts = [(*_split(gradient[a:b], weight[a:b]), a) for a, b in leaves]
         gain, cut, start = max(cuts, default=(0.0, 0, 0))
         if gain <= 0:
             break

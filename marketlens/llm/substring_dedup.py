@@ -53,12 +53,14 @@ def find_passages(texts: pa.Array) -> tuple[np.ndarray, ...]:
     # The place breaks ties, so equal windows choose alike.
     bits = np.uint64(int(len(runs)).bit_length())
     place = np.arange(len(runs), dtype=np.uint64)
-    least = _window_minima((runs >> bits << bits) | place, WINDOW - ANCHOR + 1) & ((np.uint64(1) << bits) - np.uint64(1))
+    least = _window_minima((runs >> bits << bits) | place, WINDOW - ANCHOR + 1)
     start = np.flatnonzero(scan.window_starts(words, WINDOW))
-    anchor = least[start].astype(np.int64)
-    new = np.append(True, (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)) if len(start) else none.astype(bool)
+    if not len(start):
+        return none, none, none, none.view(np.uint64), none.view(np.uint64)
+    anchor = (least[start] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    new = np.append(True, (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1))
     begin = start[new]
-    end = start[np.append(np.flatnonzero(new)[1:], len(start)) - 1] + WINDOW if len(start) else begin
+    end = start[np.append(np.flatnonzero(new)[1:], len(start)) - 1] + WINDOW
     text = words.text_of[begin]
     return text, begin - words.first[text], end - begin, runs[anchor[new]], scan.run_hashes(hashes, begin, end)
 
@@ -99,7 +101,8 @@ def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     ]
     if not parts:
         return
-    anchor, hashes, ids, texts, start, size = (np.concatenate(c) for c in zip(*((np.cumsum(p[0]), *p[1:]) for p in parts), strict=True))
+    parts = [(np.cumsum(steps), *rest) for steps, *rest in parts]
+    anchor, hashes, ids, texts, start, size = (np.concatenate(c) for c in zip(*parts, strict=True))
     order = np.lexsort((start, texts, ids, hashes, anchor))
     anchor, hashes, ids, texts, start, size = (x[order] for x in (anchor, hashes, ids, texts, start, size))
     new_anchor = np.append(True, anchor[1:] != anchor[:-1])
@@ -114,10 +117,14 @@ def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     out = np.flatnonzero(search | copy)
     after = np.append(np.flatnonzero(new_text), len(ids))
     after = after[np.searchsorted(after, out, side="right")]
-    also = [start[i + 1 : j].tolist() if s and j > i + 1 else None for i, j, s in zip(out, after, search[out], strict=True)]
+    also = [
+        start[i + 1 : j].tolist() if searched and j > i + 1 else None
+        for i, j, searched in zip(out, after, search[out], strict=True)
+    ]
     columns = [ids[out], texts[out], start[out], size[out], pa.array(anchor[out].view(np.int64), mask=copy[out])]
     yield pa.RecordBatch.from_arrays(
-        [*map(pa.array, columns), pa.array(also, pa.list_(pa.int64()))], ["id", "text_key", "start", "size", "anchor", "also"]
+        [*map(pa.array, columns), pa.array(also, pa.list_(pa.int64()))],
+        ["id", "text_key", "start", "size", "anchor", "also"],
     )
 
 
@@ -247,8 +254,8 @@ def drop_repeated_passages(
         F.col(f"`{text_col}`").alias("text"),
         F.xxhash64(F.col(f"`{text_col}`")).alias("text_key"),
     )
-    drop = repeated_passages(docs, folder).groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "size")).alias("drop"))
-    drop = store(drop, f"{folder}/drop")
+    places = repeated_passages(docs, folder).groupBy("id", "text_key")
+    drop = store(places.agg(F.collect_list(F.struct("start", "size")).alias("drop")), f"{folder}/drop")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,8 +269,10 @@ def drop_repeated_passages(
                     kept.append(b" ".join(words if stay.all() else [words[i] for i in np.flatnonzero(stay)]).decode())
                     n_words.append(len(words))
                     n_removed.append(len(words) - int(stay.sum()))
-                columns = [piece.column("id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "kept"])
+                counts = (pa.array(n, pa.int64()) for n in (n_words, n_removed))
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("id"), *counts, pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept"]
+                )
 
     joined = docs.join(drop, ["id", "text_key"], "left").select("id", "text", "drop")
     cleaned = joined.mapInArrow(clean, "id long, n_words long, n_removed long, kept string")

@@ -50,7 +50,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys.astype(np.int64), np.concatenate(owner)
 
 
-def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> tuple[np.ndarray, np.ndarray, float]:
+def fit_ftrl(
+    examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Feature numbers with a non-zero weight, their weights, and the intercept. An example is its set of features."""
     size = 1 << FEATURE_BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)

@@ -32,7 +32,8 @@ def texts():
             copy[at] = f"edit{k}"
         out.append(" ".join(copy))
     out += [f"{prose(rng, 100)}\n{shared}\n{prose(rng, 90)}" for _ in range(30)]
-    out += [None, None, "", " \t\n ", "One", "one", "É é ÀÉ", "a\x00b \x1c c\x85d 你好 🙂", "the the " * 400, prose(rng, 15_000)]
+    out += [None, None, "", " \t\n ", "One", "one", "É é ÀÉ"]
+    out += ["a\x00b \x1c c\x85d 你好 🙂", "the the " * 400, prose(rng, 15_000)]
     return out
 
 

@@ -81,7 +81,8 @@ def test_passages_of_earlier_documents_go(spark):
 
 
 def test_lines_on_many_sites_go_but_once(spark):
-    rows = [(i, f"own {i}\n Accept all \n\nseen on few" if i < 12 else f"own {i}\nAccept all", f"site{i}") for i in range(30)]
+    rows = [(i, f"own {i}\n Accept all \n\nseen on few", f"site{i}") for i in range(12)]
+    rows += [(i, f"own {i}\nAccept all", f"site{i}") for i in range(12, 30)]
     rows += [(i, "Only here\nOnly here", "one") for i in range(50, 90)] + [(99, None, "a"), (98, "Accept all", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lines_to_drop", F.lit(1))
     got = {r.doc_id: r for r in line_dedup.drop_boilerplate(docs, min_sites=15, removed_col="gone").collect()}
@@ -103,7 +104,8 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><
 
 def test_main_text_of_pages(spark):
     rows = [(i, f"https://Shop.example/{i}", PAGE.replace("{i}", str(i))) for i in range(12)]
-    rows += [(20, "http://alone.example", PAGE.replace("{i}", "x")), (21, None, "<p>bare &am"), (22, "x", None), (22, "x", None)]
+    rows += [(20, "http://alone.example", PAGE.replace("{i}", "x")), (21, None, "<p>bare &am")]
+    rows += [(22, "x", None), (22, "x", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = main_text.extract_main_text(pages, ["page_id"])
     article = "Title {i} & more\nFirst bold text {i}\nSecond line <tag>"

@@ -41,7 +41,8 @@ def repetition_by_hand(text):
 
 
 def test_repetition_measures(spark):
-    docs = documents(spark).withColumn("text", F.when(F.col("doc_id") % 5 == 0, F.concat("text", F.lit("\n# |\n# |\nx"))).otherwise(F.col("text")))
+    end = F.when(F.col("doc_id") % 5 == 0, "\n# |\n# |\nx").otherwise("")
+    docs = documents(spark).withColumn("text", F.concat("text", end))
     found = quality_rules.measure_repetition(docs, ["doc_id", "text"])
     got = found.select("doc_id", *(F.col("repetition")[f.name] for f in quality_rules.FIELDS.fields[:6]))
     same_rows(got, [(r.doc_id, *repetition_by_hand(r.text)) for r in docs.collect()])
@@ -56,7 +57,8 @@ def test_contamination_finds_every_window(spark):
     docs = documents(spark)
     known = texts()
     long, short = known[20], "w1 w2 unheard"
-    items = [(1, long), (2, long), (None, prose(random.Random(1), 30)), (4, None), (5, "One"), (6, short), (6, " ".join(known[90].split()[95:125]))]
+    items = [(1, long), (2, long), (None, prose(random.Random(1), 30)), (4, None), (5, "One"), (6, short)]
+    items.append((6, " ".join(known[90].split()[95:125])))
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     windows = defaultdict(set)
     for item, text in items:
@@ -78,7 +80,8 @@ def test_contamination_finds_every_window(spark):
     assert sum(w[-1] for w in want) > 3
     for block_bytes in (1 << 20, 100):  # all items at once, and one after another
         found = decontaminate.find_contamination(docs, benchmark, ["doc_id"], block_bytes=block_bytes)
-        same_rows(found.select("doc_id", *(F.col("contamination")[c] for c in ("n_words", "n_hit", "n_items", "items", "contaminated"))), want)
+        columns = ("n_words", "n_hit", "n_items", "items", "contaminated")
+        same_rows(found.select("doc_id", *(F.col("contamination")[c] for c in columns)), want)
     clean = decontaminate.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
     assert clean.count() == sum(not w[-1] for w in want)
@@ -88,7 +91,8 @@ def test_contamination_finds_every_window(spark):
 def test_longest_match_and_its_place(spark):
     words = [f"v{i}" for i in range(60)]
     docs = spark.createDataFrame([(1, "x y " + " ".join(words[5:45]) + " z")], "doc_id int, text string")
-    found = decontaminate.find_contamination(docs, spark.createDataFrame([(1, " ".join(words))], "item_id int, text string"), [])
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    found = decontaminate.find_contamination(docs, benchmark, [])
     assert found.select("contamination.longest", "contamination.longest_at").collect() == [(40, 2)]
 
 
@@ -108,7 +112,8 @@ def test_licence_names_and_notices(spark):
     }
     docs = spark.createDataFrame(list(found.items()), "doc_id int, text string")
     columns = ("n_base", "first_word", "last_word", "base_labels", "labels")
-    got = licences.find_licences(docs, ["doc_id"]).select("doc_id", *(F.col("licences")[c] for c in columns), "licences.score")
+    got = licences.find_licences(docs, ["doc_id"])
+    got = got.select("doc_id", *(F.col("licences")[c] for c in columns), "licences.score")
     rows = {r[0]: tuple(r)[1:] for r in got.collect()}
     assert rows[1][:5] == (2, 2, 8, ["gpl", "mit"], ["gpl", "gpl-3.0", "mit"])
     assert rows[2][:5] == (3, 1, 5, ["apache", "cc-by"], ["apache", "cc-by", "cc-by-nc"])
@@ -126,7 +131,8 @@ def test_ids_equal_the_reference_tokenizer_and_decode(spark):
     want = []
     for r in docs.collect():
         ids = plain.encode_ordinary(r.text or "")
-        want.append((r.doc_id, hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), len(ids), hashlib.sha256((r.text or "").encode()).hexdigest()))
+        digests = (hashlib.sha256(b).hexdigest() for b in (np.array(ids, "<u4").tobytes(), (r.text or "").encode()))
+        want.append((r.doc_id, next(digests), len(ids), next(digests)))
     same_rows(decoded.select("doc_id", F.sha2("ids", 256), "n_tokens", F.sha2("decoded", 256)), want)
     assert tokens.encode_texts(docs.limit(0), ranks, ["doc_id"]).count() == 0
 
