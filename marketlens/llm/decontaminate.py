@@ -26,7 +26,7 @@ WINDOW = 13
 #: A document is contaminated if benchmark passages cover at least one in so many of its words.
 ONE_IN = 20
 #: Text of the training batch sorted as one shard, and text of the benchmark sent as one block.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 32 << 20
 
 FIELDS = T.StructType(

@@ -32,8 +32,10 @@ OVER, UNDER = 3, 4
 LONGER_BY = 10
 #: Up to so many nodes with a token are compared with each other at once, more by way of a leader.
 SMALL_GROUP = 16
+#: How often a leader is drawn anew for the nodes that aren't connected yet.
+TURNS = 2
 #: Shingle hashes have 52 bits, which leaves 12 for the number of a text among those in work.
-TOKEN_BITS, MAX_TEXTS, SET_BYTES = 52, 4096, 4 << 20
+TOKEN_BITS, MAX_TEXTS, SET_BYTES = 52, 4096, 1 << 20
 #: Counters of the frequency sketch, whatever the size of the corpus.
 SLOTS, CHUNKS = 1 << 20, 64
 
@@ -251,25 +253,31 @@ def _met(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
 
-def _similarities(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Columns a, b and distance (1 - Jaccard) for pairs of nodes, from their whole sets."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+def _node_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Columns node and tokens: the whole set of every node in `nodes` (and of some others)."""
     wanted = docs.sparkSession.sparkContext.broadcast(
-        np.packbits(slot_counts(ends, lambda rows: _slots(rows.column(0).to_numpy().view(np.uint64)), "node") > 0)
+        np.packbits(slot_counts(nodes, lambda rows: _slots(rows.column(0).to_numpy().view(np.uint64)), "node") > 0)
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         may_need, sent = np.unpackbits(wanted.value).astype(bool), set()
         for piece in _each_piece(batches):
-            tokens, first, nodes = shingle_sets(piece.column("text"))
-            rows = [i for i in np.flatnonzero((nodes != 0) & may_need[_slots(nodes.view(np.uint64))]) if nodes[i] not in sent]
-            sent.update(nodes[rows].tolist())
+            tokens, first, found = shingle_sets(piece.column("text"))
+            rows = [i for i in np.flatnonzero((found != 0) & may_need[_slots(found.view(np.uint64))]) if found[i] not in sent]
+            sent.update(found[rows].tolist())
             # 40 of the 52 bits tell the tokens of two sets apart.
             data = [np.sort(tokens[first[i] : first[i + 1]] & 0xFFFFFFFFFF).view(np.uint8).reshape(-1, 8)[:, :5] for i in rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[rows]), pa.array([d.tobytes() for d in data], pa.binary())], ["node", "tokens"]
+                [pa.array(found[rows]), pa.array([d.tobytes() for d in data], pa.binary())], ["node", "tokens"]
             )
 
+    found = docs.select("text").mapInArrow(sets, "node long, tokens binary")
+    return found.groupBy("node").agg(F.first("tokens").alias("tokens"))
+
+
+def _similarities(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Columns a, b and distance (1 - Jaccard) for pairs of nodes, from their whole sets."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distance = []
@@ -286,12 +294,19 @@ def _similarities(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 [batch.column("a"), batch.column("b"), pa.array(distance, pa.float64())], ["a", "b", "distance"]
             )
 
-    whole = docs.select("text").mapInArrow(sets, "node long, tokens binary").groupBy("node").agg(F.first("tokens").alias("s"))
-    joined = pairs.join(whole.select(F.col("node").alias("a"), F.col("s").alias("set_a")), "a")
-    joined = joined.join(whole.select(F.col("node").alias("b"), F.col("s").alias("set_b")), "b")
+    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("set_a")), "a")
+    joined = joined.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("set_b")), "b")
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, distance double")
 
 
+def _apart(wide: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of frequent tokens whose nodes aren't all connected, with each node's component as c."""
+    label = groups.select(F.col("node").alias("b"), F.col("component").alias("c"))
+    rows = wide.drop("c").join(label, "b", "left").withColumn("c", F.coalesce("c", "b"))
+    split = rows.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high")
+    return rows.join(split.select("token"), "token")
+
+
 def link_similar(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", small_group: int = SMALL_GROUP
 ) -> DataFrame:
@@ -330,33 +345,29 @@ def link_similar(
     # Of the leaders that a node meets, the first is enough to begin with.
     led = met.where("token is not null").groupBy("b").agg(F.min("a").alias("a")).where("a <> b").select("a", "b")
     pairs = store(few.where("shared >= matches").select("a", "b").union(led).distinct(), f"{folder}/pairs")
-    known = store(_similarities(docs, pairs), f"{folder}/known")
+    ends = met.select(F.explode(F.array("a", "b")).alias("node"))
+    sets = store(_node_sets(docs, ends), f"{folder}/sets")
+    known = store(_similarities(sets, pairs), f"{folder}/known")
     groups = store(components(known.where(F.col("distance") <= limit), f"{folder}/groups"), f"{folder}/groups-found")
-
-    # Then every node with the leaders that it isn't connected to yet.
-    label = groups.select(F.col("node").alias("b"), F.col("component").alias("c"))
-    wide = met.where("token is not null").join(label, "b", "left").withColumn("c", F.coalesce("c", "b"))
-    split = wide.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("token")
-    wide = store(wide.join(split, "token"), f"{folder}/wide")
-    lead = wide.where("a = b").select("token", F.col("c").alias("lead_c"))
-    second = wide.join(lead, "token").where("c <> lead_c").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    second = store(second, f"{folder}/second-pairs")
-    if not second.isEmpty():
-        known = known.union(store(_similarities(docs, second), f"{folder}/second-known"))
-        groups = components(known.where(F.col("distance") <= limit), f"{folder}/second-groups")
-        groups = store(groups, f"{folder}/second-groups-found")
+    wide = store(_apart(met.where("token is not null"), groups), f"{folder}/wide")
+
+    # Then, a few times, every node with a leader drawn anew for each token, where they aren't connected yet.
+    for turn in range(TURNS):
+        drawn = F.struct(F.xxhash64("b", F.lit(turn)), F.col("b"), F.col("c"))
+        lead = wide.groupBy("token").agg(F.min(drawn).alias("lead")).select("token", "lead.b", "lead.c").toDF("token", "l", "lc")
+        drawn_pairs = wide.join(lead, "token").where("c <> lc").select(F.least("b", "l").alias("a"), F.greatest("b", "l").alias("b"))
+        drawn_pairs = store(drawn_pairs.distinct().join(known, ["a", "b"], "left_anti"), f"{folder}/turn-{turn}-pairs")
+        if drawn_pairs.isEmpty():
+            break
+        known = known.union(store(_similarities(sets, drawn_pairs), f"{folder}/turn-{turn}-known"))
+        groups = components(known.where(F.col("distance") <= limit), f"{folder}/turn-{turn}-groups")
+        groups = store(groups, f"{folder}/turn-{turn}-groups-found")
+        wide = store(_apart(wide, groups), f"{folder}/turn-{turn}-wide")
 
     # Last, nodes with each other that share frequent tokens but still aren't connected. By the triangle inequality,
     # only those about as far from the leader as each other can be linked, and only if they share enough tokens.
-    label = groups.select(F.col("node").alias("b"), F.col("component").alias("c"))
-    wide = (
-        wide.drop("c")
-        .join(label, "b", "left")
-        .join(known.select("a", "b", F.col("distance").alias("d")), ["a", "b"], "left")
-        .withColumns({"c": F.coalesce("c", "b"), "d": F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.col("d"))})
-    )
-    split = wide.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("token")
-    wide = store(wide.join(split, "token"), f"{folder}/apart")
+    wide = wide.join(known.select("a", "b", F.col("distance").alias("d")), ["a", "b"], "left")
+    wide = wide.withColumn("d", F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.col("d")))
     left, right = wide.alias("l"), wide.alias("r")
     spare = [F.greatest(F.lit(1), F.floor(F.ceil(F.col(f"{x}.size") * OVER / UNDER) / LONGER_BY)) - 1 for x in "lr"]
     more = (
@@ -376,7 +387,7 @@ def link_similar(
     )
     more = store(more, f"{folder}/more-pairs")
     if not more.isEmpty():
-        found = store(_similarities(docs, more).where(F.col("distance") <= limit), f"{folder}/more-links")
+        found = store(_similarities(sets, more).where(F.col("distance") <= limit), f"{folder}/more-links")
         if not found.isEmpty():
             links = known.where(F.col("distance") <= limit).union(found)
             groups = components(links, f"{folder}/more-groups")
