@@ -5,11 +5,15 @@ equal anchors, so passages can be dealt out by anchor and each shard of the clus
 match. A shard indexes its distinct passages (an FM-index: the Burrows-Wheeler transform in a wavelet tree) and
 streams them against the index by backward search. Each match of WINDOW words or more with a document of smaller id
 is an interval to remove. Passages whose anchor stands in one document only never leave it.
+
+An anchor can have more passages than an index holds, as when thousands of documents quote the same paragraph, each in
+other surroundings. Their windows are dealt out one by one instead, by a hash of all their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +26,14 @@ from marketlens.llm.suffixes import FullTextIndex
 from marketlens.session import new_run_folder
 
 WINDOW, ANCHOR = 50, 10
-#: Words of one index. A shard of the cluster builds as many as its passages need.
+#: Words of one index. A shard of the cluster builds as many as its passages need; an anchor with more is crowded.
 INDEX_WORDS = 1_000_000
 
 PASSAGES = "to int, n int, anchors binary, hashes binary, ids binary, texts binary, starts binary, sizes binary"
 PLACE = "id long, text_key long, start long, size long"
 #: A passage to search: `also` has the other places where the same document says the same.
 SEARCHED = f"{PLACE}, anchor long, also array<long>"
+SHARED = f"{SEARCHED}, crowded boolean"
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -91,7 +96,7 @@ def _deal_passages(docs: DataFrame, tasks: int) -> DataFrame:
     return docs.mapInArrow(deal, PASSAGES).repartitionById(tasks, "to")
 
 
-def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_anchors(batches: Iterator[pa.RecordBatch], index_words: int) -> Iterator[pa.RecordBatch]:
     """Of the passages whose anchor stands in several documents, the first of each wording, and the later copies."""
     kinds = {"anchors": np.uint64, "hashes": np.uint64} | dict.fromkeys(("ids", "texts", "starts", "sizes"), np.int64)
     parts = [
@@ -114,6 +119,7 @@ def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     wordings = np.add.reduceat(new_wording.astype(np.int64), group)
     copy = ids[first] < ids
     search = np.repeat(several & (wordings > 1), np.diff(np.append(group, len(ids)))) & new_text & ~copy
+    crowded = np.repeat(np.add.reduceat(size * search, group) > index_words, np.diff(np.append(group, len(ids))))
     out = np.flatnonzero(search | copy)
     after = np.append(np.flatnonzero(new_text), len(ids))
     after = after[np.searchsorted(after, out, side="right")]
@@ -123,8 +129,8 @@ def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     ]
     columns = [ids[out], texts[out], start[out], size[out], pa.array(anchor[out].view(np.int64), mask=copy[out])]
     yield pa.RecordBatch.from_arrays(
-        [*map(pa.array, columns), pa.array(also, pa.list_(pa.int64()))],
-        ["id", "text_key", "start", "size", "anchor", "also"],
+        [*map(pa.array, columns), pa.array(also, pa.list_(pa.int64())), pa.array(crowded[out])],
+        ["id", "text_key", "start", "size", "anchor", "also", "crowded"],
     )
 
 
@@ -170,7 +176,7 @@ def repeated_intervals(
     return [(int(p), int(a - first[p]), int(b - a)) for p, (a, b) in zip(owners, edges, strict=True)]
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shard(batches: Iterator[pa.RecordBatch], index_words: int) -> Iterator[pa.RecordBatch]:
     rows = [batch for batch in batches if batch.num_rows]
     if not rows:
         return
@@ -179,9 +185,12 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     owner, start = table["id"].to_numpy(), table["start"].to_numpy()
     begin = 0
     while begin < len(anchor):
-        # Whole anchors only, up to the size of an index.
-        last = begin + max(0, int(np.searchsorted(np.cumsum(size[begin:]), INDEX_WORDS, side="right")) - 1)
-        end = int(np.searchsorted(anchor, anchor[min(last, len(anchor) - 1)], side="right"))
+        # Whole anchors only, as many as fit into an index.
+        end = begin + int(np.searchsorted(np.cumsum(size[begin:]), index_words, side="right"))
+        if end < len(anchor):
+            end = int(np.searchsorted(anchor, anchor[end]))
+        if end == begin:  # repeated rows can still make one anchor larger
+            end = int(np.searchsorted(anchor, anchor[begin], side="right"))
         data, bounds = scan.text_bytes(table["passage"].slice(begin, end - begin))
         words = scan.find_words(data, bounds, scan.SPACED)
         hashes = scan.span_hashes(data, words.start, words.end)
@@ -219,7 +228,23 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and hash of every window of the passages."""
+    for batch in batches:
+        for piece in scan.pieces(batch, "passage"):
+            data, bounds = scan.text_bytes(piece.column("passage"))
+            words = scan.find_words(data, bounds, scan.SPACED)
+            hashes = scan.window_hashes(scan.span_hashes(data, words.start, words.end), WINDOW)
+            at = np.flatnonzero(scan.window_starts(words, WINDOW))
+            passage = words.text_of[at]
+            start = piece.column("start").to_numpy()[passage] + at - words.first[passage]
+            ids, keys = (piece.column(c).take(pa.array(passage)) for c in ("id", "text_key"))
+            yield pa.RecordBatch.from_arrays(
+                [ids, keys, pa.array(start), pa.array(hashes[at].view(np.int64))], ["id", "text_key", "start", "window"]
+            )
+
+
+def repeated_passages(docs: DataFrame, folder: str, index_words: int = INDEX_WORDS) -> DataFrame:
     """Columns id, text_key, start and size (in words) of all that a document repeats from one with a smaller id.
 
     docs has the columns id, text and text_key, a hash that tells apart texts of the same id.
@@ -227,19 +252,36 @@ def repeated_passages(docs: DataFrame, folder: str) -> DataFrame:
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.where("id is not null and text is not null")
-    shared = store(_deal_passages(docs, tasks).mapInArrow(_compare_anchors, SEARCHED), f"{folder}/shared")
-    wanted = (
-        shared.where("anchor is not null")
-        .groupBy("id", "text_key")
-        .agg(F.collect_list(F.struct("start", "size", "anchor", "also")).alias("wanted"))
-    )
-    cut = docs.join(wanted, ["id", "text_key"]).mapInArrow(_cut_passages, f"{SEARCHED}, passage string")
-    found = cut.repartition(tasks, "anchor").mapInArrow(_search_shard, PLACE)
-    return shared.where("anchor is null").drop("anchor", "also").union(found)
+    compare = partial(_compare_anchors, index_words=index_words)
+    shared = store(_deal_passages(docs, tasks).mapInArrow(compare, SHARED), f"{folder}/shared")
+
+    def cut(places: DataFrame) -> DataFrame:
+        wanted = places.groupBy("id", "text_key").agg(
+            F.collect_list(F.struct("start", "size", "anchor", "also")).alias("wanted")
+        )
+        return docs.join(wanted, ["id", "text_key"]).mapInArrow(_cut_passages, f"{SEARCHED}, passage string")
+
+    search = partial(_search_shard, index_words=index_words)
+    found = cut(shared.where("anchor is not null and not crowded")).repartition(tasks, "anchor").mapInArrow(search, PLACE)
+    found = shared.where("anchor is null").select("id", "text_key", "start", "size").union(found)
+    crowded = shared.where("anchor is not null and crowded")
+    if crowded.isEmpty():
+        return found
+    starts = F.explode(F.concat(F.array("start"), F.coalesce("also", F.array().cast("array<long>"))))
+    crowded = crowded.withColumn("start", starts).withColumn("also", F.lit(None).cast("array<long>"))
+    windows = cut(crowded).mapInArrow(_hash_windows, "id long, text_key long, start long, window long")
+    windows = store(windows, f"{folder}/windows")
+    least = windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    later = windows.join(least, "window").where("id > least")
+    return found.union(later.select("id", "text_key", "start", F.lit(WINDOW).cast("long").alias("size")))
 
 
 def drop_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", into: str = "kept"
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    into: str = "kept",
+    index_words: int = INDEX_WORDS,
 ) -> DataFrame:
     """Columns id_col, n_words, n_removed and `into`: the words that stay, joined by one space.
 
@@ -254,7 +296,7 @@ def drop_repeated_passages(
         F.col(f"`{text_col}`").alias("text"),
         F.xxhash64(F.col(f"`{text_col}`")).alias("text_key"),
     )
-    places = repeated_passages(docs, folder).groupBy("id", "text_key")
+    places = repeated_passages(docs, folder, index_words).groupBy("id", "text_key")
     drop = store(places.agg(F.collect_list(F.struct("start", "size")).alias("drop")), f"{folder}/drop")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,9 +77,20 @@ def test_passages_of_earlier_documents_go(spark):
         want.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
     assert sum(w[2] for w in want) > 3000
     same_rows(substring_dedup.drop_repeated_passages(docs), want)
+    for index_words in (150, 0):  # some anchors have more passages than an index holds, then all
+        same_rows(substring_dedup.drop_repeated_passages(docs, index_words=index_words), want)
     assert substring_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_passage_quoted_in_very_many_documents(spark):
+    quote = " ".join(f"q{k}" for k in range(50))
+    around = [F.concat_ws(" ", *(F.concat(F.lit(f"{side}{k}x"), "doc_id") for k in range(40))) for side in "ab"]
+    docs = spark.range(40_000).toDF("doc_id").withColumn("text", F.concat_ws(" ", around[0], F.lit(quote), around[1]))
+    found = substring_dedup.drop_repeated_passages(docs).withColumn("whole", F.col("kept").contains(quote))
+    counts = {(r.n_words, r.n_removed, r.whole): r["count"] for r in found.groupBy("n_words", "n_removed", "whole").count().collect()}
+    assert counts == {(130, 0, True): 1, (130, 50, False): 39_999}
+
+
 def test_lines_on_many_sites_go_but_once(spark):
     rows = [(i, f"own {i}\n Accept all \n\nseen on few", f"site{i}") for i in range(12)]
     rows += [(i, f"own {i}\nAccept all", f"site{i}") for i in range(12, 30)]
