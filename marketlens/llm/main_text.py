@@ -2,8 +2,9 @@
 
 All pages of a host are merged into one tree of elements, where elements of the same kind in the same place are one
 node. A node's importance is the entropy of its contents over the pages: a menu or a notice says much the same
-everywhere, an article never does. What the page's markup says about an element (a footer, an advert, the article
-itself) weighs on it. Branches of low importance are then left out of every page.
+everywhere, an article never does. Copies of a page count once, or a page crawled again and again would look like a
+notice. What the page's markup says about an element (a footer, an advert, the article itself) weighs on it. Branches
+of low importance are then left out of every page.
 
 The tree of a host exists only as counts per node and content, merged by aggregation, so a host with a third of all
 pages is no different from others.
@@ -12,10 +13,10 @@ pages is no different from others.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from marketlens.llm.textscan import spare_name
 from marketlens.session import new_run_folder
 
-#: Branches below this importance go. A node is judged by its contents once it stands on so many pages of a host.
+#: Branches below this importance go. A node is judged by its contents once so many distinct pages of a host have it.
 MIN_IMPORTANCE = 0.4
 MIN_PAGES = 10
 #: Importance is (floor + (1 - floor) * entropy) * weight. Floor and weight by what the markup says.
@@ -49,6 +50,7 @@ INLINE = set(
 #: Start tags that end an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 CLOSES["th"] = CLOSES["td"]
+NODES = "array<struct<path long, floor double, weight double, content long>>"
 _SPACE = re.compile(r"\s+")
 _HOST = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
@@ -67,8 +69,9 @@ class PageReader(HTMLParser):
         self.nodes: list[tuple[int, float, float, int]] = []
         self.blocks: list[str] = []
         self.parts: list[str] = []
-        #: Open elements: tag, path, floor, weight, whether text in them is left out, hash of the contents.
-        self.open: list[list] = [["", 0, 0.0, 1.0, False, 0]]
+        #: Open elements: tag, path, floor, weight, whether text in them is left out, hash of the contents,
+        #: whether they are html or body or hold an article, which what they repeat doesn't speak against.
+        self.open: list[list] = [["", 0, 0.0, 1.0, False, 0, True]]
 
     def read(self, html: str) -> PageReader:
         self.feed(html)
@@ -85,11 +88,11 @@ class PageReader(HTMLParser):
             self.blocks.append(text)
 
     def _pop(self) -> None:
-        tag, path, floor, weight, _, content = self.open.pop()
+        tag, path, floor, weight, _, content, holds = self.open.pop()
         if content:
             self.open[-1][5] = (self.open[-1][5] * 31 + content) & 0x7FFFFFFFFFFFFFFF
             if tag not in INLINE or weight < 1:
-                self.nodes.append((path, floor, weight, content))
+                self.nodes.append((path, 1.0 if holds else floor, weight, content))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -100,12 +103,14 @@ class PageReader(HTMLParser):
             self._close_before(tag)
         if tag in VOID:
             return
-        _, path, floor, weight, out, _ = self.open[-1]
+        _, path, floor, weight, out, *_ = self.open[-1]
         given = {k: v or "" for k, v in attrs}
         names = re.findall(r"[a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower())
         inside = floor > 0
         if tag in ("article", "main"):
             floor = ARTICLE_FLOOR
+            for outer in self.open:
+                outer[6] = True
         elif tag not in ("html", "body"):
             noise = tag in NOISE_TAGS or given.get("role", "").lower() in NOISE_ROLES or NOISE_NAMES & set(names)
             # The article's own header holds its title.
@@ -113,7 +118,7 @@ class PageReader(HTMLParser):
                 weight = NOISE_WEIGHT
         path = xxh3_64_intdigest(f"{path} {tag} {' '.join(names)}") >> 1
         out = out or tag in NO_TEXT or "hidden" in given or path in self.drop
-        self.open.append([tag, path, floor, weight, out, 0])
+        self.open.append([tag, path, floor, weight, out, 0, tag in ("html", "body")])
 
     def _close_before(self, tag: str) -> None:
         """A new block ends an open paragraph, a new item the one before it."""
@@ -147,26 +152,33 @@ class PageReader(HTMLParser):
             self.parts.append(data)
 
 
-def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["host", "path", "floor", "weight", "content", "n"]
+def _page_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of each distinct page of a batch, and a hash of them all."""
     for batch in batches:
-        seen: Counter = Counter()
+        seen = {}
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            seen.update((host, *node) for node in set(PageReader().read(html.as_py() or "").nodes))
+            nodes = PageReader().read(html.as_py() or "").nodes
+            if nodes:
+                seen[host, xxh3_64_intdigest(str(nodes)) >> 1] = set(nodes)
         if seen:
-            columns = list(zip(*((*node, n) for node, n in seen.items()), strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            hosts, pages = zip(*seen, strict=True)
+            columns = zip(*(node for nodes in seen.values() for node in nodes), strict=True)
+            flat = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["path", "floor", "weight", "content"])
+            bounds = np.cumsum([0, *map(len, seen.values())])
+            nodes = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
+            yield pa.RecordBatch.from_arrays([pa.array(hosts), pa.array(pages), nodes], ["host", "page", "nodes"])
 
 
 def noisy_branches(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Columns host and paths: the nodes of each host's merged tree that have low importance."""
-    nodes = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(
-        _count_nodes, "host string, path long, floor double, weight double, content long, n long"
+    read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(
+        _page_nodes, f"host string, page long, nodes {NODES}"
     )
-    contents = nodes.groupBy("host", "path", "content").agg(
-        F.sum("n").alias("n"), F.max("floor").alias("floor"), F.max("weight").alias("weight")
+    distinct = read.groupBy("host", "page").agg(F.first("nodes").alias("nodes"))
+    contents = distinct.select("host", F.inline("nodes")).groupBy("host", "path", "content").agg(
+        F.count("*").alias("n"), F.max("floor").alias("floor"), F.max("weight").alias("weight")
     )
-    # Entropy of a node's contents over the pages it stands on, 1 if all differ.
+    # Entropy of a node's contents over the distinct pages it stands on, 1 if all differ.
     total = F.sum("n")
     entropy = F.when(total < MIN_PAGES, 1.0).otherwise(
         (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)

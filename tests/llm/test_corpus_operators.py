@@ -124,3 +124,19 @@ def test_main_text_of_pages(spark):
     want += [(20, "Free shipping\n" + article.replace("{i}", "x")), (21, "bare &am"), (22, ""), (22, "")]
     same_rows(got, want)
     assert main_text.extract_main_text(pages.limit(0), ["page_id"]).count() == 0
+
+
+def test_copies_of_a_page_do_not_empty_its_site(spark):
+    rows = [(i, f"http://copies.example/?visit={i}", "<html><body><div>Front page</div></body></html>") for i in range(60)]
+    rows += [(i, f"http://copies.example/{i}", f"<html><body><div>Story {i}</div></body></html>") for i in range(60, 72)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    want = [(i, "Front page" if i < 60 else f"Story {i}") for i in range(72)]
+    same_rows(main_text.extract_main_text(pages, ["page_id"]), want)
+
+
+def test_what_holds_an_article_stays(spark):
+    page = "<html><body><div id='wrap'><article>{}</article></div><p>Visitor {}</p></body></html>"
+    rows = [(i, "http://one.example", page.format("Moved" if i else "The only story", i)) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = [(i, f"{'Moved' if i else 'The only story'}\nVisitor {i}") for i in range(30)]
+    same_rows(main_text.extract_main_text(pages, ["page_id"]), want)
