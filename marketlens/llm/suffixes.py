@@ -9,32 +9,36 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Order of the suffixes of `symbols` (0 and up), by their first `depth` items at least.
 
     Ranks of single symbols are packed three to a key and sorted, then the ranks so found, each covering three
-    times as many items. After the first sort only suffixes that are still tied take part.
+    times as many items. From about two million symbols on, only two ranks fit into a key. After the first sort only
+    suffixes that are still tied take part.
     """
     n = len(symbols)
     bits = int(max(n, symbols.max(initial=0)) + 1).bit_length()
-    if 3 * bits > 63:
-        raise ValueError("a shard may have up to 2 million words; pass a smaller shard size")
-    padded = np.zeros(n + 2, np.int64)
+    packed = 3 if 3 * bits <= 63 else 2
+    padded = np.zeros(n + packed - 1, np.int64)
     padded[:n] = symbols + 1
-    keys = (padded[:n] << 2 * bits) | (padded[1 : n + 1] << bits) | padded[2 : n + 2]
+    keys = padded[:n].copy()
+    for k in range(1, packed):
+        keys = (keys << bits) | padded[k : n + k]
     order = np.argsort(keys)
     ordered = keys[order]
     new = np.ones(n, bool)
     new[1:] = ordered[1:] != ordered[:-1]
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    covered = 3
+    covered = packed
     while covered < depth:
         tied = ~new
         tied[:-1] |= ~new[1:]
         at = np.flatnonzero(tied)  # places in the order whose suffix has an equal neighbour
         if not len(at):
             break
-        padded = np.zeros(n + 2 * covered, np.int64)
+        padded = np.zeros(n + (packed - 1) * covered, np.int64)
         padded[:n] = rank + 1
         suffix = order[at]
-        keys = (padded[suffix] << 2 * bits) | (padded[suffix + covered] << bits) | padded[suffix + 2 * covered]
+        keys = padded[suffix]
+        for k in range(1, packed):
+            keys = (keys << bits) | padded[suffix + k * covered]
         by = np.argsort(keys)
         order[at] = suffix[by]
         keys = keys[by]
@@ -42,7 +46,7 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
         fresh[1:] = keys[1:] != keys[:-1]
         new[at] = fresh
         rank[order[at]] = at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
-        covered *= 3
+        covered *= packed
     return order
 
 

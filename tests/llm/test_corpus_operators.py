@@ -63,6 +63,19 @@ def test_suffix_order_and_search():
         assert sorted(index.order[low[0] : high[0]]) == places
 
 
+def test_suffix_order_of_millions_of_words():
+    text = np.random.default_rng(5).integers(0, 9, 2_200_000)
+    text[1_000_000:1_000_500] = text[:500]
+    order = sort_suffixes(text, 50)
+    assert np.array_equal(np.sort(order), np.arange(len(text)))
+    text = np.append(text, np.full(50, -1))
+    tied = np.arange(len(order) - 1)
+    for k in range(50):
+        a, b = text[order[tied] + k], text[order[tied + 1] + k]
+        assert (a <= b).all()
+        tied = tied[a == b]
+
+
 def test_passages_of_earlier_documents_go(spark):
     docs = documents(spark)
     rows = [(r.doc_id, spaced_words(r.text)) for r in docs.collect()]

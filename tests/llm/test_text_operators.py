@@ -96,6 +96,16 @@ def test_longest_match_and_its_place(spark):
     assert found.select("contamination.longest", "contamination.longest_at").collect() == [(40, 2)]
 
 
+def test_a_document_of_millions_of_words(spark):
+    words = "array_join(transform(sequence(1, 2200000), x -> concat('w', x)), ' ')"
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr(words).alias("text"))
+    item = " ".join(f"w{k}" for k in range(2_100_000, 2_100_020))
+    benchmark = spark.createDataFrame([("far", item)], "item_id string, text string")
+    found = decontaminate.find_contamination(docs, benchmark, ["doc_id"]).first().contamination
+    assert (found.n_words, found.n_hit, found.items) == (2_200_000, 20, ["far"])
+    assert (found.longest, found.longest_at) == (20, 2_099_999)
+
+
 def test_licence_names_and_notices(spark):
     notice = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
