@@ -45,7 +45,7 @@ def _plain_words(texts: pa.Array) -> tuple[scan.Words, np.ndarray]:
 
 
 class Queries:
-    """All suffixes of a block of benchmark items that begin a window, each distinct window once."""
+    """All distinct suffixes of a block of benchmark items that begin a window, those with one window in a row."""
 
     def __init__(self, ids: list[str], texts: list[str], window: int):
         words, self.hashes = _plain_words(pa.array(texts, pa.string()))
@@ -60,8 +60,12 @@ class Queries:
             more = k < size
             keys[more] = scan.mix(keys[more] ^ self.hashes[start[more] + k]) + np.uint64(k)
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        self.start, self.size = start[first], size[first]
-        self.left = words.first[item[first] + 1] - self.start  # words to the end of the item
+        end = words.first[item + 1]
+        suffix = np.unique(scan.run_hashes(self.hashes, start, end), return_index=True)[1]
+        suffix = suffix[np.argsort(which[suffix], kind="stable")]
+        self.start, self.size = start[suffix], size[suffix]
+        self.left = end[suffix] - self.start  # words to the end of the item
+        self.window = np.searchsorted(which[suffix], np.arange(len(first)))  # the first suffix with each window
         # The items that hold each distinct window.
         order = np.argsort(which, kind="stable")
         self.item = item[order]
@@ -125,6 +129,8 @@ def find_passages(
         done = queries.size[alive] == depth + 1
         window_low[alive[done]], window_high[alive[done]] = low[alive[done]], high[alive[done]]
         matched = alive[queries.size[alive] <= depth + 1]
+        # Suffixes that agree so far have the same range.
+        matched = matched[np.sort(np.unique(low[matched], return_index=True)[1])]
         at, _ = _spread(low[matched], high[matched] - low[matched])
         text = np.searchsorted(text_start, order[at], side="right") - 1
         longest[text], longest_at[text] = depth + 1, order[at] - text_start[text]
@@ -132,16 +138,17 @@ def find_passages(
         if not len(alive):
             break
 
-    at, query = _spread(window_low, window_high - window_low)
+    window_low, window_high = window_low[queries.window], window_high[queries.window]
+    at, window = _spread(window_low, window_high - window_low)
     text = np.searchsorted(text_start, order[at], side="right") - 1
     start = order[at] - text  # the word's number in the batch
     edge = np.bincount(start, minlength=len(hashes) + 1) - np.bincount(
-        start + queries.size[query], minlength=len(hashes) + 1
+        start + queries.size[queries.window[window]], minlength=len(hashes) + 1
     )
     hit = np.cumsum(edge)[: len(hashes)] > 0
-    pairs = np.unique(text * len(queries.start) + query)
-    text, query = pairs // max(1, len(queries.start)), pairs % max(1, len(queries.start))
-    item, owner = _spread(queries.item_first[query], np.diff(queries.item_first)[query])
+    n_windows = max(1, len(queries.window))
+    text, window = np.divmod(np.unique(text * n_windows + window), n_windows)
+    item, owner = _spread(queries.item_first[window], np.diff(queries.item_first)[window])
     items = [set() for _ in range(n_texts)]
     for t, name in zip(text[owner].tolist(), queries.ids[queries.item[item]].tolist(), strict=True):
         items[t].add(name)

@@ -96,6 +96,15 @@ def test_longest_match_and_its_place(spark):
     assert found.select("contamination.longest", "contamination.longest_at").collect() == [(40, 2)]
 
 
+def test_longest_match_among_items_with_one_opening(spark):
+    opening = " ".join(f"o{i}" for i in range(20))
+    items = [(i, f"{opening} " + " ".join(f"i{i}x{k}" for k in range(10 + i))) for i in range(6)]
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in items], "doc_id int, text string")
+    found = decontaminate.find_contamination(docs, spark.createDataFrame(items, "item_id int, text string"), ["doc_id"])
+    columns = (f"contamination.{c}" for c in ("n_hit", "n_items", "longest", "longest_at"))
+    same_rows(found.select("doc_id", *columns), [(i, 30 + i, 6, 30 + i, 1) for i in range(6)])
+
+
 def test_a_document_of_millions_of_words(spark):
     words = "array_join(transform(sequence(1, 2200000), x -> concat('w', x)), ' ')"
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr(words).alias("text"))
