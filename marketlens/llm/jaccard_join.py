@@ -307,15 +307,8 @@ def _apart(wide: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(split.select("token"), "token")
 
 
-def link_similar(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", small_group: int = SMALL_GROUP
-) -> DataFrame:
-    """Columns id_col, n_shingles and component_id: the smallest id that a document reaches by links.
-
-    A text's set has its distinct runs of five words (up to white space, A-Z lower-cased), or all its words as one
-    run if it has fewer. Null and blank texts have an empty set and link with nothing. Repeated rows stay, each with
-    its result; an empty table gives an empty table. Intermediate tables go below spark.checkpoint.dir.
-    """
+def _linked_rows(docs: DataFrame, id_col: str, text_col: str, small_group: int = SMALL_GROUP) -> DataFrame:
+    """Columns id, text_key (a hash of the text), n and component of every row; empty sets have no component."""
     spark = docs.sparkSession
     folder = new_run_folder(spark, "similar-texts")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -326,11 +319,13 @@ def link_similar(
         for piece in _each_piece(batches):
             _, first, nodes = shingle_sets(piece.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), pa.array(np.diff(first)), pa.array(nodes, mask=nodes == 0)], ["id", "n", "node"]
+                [piece.column("id"), piece.column("text_key"), pa.array(np.diff(first)), pa.array(nodes, mask=nodes == 0)],
+                ["id", "text_key", "n", "node"],
             )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    rows = store(docs.mapInArrow(members, f"id {id_type}, n long, node long"), f"{folder}/members")
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    rows = store(keyed.mapInArrow(members, f"id {id_type}, text_key long, n long, node long"), f"{folder}/members")
 
     shared = _deal_prefixes(docs, tasks).mapInArrow(_count_nodes, SHARED)
     # Each node leaves out the most frequent tokens that it can do without: a window of one prefix.
@@ -392,7 +387,19 @@ def link_similar(
             links = known.where(F.col("distance") <= limit).union(found)
             groups = components(links, f"{folder}/more-groups")
 
-    labelled = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def link_similar(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", small_group: int = SMALL_GROUP
+) -> DataFrame:
+    """Columns id_col, n_shingles and component_id: the smallest id that a document reaches by links.
+
+    A text's set has its distinct runs of five words (up to white space, A-Z lower-cased), or all its words as one
+    run if it has fewer. Null and blank texts have an empty set and link with nothing. Repeated rows stay, each with
+    its result; an empty table gives an empty table. Intermediate tables go below spark.checkpoint.dir.
+    """
+    labelled = _linked_rows(docs, id_col, text_col, small_group)
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")
@@ -400,10 +407,29 @@ def link_similar(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays, with all its columns."""
-    linked = link_similar(docs, id_col, text_col)
-    extra = linked.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("extra_id")).distinct()
-    return docs.join(extra, docs[id_col] == extra["extra_id"], "left_anti")
+    """The documents without near duplicates: of each group one row stays, with all its columns.
+
+    It is the one with the smallest id. Ids may repeat: among different texts of that id a hash decides, and of rows
+    that repeat both id and text any one stays. Rows without an id come last. Null and blank texts all stay.
+    """
+    rows = _linked_rows(docs, id_col, text_col).where("component is not null")
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
+    rows = rows.select("component", row.alias("row"))
+    extra = rows.join(rows.groupBy("component").agg(F.min("row").alias("kept")), "component").where("not row <=> kept")
+    repeated = rows.groupBy("row").count().where("count > 1")
+    key = scan.spare_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(text_col)))
+
+    def pick(found: DataFrame, marked: DataFrame, how: str) -> DataFrame:
+        marked = marked.select(F.col("row.id").alias("marked_id"), F.col("row.text_key").alias("marked_key")).distinct()
+        same = found[id_col].eqNullSafe(marked["marked_id"]) & (found[key] == marked["marked_key"])
+        return found.join(marked, same, how)
+
+    kept = pick(keyed, extra, "left_anti")
+    if not repeated.isEmpty():
+        once = pick(kept, repeated, "left_semi").dropDuplicates([id_col, key])
+        kept = pick(kept, repeated, "left_anti").union(once)
+    return kept.drop(key)
 
 
 def similar_documents_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,6 +47,17 @@ def test_near_duplicate_groups(spark):
     assert jaccard_join.link_similar(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(1, a), (1, a), (1, a), (2, a + " more"), (2, b), (3, c), (3, c + " more"), (None, c), (None, "alone")]
+    rows += [(4, None), (4, None), (4, " "), (4, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_key", F.lit("own"))
+    kept = jaccard_join.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id or 0, (r.text or "")[:2]) for r in kept.collect())
+    assert got == [(0, "al"), (1, "a0"), (2, "b0"), (3, "c0"), (4, ""), (4, ""), (4, " "), (4, " ")]
+
+
 def test_suffix_order_and_search():
     rng = np.random.default_rng(4)
     text = np.append(rng.integers(1, 4, 500), 0)
