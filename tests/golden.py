@@ -68,8 +68,11 @@ def securities(spark):
     return spark.createDataFrame(rows, schemas.SECURITIES)
 
 
+def filings_table(spark, rows):
+    """Filings from (filing_id, symbol, period_ending, cash_ratio, after_tax_roe); all other figures are null."""
+    names = ("filing_id", "symbol", "period_ending", "cash_ratio", "after_tax_roe")
+    return spark.createDataFrame([dict(zip(names, row, strict=True)) for row in rows], schemas.FUNDAMENTALS)
+
+
 def fundamentals(spark):
-    rows = [
-        (3_000_000_000 + i, s, period, None, cash, roe) for i, (s, period, cash, roe) in enumerate(FILING_ROWS)
-    ]
-    return spark.createDataFrame(rows, schemas.FUNDAMENTALS)
+    return filings_table(spark, [(3_000_000_000 + i, *row) for i, row in enumerate(FILING_ROWS)])

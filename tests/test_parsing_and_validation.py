@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import parse_us_date
 from marketlens.operators import filings, prices
 from marketlens.sources import schemas
+from tests.golden import filings_table
 
 
 def test_period_end_parse(spark):
@@ -21,13 +22,13 @@ def test_period_end_parse(spark):
 def test_filing_reasons_in_order(spark):
     nan = float("nan")
     rows = [
-        (1, "AAA", "12/31/2012", None, 1.0, 1.0),
-        (2, "AAA", "12/31/2012", None, 2.0, 2.0),   # refiled: same symbol and period, larger id
-        (3, "AAA", "N/A", None, nan, 1.0),           # bad period wins over NaN
-        (4, "BBB", "12/31/2012", None, nan, 1.0),    # NaN factor
-        (5, "aaa", "12/31/2012", None, None, None),  # other spelling is another symbol; nulls are fine
+        (1, "AAA", "12/31/2012", 1.0, 1.0),
+        (2, "AAA", "12/31/2012", 2.0, 2.0),   # refiled: same symbol and period, larger id
+        (3, "AAA", "N/A", nan, 1.0),           # bad period wins over NaN
+        (4, "BBB", "12/31/2012", nan, 1.0),    # NaN factor
+        (5, "aaa", "12/31/2012", None, None),  # other spelling is another symbol; nulls are fine
     ]
-    tagged = filings.tag_filings(spark.createDataFrame(rows, schemas.FUNDAMENTALS))
+    tagged = filings.tag_filings(filings_table(spark, rows))
     got = {r.filing_id: r.reason for r in tagged.collect()}
     assert got == {1: None, 2: "refiled", 3: "bad_period", 4: "nan_factor", 5: None}
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import filings, portfolio, prices, returns
 from marketlens.sources import schemas
+from tests.golden import filings_table
 
 SYMBOLS = ["AA", "BB", "CC", "DD"]
 
@@ -71,8 +72,8 @@ def test_merging_in_any_grouping_gives_the_same_table(spark, rows, cut):
 
 
 def _filings(spark, values):
-    rows = [(i + 1, SYMBOLS[i % 4] + str(i), "12/31/2012", None, v, v) for i, v in enumerate(values)]
-    return filings.load_fundamentals(spark.createDataFrame(rows, schemas.FUNDAMENTALS))
+    rows = [(i + 1, SYMBOLS[i % 4] + str(i), "12/31/2012", v, v) for i, v in enumerate(values)]
+    return filings.load_fundamentals(filings_table(spark, rows))
 
 
 @SETTINGS
