@@ -25,6 +25,7 @@ from marketlens.operators.series import (
     split_by_date,
 )
 from marketlens.session import new_run_folder
+from marketlens.sources import csv as csv_files
 from marketlens.sources import lake
 from marketlens.sources.stages import read_stage, stage_exists, write_csv, write_sorted_csv, write_stage
 
@@ -95,6 +96,35 @@ def etl_job(spark: SparkSession, data_dir: str, stage_root: str | None = None, r
     return read_stage(spark, _path(root, RETURNS_WITH_SECTOR), LISTED_COLUMNS)
 
 
+def csv_etl_job(
+    spark: SparkSession,
+    prices_path: str,
+    fundamentals_path: str,
+    securities_path: str,
+    stage_root: str | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """The ETL from CSV files with the original headers to CSV stage files, for users who exchange their data so.
+
+    Stores the annual returns, the returns of listed symbols with their sector and both factor screens, each as CSV
+    with a header. Returns the listed returns as read back from their files.
+    """
+    root = _root(spark, stage_root, "csv-etl")
+    loaded = filings.load_fundamentals(csv_files.read_fundamentals_csv(spark, fundamentals_path))
+
+    def write(rows: DataFrame, stage: str) -> DataFrame:
+        csv_files.write_cells(rows, _path(root, stage), replace=replace)
+        return csv_files.read_cells(spark, _path(root, stage), rows.schema)
+
+    # The price files are read and reduced once; the sectors are joined to the stored returns.
+    annual = write(returns.annual_returns(csv_files.read_prices_csv(spark, prices_path)), ANNUAL_RETURNS)
+    register = csv_files.read_securities_csv(spark, securities_path)
+    listed = write(sectors.with_sector(annual, register).select(*LISTED_COLUMNS), RETURNS_WITH_SECTOR)
+    for factor in filings.FACTORS:
+        write(filings.screen_factor(loaded, factor), screen_stage(factor))
+    return listed
+
+
 def register_stage_views(spark: SparkSession, root: str) -> list[str]:
     """Publish every stage present in ``root`` as a temporary SQL view of the same name."""
     names = [

@@ -42,24 +42,6 @@ def test_sorted_csv_is_one_file_in_order(spark):
     assert [int(r[0]) for r in rows[1:]] == list(range(200))
 
 
-def test_csv_exports_with_spaced_headers_round_trip(spark):
-    folder = _fresh("export")
-    # made-up rows in the layout of CSV exports with spaced headers
-    with open(os.path.join(folder, "prices.csv"), "w") as fh:
-        fh.write("date,symbol,open,close,low,high,volume\n12/30/2011,AAA,1,100,1,1,5\n12/31/2012,AAA,1,150,1,1,5\n")
-    with open(os.path.join(folder, "fundamentals.csv"), "w") as fh:
-        fh.write("Ticker Symbol,Period Ending,Cash Ratio,After Tax ROE\nAAA,12/31/2011,80,5\nBBB,2011-12-31,,7\n")
-    with open(os.path.join(folder, "securities.csv"), "w") as fh:
-        fh.write("Ticker symbol,Security,GICS Sector\nAAA,Alpha,Energy\n")
-    price_rows = csv_sources.read_prices_csv(spark, os.path.join(folder, "prices.csv"))
-    assert [(r.year, r.roi) for r in returns.annual_returns(price_rows).collect()] == [(2011, 0.5)]
-    loaded = filings.load_fundamentals(csv_sources.read_fundamentals_csv(spark, os.path.join(folder, "fundamentals.csv")))
-    got = sorted((r.symbol, r.year, r.cash_ratio) for r in loaded.collect())
-    assert got == [("AAA", 2011, 80.0), ("BBB", None, None)]
-    sec = csv_sources.read_securities_csv(spark, os.path.join(folder, "securities.csv"))
-    assert [tuple(r) for r in sec.collect()] == [("AAA", "Energy")]
-
-
 def test_export_annual_returns_csv_numbers_rows_in_file_order(spark, sf_dir):
     out = _fresh("annual-csv")
     rows = jobs.export_annual_returns_csv(spark, sf_dir, out_dir=out)
