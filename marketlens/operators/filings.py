@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_us_date
@@ -32,6 +34,16 @@ def screen_factor(loaded: DataFrame, factor: str, after_year: int = DEFAULT_AFTE
     )
 
 
+def screen_factors(loaded: DataFrame, factors: Iterable[str] = FACTORS, after_year: int = DEFAULT_AFTER_YEAR) -> DataFrame:
+    """The screens of several factors in one pass: one row per filing and factor that it is kept for."""
+    figures = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("factor_value")) for f in factors])
+    return (
+        loaded.where(F.col("year") > after_year)
+        .select("year", "symbol", "filing_id", F.inline(figures))
+        .where(usable_factor("factor_value"))
+    )
+
+
 def filings_as_of(raw: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
     """The filings known at a load time: for each symbol and period the first one received by then.
 
@@ -52,6 +64,26 @@ def filings_as_of(raw: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
     )
 
 
+def known_at_year_ends(raw: DataFrame, receipts: DataFrame, last_year: Column | int) -> DataFrame:
+    """For every year up to ``last_year``, each symbol's latest filing among those known when that year had ended.
+
+    The same rows as :func:`filings_as_of` on 1 January of each following year, cut to the latest period of each
+    symbol, but found for all years at once: a filing counts from the year in which it became known until one of a
+    later period is known too. ``year`` is the year that has ended, not that of the period.
+    """
+    first = filings_as_of(raw, receipts, "9999-12-31 00:00:00")
+    # What lands at midnight of 1 January is still known at the end of the old year.
+    known_from = F.year(F.col("loaded_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    filing = F.struct("period_ending", "filing_id", *FACTORS)
+    newest = first.groupBy("symbol", known_from.alias("since")).agg(F.max_by(filing, "period_ending").alias("f"))
+    years, last_year = Window.partitionBy("symbol").orderBy("since"), F.lit(last_year)
+    upto = F.least(F.coalesce(F.lead("since").over(years) - 1, last_year), last_year)
+    spans = newest.select("symbol", "since", F.max("f").over(years).alias("f"), upto.alias("upto"))
+    return spans.where("since <= upto").select(
+        F.explode(F.sequence("since", "upto")).alias("year"), "symbol", "f.*"
+    )
+
+
 def tag_filings(raw: DataFrame) -> DataFrame:
     """Every filing with its parsed period end and the first quarantine reason (NULL when clean).
 

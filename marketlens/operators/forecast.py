@@ -9,18 +9,16 @@ how unevenly the quotes are spread.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.series import (
     DEFAULT_CUTOFF,
     DEFAULT_HORIZON,
     first_steps,
-    number_series,
     split_by_date,
-    with_lags,
 )
 
 BACKTEST_CUTOFFS = ("2012-01-01", "2013-01-01", "2014-01-01", "2015-01-01", "2016-01-01")
@@ -115,8 +113,8 @@ def rolling_origin_backtest(
     """Drift forecast re-run from several training cutoffs, scored per cutoff and symbol.
 
     Training statistics for all cutoffs come from one conditional aggregate per
-    symbol; holdout rows are tagged with each cutoff they follow and cut to the
-    first ``horizon`` per (cutoff, symbol) before any shuffle.
+    symbol. Holdout rows are cut to the first ``horizon`` after their latest cutoff before
+    any shuffle; only those left are copied to the earlier cutoffs that may still need them.
     """
     cuts = [F.lit(c).cast("date") for c in cutoffs]
     stats = []
@@ -147,14 +145,11 @@ def rolling_origin_backtest(
     fits = fits.where(F.col("n") >= 2)
     predictions = drift_predictions(fits, horizon).select("cutoff", "symbol", "n", "step", "predicted")
 
-    cut_array = F.array(*cuts)
-    tagged = series.select(
-        "symbol",
-        "date",
-        "close",
-        F.explode(F.filter(cut_array, lambda c: c.cast("timestamp_ntz") <= F.col("date"))).alias("cutoff"),
-    )
-    holdout = first_steps(tagged, horizon, keys=("cutoff", "symbol")).select(
+    passed = F.filter(F.array(*cuts), lambda c: c.cast("timestamp_ntz") <= F.col("date"))
+    tagged = series.withColumn("passed", passed).where(F.size("passed") > 0)
+    nearest = first_steps(tagged, horizon, keys=("passed", "symbol"))
+    copied = nearest.select("symbol", "date", "close", F.explode("passed").alias("cutoff"))
+    holdout = first_steps(copied, horizon, keys=("cutoff", "symbol")).select(
         "cutoff", "symbol", "step", "date", F.col("close").alias("actual")
     )
     paired = predictions.join(holdout, ["cutoff", "symbol", "step"], "inner").withColumn(
@@ -167,34 +162,84 @@ def rolling_origin_backtest(
     )
 
 
-def ar1_diff_fit(train: DataFrame) -> DataFrame:
+def _bucket_sums(train: DataFrame, grain: str) -> DataFrame:
+    """One row per symbol and time bucket: sums over its neighbouring differences, and its outermost values.
+
+    x is a difference and z the next one. Differences that reach back into earlier buckets aren't in the sums yet.
+    """
+    within = Window.partitionBy("symbol", "bucket").orderBy("date")
+    rows = train.withColumn("bucket", F.date_trunc(grain, "date")).select(
+        "symbol",
+        "bucket",
+        "date",
+        "close",
+        F.lag("close").over(within).alias("before"),
+        F.lag("close", 2).over(within).alias("before_that"),
+    )
+    x, z = F.col("before") - F.col("before_that"), F.col("close") - F.col("before")
+    second = F.col("before").isNotNull() & F.col("before_that").isNull()
+    return rows.groupBy("symbol", "bucket").agg(
+        F.count("*").alias("n"),
+        F.min_by("close", "date").alias("first"),
+        F.max(F.when(second, F.col("close"))).alias("second"),
+        F.max_by("before", "date").alias("last_but_one"),
+        F.max_by("close", "date").alias("last"),
+        F.count(x).alias("pairs"),
+        F.sum(x).alias("x"),
+        F.sum(F.when(x.isNotNull(), z)).alias("z"),
+        F.sum(x * x).alias("xx"),
+        F.sum(x * z).alias("xz"),
+        F.min(x).alias("low"),
+        F.max(x).alias("high"),
+    )
+
+
+def ar1_diff_fit(train: DataFrame, grain: str = "hour") -> DataFrame:
     """OLS of z_t on z_(t-1) (z the first difference) per symbol, with the last values for forecasting.
 
     Columns: ``symbol, n_obs, phi, intercept, y_last, z_last``. Symbols with fewer
     than two pairs or a constant z_(t-1) have no defined slope and give no row.
+
+    The prices are read once and need no positions: each time bucket is summed up on its own, and only the last two
+    values of a bucket are carried into the next. So a task holds one bucket of a symbol, or one row per bucket.
     """
-    numbered = number_series(train)
-    lagged = with_lags(numbered, "close", 2)
-    z = F.col("close_0") - F.col("close_1")
-    z_prev = F.col("close_1") - F.col("close_2")
-    pairs = lagged.where(F.col("close_2").isNotNull()).select("symbol", "pos", z.alias("z"), z_prev.alias("z_prev"),
-                                                              "close_0")
-    fit = pairs.groupBy("symbol").agg(
-        F.max("pos").alias("n_obs"),
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.min("z_prev").alias("_lo"),
-        F.max("z_prev").alias("_hi"),
-        F.regr_slope("z", "z_prev").alias("phi"),
-        F.regr_intercept("z", "z_prev").alias("intercept"),
-        F.max(F.struct("pos", "close_0", "z")).alias("_last"),
+    buckets = Window.partitionBy("symbol").orderBy("bucket")
+    before = F.lag("last").over(buckets)
+    before_that = F.coalesce(F.lag("last_but_one").over(buckets), F.lag("last", 2).over(buckets))
+    linked = _bucket_sums(train, grain).withColumns({"before": before, "before_that": before_that})
+    # The first two values of a bucket follow on from the buckets before it.
+    joints = F.array(
+        F.struct((F.col("before") - F.col("before_that")).alias("x"), (F.col("first") - F.col("before")).alias("z")),
+        F.struct((F.col("first") - F.col("before")).alias("x"), (F.col("second") - F.col("first")).alias("z")),
+    )
+    joints = F.filter(joints, lambda p: p["x"].isNotNull() & p["z"].isNotNull())
+
+    def total(column: str, of_joint: Callable[[Column], Column]) -> Column:
+        more = F.aggregate(F.transform(joints, of_joint), F.lit(0.0), lambda a, b: a + b)
+        return F.sum(F.coalesce(column, F.lit(0.0)) + more).alias(column)
+
+    x_of_joints = F.transform(joints, lambda p: p["x"])
+    sums = linked.groupBy("symbol").agg(
+        F.sum("n").alias("n_obs"),
+        F.sum(F.col("pairs") + F.size(joints)).alias("pairs"),
+        total("x", lambda p: p["x"]),
+        total("z", lambda p: p["z"]),
+        total("xx", lambda p: p["x"] * p["x"]),
+        total("xz", lambda p: p["x"] * p["z"]),
+        F.min(F.least("low", F.array_min(x_of_joints))).alias("low"),
+        F.max(F.greatest("high", F.array_max(x_of_joints))).alias("high"),
+        F.max_by("last", "bucket").alias("y_last"),
+        F.max_by(F.col("last") - F.coalesce("last_but_one", "before"), "bucket").alias("z_last"),
     )
-    return fit.where((F.col("n_pairs") >= 2) & (F.col("_hi") > F.col("_lo"))).select(
+    defined = sums.where((F.col("pairs") >= 2) & (F.col("high") > F.col("low")))
+    phi = (F.col("xz") - F.col("x") * F.col("z") / F.col("pairs")) / (F.col("xx") - F.col("x") * F.col("x") / F.col("pairs"))
+    return defined.withColumn("phi", phi).select(
         "symbol",
-        F.col("n_obs").cast("bigint").alias("n_obs"),
+        "n_obs",
         "phi",
-        "intercept",
-        F.col("_last.close_0").alias("y_last"),
-        F.col("_last.z").alias("z_last"),
+        ((F.col("z") - F.col("phi") * F.col("x")) / F.col("pairs")).alias("intercept"),
+        "y_last",
+        "z_last",
     )
 
 

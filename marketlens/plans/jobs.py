@@ -163,14 +163,19 @@ def rank_sector_job(
     return read_stage(spark, _path(root, RANK_SECTOR), TOP_COLUMNS)
 
 
+def _stored_screen(spark: SparkSession, root: str, factor: str) -> DataFrame:
+    screened = read_stage(spark, _path(root, screen_stage(factor)))
+    return screened.withColumnRenamed(factor, "factor_value").withColumn("factor", F.lit(factor))
+
+
 def rank_factor_job(
     spark: SparkSession, data_dir: str, factor: str, stage_root: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Store the screened filings of ``factor`` ranked from both ends, ten highest and lowest per year."""
     root = _root(spark, stage_root, f"rank-{factor}")
     _ensure_etl(spark, data_dir, root)
-    screened = read_stage(spark, _path(root, screen_stage(factor)))
-    ranked = ranking.factor_tails(ranking.rank_factor(screened, factor), ranking.TAIL_K)
+    ranked = ranking.factor_tails(_stored_screen(spark, root, factor)).drop("factor")
+    ranked = ranked.withColumnRenamed("factor_value", factor)
     write_stage(ranked, _path(root, rank_stage(factor)), replace)
     return read_stage(spark, _path(root, rank_stage(factor)), ["year", "symbol", "filing_id", factor, "rank_desc", "rank_asc"])
 
@@ -214,18 +219,9 @@ def insights_job(
     for factor in filings.FACTORS:
         if max(sizes) <= ranking.TAIL_K:
             ranked = read_stage(spark, _path(root, rank_stage(factor)))
+            ranked = ranked.withColumnRenamed(factor, "factor_value").withColumn("factor", F.lit(factor))
         else:
-            screened = read_stage(spark, _path(root, screen_stage(factor)))
-            ranked = ranking.factor_tails(ranking.rank_factor(screened, factor), max(sizes))
-        ranked = ranked.select(
-            F.lit(factor).alias("factor"),
-            "filing_id",
-            "year",
-            "symbol",
-            F.col(factor).alias("factor_value"),
-            "rank_desc",
-            "rank_asc",
-        )
+            ranked = ranking.factor_legs(_stored_screen(spark, root, factor), max(sizes))
         spreads = portfolio.yearly_spreads(portfolio.holdings(ranked, annual, max(sizes)), sizes)
         write_stage(portfolio.total_spread(spreads).select(*TOTAL_COLUMNS), _path(root, totals_stage(factor)), replace)
     register_stage_views(spark, root)

@@ -7,7 +7,7 @@ lag tables when called.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_us_date
@@ -154,16 +154,20 @@ def factor_screen_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.factor_screen_audit(_loaded_filings(spark, data_dir))
 
 
+def _ranked_columns(factor: str) -> list:
+    return ["year", "symbol", "filing_id", F.col("factor_value").alias(factor), "rank_desc", "rank_asc"]
+
+
 def ranked_cash_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash Ratio screen ranked from both ends, the ten highest and lowest per year."""
-    screened = filings.screen_factor(_loaded_filings(spark, data_dir), "cash_ratio")
-    return ranking.factor_tails(ranking.rank_factor(screened, "cash_ratio"))
+    screened = filings.screen_factors(_loaded_filings(spark, data_dir), ["cash_ratio"])
+    return ranking.factor_tails(screened).select(*_ranked_columns("cash_ratio"))
 
 
 def ranked_roe(spark: SparkSession, data_dir: str) -> DataFrame:
     """After Tax ROE screen ranked from both ends, the ten highest and lowest per year."""
-    screened = filings.screen_factor(_loaded_filings(spark, data_dir), "after_tax_roe")
-    return ranking.factor_tails(ranking.rank_factor(screened, "after_tax_roe"))
+    screened = filings.screen_factors(_loaded_filings(spark, data_dir), ["after_tax_roe"])
+    return ranking.factor_tails(screened).select(*_ranked_columns("after_tax_roe"))
 
 
 # --- portfolios ------------------------------------------------------------------------------
@@ -207,39 +211,68 @@ def cumulative_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names held in each year's legs (up to nine a side) with factor value, ranks and return."""
-    loaded = _loaded_filings(spark, data_dir)
-    ranked = portfolio.stack_factors(portfolio.ranked_filings(loaded, f) for f in filings.FACTORS)
+    ranked = ranking.factor_tails(filings.screen_factors(_loaded_filings(spark, data_dir)), TAIL_HOLDINGS)
     return portfolio.holdings(ranked, returns.annual_returns(lake.read_prices(spark, data_dir)), TAIL_HOLDINGS)
 
 
+def point_in_time_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spread of both factor portfolios (sizes 5 to 9) picked only on filings that were known when each year
+    ended, beside the total of those that look ahead to filings of the year that came in later."""
+    annual = returns.annual_returns(lake.read_prices(spark, data_dir))
+    raw = lake.read_fundamentals(spark, data_dir)
+    last_year = annual.agg(F.max("year")).scalar()
+    known = filings.known_at_year_ends(raw, lake.read_filing_receipts(spark, data_dir), last_year)
+    views = {"known": known, "ahead": filings.load_fundamentals(raw)}
+    # Both kinds of picks go through the same plan, as factors of their own, and meet the returns once.
+    screened = [
+        filings.screen_factors(rows).withColumn("factor", F.concat(F.lit(f"{view} "), "factor"))
+        for view, rows in views.items()
+    ]
+    legs = ranking.factor_legs(screened[0].unionByName(screened[1]), max(portfolio.DEFAULT_SIZES))
+    totals = portfolio.total_spread(portfolio.yearly_spreads(portfolio.holdings(legs, annual, max(portfolio.DEFAULT_SIZES))))
+    view, factor = (F.split("factor", " ")[i] for i in range(2))
+    return (
+        totals.select(view.alias("view"), factor.alias("factor"), "n", "total_spread")
+        .groupBy("factor", "n")
+        .agg(
+            F.max(F.when(F.col("view") == "known", F.col("total_spread"))).alias("total_spread"),
+            F.max(F.when(F.col("view") == "ahead", F.col("total_spread"))).alias("lookahead_spread"),
+            F.max(F.col("view") == "known").alias("counted"),
+        )
+        .where("counted")
+        .drop("counted")
+    )
+
+
+def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both factor portfolios (sizes 5 to 9) valued on every trading day, with how far they stand below their best."""
+    price_rows = lake.read_prices(spark, data_dir)
+    legs = ranking.factor_legs(filings.screen_factors(_loaded_filings(spark, data_dir)), max(portfolio.DEFAULT_SIZES))
+    held = portfolio.holdings(legs, returns.annual_returns(price_rows), max(portfolio.DEFAULT_SIZES), carry=["close"])
+    return portfolio.daily_values(held, portfolio.yearly_spreads(held), price_rows)
+
+
 # --- coverage --------------------------------------------------------------------------------
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how many symbols survive each stage of the analysis."""
-    price_rows = lake.read_prices(spark, data_dir)
-    year_end = prices.year_end_close(price_rows)
-    annual = returns.pair_next_year(year_end)
-    listed = sectors.with_sector(annual, lake.read_securities(spark, data_dir))
-    loaded = _loaded_filings(spark, data_dir)
-
-    def per_year(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("year").agg(F.count(F.lit(1)).alias(name))
-
-    parts = [
-        per_year(annual, "n_returns"),
-        per_year(listed, "n_listed_returns"),
-        per_year(filings.screen_factor(loaded, "cash_ratio"), "n_cash_ratio"),
-        per_year(filings.screen_factor(loaded, "after_tax_roe"), "n_roe"),
-    ]
-    out = per_year(year_end, "n_priced")
-    for part in parts:
-        out = out.join(part, "year", "left")
-    return out.select(
-        "year",
-        "n_priced",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_returns", "n_listed_returns", "n_cash_ratio", "n_roe")],
+    year_end = prices.year_end_close(lake.read_prices(spark, data_dir))
+    next_year = F.lead("year").over(Window.partitionBy("symbol").orderBy("year"))
+    has_return = F.coalesce(next_year == F.col("year") + 1, F.lit(False))
+    listings = lake.read_securities(spark, data_dir).groupBy("symbol").agg(F.count("*").alias("listings"))
+    priced = year_end.select("symbol", "year", has_return.alias("has_return")).join(listings, "symbol", "left")
+    survivors = priced.groupBy("year").agg(
+        F.count("*").alias("n_priced"),
+        F.count_if("has_return").alias("n_returns"),
+        F.coalesce(F.sum(F.when(F.col("has_return"), F.col("listings"))), F.lit(0)).alias("n_listed_returns"),
+    )
+    kept = filings.screen_factors(_loaded_filings(spark, data_dir)).groupBy("year")
+    screened = kept.agg(
+        F.count_if(F.col("factor") == "cash_ratio").alias("n_cash_ratio"),
+        F.count_if(F.col("factor") == "after_tax_roe").alias("n_roe"),
     )
+    return survivors.join(screened, "year", "left").fillna(0, ["n_cash_ratio", "n_roe"])
 
 
 # --- approximate summaries --------------------------------------------------------------------

@@ -49,3 +49,16 @@ def test_no_python_outside_the_model_fit(spark, sf_dir):
 def test_filters_reach_the_scan(spark, sf_dir):
     text = _formatted(reports.drift_forecast(spark, sf_dir))
     assert "PushedFilters" in text and "LessThan(date" in text
+
+
+def test_factor_rankings_cut_each_year_before_the_shuffle(spark, sf_dir):
+    for name in ["portfolio_cash_ratio", "ranked_roe", "portfolio_holdings"]:
+        plan = getattr(reports, name)(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+        # every window that numbers filings has a limit beneath it; the other one runs over a symbol's few years
+        assert plan.count("WindowGroupLimit") == 2, name
+
+
+def test_one_price_scan(spark, sf_dir):
+    for name in ["ar1_diff_coefficients", "ar1_diff_forecast", "universe_coverage"]:
+        text = _formatted(getattr(reports, name)(spark, sf_dir))
+        assert text.count("adjusted_prices") == 1, name

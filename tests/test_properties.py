@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketlens.operators import filings, portfolio, prices, returns
+from marketlens.operators import filings, portfolio, prices, ranking, returns
 from marketlens.sources import schemas
 from tests.golden import filings_table
 
@@ -94,7 +94,7 @@ def test_swapping_the_legs_negates_the_spread(spark, values):
     loaded = _filings(spark, values)
     symbols = [SYMBOLS[i % 4] + str(i) for i in range(len(values))]
     rets = spark.createDataFrame([(2012, s, float(i) / 7) for i, s in enumerate(symbols)], "year int, symbol string, roi double")
-    ranked = portfolio.ranked_filings(loaded, "cash_ratio")
+    ranked = ranking.factor_tails(filings.screen_factors(loaded, ["cash_ratio"]), 3)
     held = portfolio.holdings(ranked, rets, 3)
     swapped = held.withColumnRenamed("rank_desc", "tmp").withColumnRenamed("rank_asc", "rank_desc").withColumnRenamed("tmp", "rank_asc")
     a = {(r.n, r.year): r.spread for r in portfolio.yearly_spreads(held, [1, 2, 3]).collect()}
