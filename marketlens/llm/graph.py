@@ -16,7 +16,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     """Columns node and component for every node of `links` (columns a and b of one type).
 
     In each round every node joins the neighbour that comes first in a random order drawn anew, and the links are
-    redrawn between the nodes joined to. A constant share of the nodes goes each time, whatever the shape of the
+    redrawn between the nodes that these lead to. A constant share of the nodes goes each time, whatever the shape of the
     graph, so a long chain takes no more rounds than a star. A component is named by one of its nodes.
     """
     links = links.where("a <> b").select("a", "b")
@@ -25,7 +25,10 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         at = f"{folder}/round-{len(joined)}"
         both = links.union(links.select("b", "a")).union(links.select("a", "a"))
         first = F.min_by("b", F.xxhash64("b", F.lit(len(joined))))
-        to = store(both.groupBy("a").agg(first.alias("to")).withColumnRenamed("a", "node"), f"{at}-to")
+        to = store(both.groupBy("a").agg(first.alias("to")).withColumnRenamed("a", "node"), f"{at}-first")
+        for _ in range(2):  # follow the ones joined, to the fourth
+            to = to.join(to.select(F.col("node").alias("to"), F.col("to").alias("next")), "to").select("node", F.col("next").alias("to"))
+        to = store(to, f"{at}-to")
         joined.append(to)
         links = (
             links.join(to.select(F.col("node").alias("a"), F.col("to").alias("to_a")), "a")
@@ -41,4 +44,5 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     while joined:
         later = found.withColumnRenamed("node", "to")
         found = joined.pop().join(later, "to", "left").select("node", F.coalesce("component", "to").alias("component"))
+        found = store(found, f"{folder}/found-{len(joined)}")
     return found

@@ -7,8 +7,10 @@ several tokens, each document can do without its most frequent ones when it look
 only a passage in common never meet.
 
 Documents with equal sets are one node. Where a token stands in many sets, its nodes are first compared with a single
-leader, and with each other only as far as the groups found so far and the distances to the leader leave a link
-possible. So a group of thousands of copies costs a comparison per copy, and no link is lost.
+leader, the smallest of these sets. Two nodes that are both similar to it are connected. Any others can be similar only
+if they share tokens that the leader lacks: what they share with it is too little for their sizes, which are no smaller
+than its own. So they are joined once more, on prefixes of what they have beside the leader. A group of thousands of
+copies thus costs a comparison per copy, and no link is lost.
 """
 
 from __future__ import annotations
@@ -32,8 +34,6 @@ OVER, UNDER = 3, 4
 LONGER_BY = 10
 #: Up to so many nodes with a token are compared with each other at once, more by way of a leader.
 SMALL_GROUP = 16
-#: How often a leader is drawn anew for the nodes that aren't connected yet.
-TURNS = 2
 #: Shingle hashes have 52 bits, which leaves 12 for the number of a text among those in work.
 TOKEN_BITS, MAX_TEXTS, SET_BYTES = 52, 4096, 1 << 20
 #: Counters of the frequency sketch, whatever the size of the corpus.
@@ -208,7 +208,7 @@ def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _meet(batches: Iterator[pa.RecordBatch], small_group: int) -> Iterator[pa.RecordBatch]:
     """Nodes that share tokens, from all rows of a range of tokens.
 
-    Rows with a token: node b, with a set of that size, stands with many others at that token, whose leader is a.
+    Rows with a token: node b stands with many others at that token, whose leader is a, with a set of that size.
     Rows without: a and b share so many tokens of small groups. They must share `matches` in all.
     """
     rows = [batch for batch in batches if batch.num_rows]
@@ -216,14 +216,14 @@ def _meet(batches: Iterator[pa.RecordBatch], small_group: int) -> Iterator[pa.Re
         return
     table = pa.Table.from_batches(rows)
     token, node, size, matches = (table[c].to_numpy() for c in ("token", "node", "size", "matches"))
-    order = np.lexsort((node, token))
+    order = np.lexsort((node, size, token))
     token, node, size, matches = token[order], node[order], size[order], matches[order]
     spared = _spared(size)
     begin = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
     many = np.diff(np.append(begin, len(token)))
     lead, group = np.repeat(begin, many), np.repeat(many, many)
     wide = np.flatnonzero(group > small_group)
-    yield _met(token[wide], node[lead[wide]], node[wide], np.ones_like(wide), matches[wide], size[wide])
+    yield _met(token[wide], node[lead[wide]], node[wide], np.ones_like(wide), matches[wide], size[lead[wide]])
     some = np.flatnonzero((group > 1) & (group <= small_group))
     left, right = [], []
     for step in range(1, small_group):
@@ -275,36 +275,72 @@ def _node_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.first("tokens").alias("tokens"))
 
 
+def _tokens(packed: pa.BinaryScalar) -> np.ndarray:
+    tokens = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
+    wide = np.zeros((len(tokens), 8), np.uint8)
+    wide[:, :5] = tokens
+    return wide.view(np.int64).reshape(-1)
+
+
+def _with_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("set_a")), "a")
+    return joined.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("set_b")), "b")
+
+
 def _similarities(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Columns a, b and distance (1 - Jaccard) for pairs of nodes, from their whole sets."""
+    """Columns a, b and similar for pairs of nodes, from their whole sets."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distance = []
-            for pair in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                both = []
-                for packed in pair:
-                    tokens = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
-                    wide = np.zeros((len(tokens), 8), np.uint8)
-                    wide[:, :5] = tokens
-                    both.append(wide.view(np.uint64).reshape(-1))
-                shared = len(np.intersect1d(*both, assume_unique=True))
-                distance.append(1 - shared / (len(both[0]) + len(both[1]) - shared))
+            similar = []
+            for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+                a, b = _tokens(a), _tokens(b)
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                similar.append(UNDER * shared >= OVER * (len(a) + len(b) - shared))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(distance, pa.float64())], ["a", "b", "distance"]
+                [batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_())], ["a", "b", "similar"]
             )
 
-    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("set_a")), "a")
-    joined = joined.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("set_b")), "b")
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, distance double")
+    return _with_sets(sets, pairs).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, similar boolean")
 
 
-def _apart(wide: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of frequent tokens whose nodes aren't all connected, with each node's component as c."""
-    label = groups.select(F.col("node").alias("b"), F.col("component").alias("c"))
-    rows = wide.drop("c").join(label, "b", "left").withColumn("c", F.coalesce("c", "b"))
-    split = rows.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high")
-    return rows.join(split.select("token"), "token")
+BESIDE = "leader long, node long, similar boolean, token long, upto int"
+
+
+def _beside_leaders(sets: DataFrame, led: DataFrame) -> DataFrame:
+    """Pairs a, b of nodes with a common leader that may be similar though they aren't both similar to it.
+
+    `led` has the leader a of each node b, and whether they are similar. Nodes must share so many tokens that the leader
+    lacks that only a prefix of these matters, rarest first.
+    """
+
+    def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, upto = [], []
+            for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+                a, b = _tokens(a), _tokens(b)
+                beside = np.setdiff1d(b, a, assume_unique=True)
+                # What b shares at least with the smallest set that is similar to it and no smaller than the leader.
+                partner = max(len(a), -(-OVER * len(b) // UNDER))
+                shared = -(-OVER * (len(b) + partner) // (OVER + UNDER))
+                found.append(beside)
+                upto.append(len(beside) - max(1, shared - (len(b) - len(beside))) + 1)
+            sizes = [len(beside) for beside in found]
+            rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            columns = [batch.column(c).take(rows) for c in ("a", "b", "similar")]
+            tokens = np.concatenate([*found, np.zeros(0, np.int64)])
+            columns += [pa.array(tokens), pa.array(np.repeat(np.array(upto, np.int32), sizes))]
+            yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in BESIDE.split(", ")])
+
+    # Where all are similar to their leader, they are connected already.
+    apart = led.groupBy("a").agg(F.min("similar").alias("all")).where("not all").select("a")
+    tokens = _with_sets(sets, led.join(apart, "a")).mapInArrow(list_tokens, BESIDE)
+    rarest = Window.partitionBy("leader", "node").orderBy("n_with", "token")
+    tokens = tokens.withColumn("n_with", F.count("*").over(Window.partitionBy("leader", "token")))
+    tokens = tokens.withColumn("place", F.row_number().over(rarest)).where("place <= upto and n_with > 1")
+    one, other = tokens.where("not similar").alias("x"), tokens.alias("y")
+    met = one.join(other, ["leader", "token"]).where("x.node <> y.node")
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _linked_rows(docs: DataFrame, id_col: str, text_col: str, small_group: int = SMALL_GROUP) -> DataFrame:
@@ -313,7 +349,6 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str, small_group: int =
     folder = new_run_folder(spark, "similar-texts")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    limit = 1 - OVER / UNDER + 1e-9
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _each_piece(batches):
@@ -337,55 +372,23 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str, small_group: int =
     met = store(useful.mapInArrow(partial(_meet, small_group=small_group), MET), f"{folder}/met")
 
     few = met.where("token is null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("matches").alias("matches"))
-    # Of the leaders that a node meets, the first is enough to begin with.
-    led = met.where("token is not null").groupBy("b").agg(F.min("a").alias("a")).where("a <> b").select("a", "b")
-    pairs = store(few.where("shared >= matches").select("a", "b").union(led).distinct(), f"{folder}/pairs")
-    ends = met.select(F.explode(F.array("a", "b")).alias("node"))
+    few = few.where("shared >= matches").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+    # A node follows the smallest leader that it meets. Where nodes with a common token follow several, all of them
+    # follow that token's own leader too, so any two nodes that meet have a leader in common.
+    wide = met.where("token is not null").select("token", "a", "b", F.struct("size", "a").alias("leader"))
+    first = wide.groupBy("b").agg(F.min("leader").alias("first"))
+    wide = wide.join(first, "b")
+    mixed = wide.groupBy("token").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low <> high")
+    led = first.select("first.a", "b").union(wide.join(mixed, "token", "left_semi").select("a", "b"))
+    led = store(led.where("a <> b").distinct(), f"{folder}/led")
+
+    ends = few.union(led).select(F.explode(F.array("a", "b")).alias("node"))
     sets = store(_node_sets(docs, ends), f"{folder}/sets")
-    known = store(_similarities(sets, pairs), f"{folder}/known")
-    groups = store(components(known.where(F.col("distance") <= limit), f"{folder}/groups"), f"{folder}/groups-found")
-    wide = store(_apart(met.where("token is not null"), groups), f"{folder}/wide")
-
-    # Then, a few times, every node with a leader drawn anew for each token, where they aren't connected yet.
-    for turn in range(TURNS):
-        drawn = F.struct(F.xxhash64("b", F.lit(turn)), F.col("b"), F.col("c"))
-        lead = wide.groupBy("token").agg(F.min(drawn).alias("lead")).select("token", "lead.b", "lead.c").toDF("token", "l", "lc")
-        drawn_pairs = wide.join(lead, "token").where("c <> lc").select(F.least("b", "l").alias("a"), F.greatest("b", "l").alias("b"))
-        drawn_pairs = store(drawn_pairs.distinct().join(known, ["a", "b"], "left_anti"), f"{folder}/turn-{turn}-pairs")
-        if drawn_pairs.isEmpty():
-            break
-        known = known.union(store(_similarities(sets, drawn_pairs), f"{folder}/turn-{turn}-known"))
-        groups = components(known.where(F.col("distance") <= limit), f"{folder}/turn-{turn}-groups")
-        groups = store(groups, f"{folder}/turn-{turn}-groups-found")
-        wide = store(_apart(wide, groups), f"{folder}/turn-{turn}-wide")
-
-    # Last, nodes with each other that share frequent tokens but still aren't connected. By the triangle inequality,
-    # only those about as far from the leader as each other can be linked, and only if they share enough tokens.
-    wide = wide.join(known.select("a", "b", F.col("distance").alias("d")), ["a", "b"], "left")
-    wide = wide.withColumn("d", F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.col("d")))
-    left, right = wide.alias("l"), wide.alias("r")
-    spare = [F.greatest(F.lit(1), F.floor(F.ceil(F.col(f"{x}.size") * OVER / UNDER) / LONGER_BY)) - 1 for x in "lr"]
-    more = (
-        left.join(right, F.col("l.token") == F.col("r.token"))
-        .where("l.b < r.b and l.c <> r.c")
-        .where(F.coalesce(F.abs(F.col("l.d") - F.col("r.d")) <= limit, F.lit(True)))
-        .where(f"{UNDER} * least(l.size, r.size) >= {OVER} * greatest(l.size, r.size)")
-        .groupBy(F.col("l.b").alias("a"), F.col("r.b").alias("b"))
-        .agg(
-            F.count("*").alias("met_often"),
-            F.min(F.least("l.matches", "r.matches") - F.greatest(*spare)).alias("least"),
-        )
-        .join(few, ["a", "b"], "left")
-        .where(F.col("met_often") + F.coalesce("shared", F.lit(0)) >= F.col("least"))
-        .select("a", "b")
-        .join(known, ["a", "b"], "left_anti")
-    )
-    more = store(more, f"{folder}/more-pairs")
-    if not more.isEmpty():
-        found = store(_similarities(sets, more).where(F.col("distance") <= limit), f"{folder}/more-links")
-        if not found.isEmpty():
-            links = known.where(F.col("distance") <= limit).union(found)
-            groups = components(links, f"{folder}/more-groups")
+    led = store(_similarities(sets, led), f"{folder}/led-known")
+    pairs = few.union(_beside_leaders(sets, led)).distinct()
+    links = _similarities(sets, pairs).where("similar").union(led.where("similar")).select("a", "b")
+    groups = components(store(links, f"{folder}/links"), f"{folder}/groups")
 
     return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 

@@ -1,5 +1,6 @@
 """Operators that compare documents or pages with each other, against plain Python."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -47,6 +48,25 @@ def test_near_duplicate_groups(spark):
     assert jaccard_join.link_similar(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_of_one_text(spark):
+    # Two families of made-up copies, most with so many edits that they are similar to some others only.
+    rng = random.Random(11)
+    rows = []
+    for family in range(2):
+        words = [f"f{family}w{k}" for k in range(150)]
+        for _ in range(110):
+            copy = list(words)
+            for at in rng.sample(range(150), rng.choice([0, 3, 5, 6, 7, 9, 12])):
+                copy[at : at + 1] = [f"edit{rng.randrange(40)}"] * rng.randrange(3)
+            rows.append((len(rows), " ".join(copy)))
+    rows += [(len(rows) + k, " ".join([f"own{k}x{j}" for j in range(4 * k)] + words[:90])) for k in range(1, 12)]
+    want = similar_by_hand(rows)
+    assert 20 < len({c for _, _, c in want}) < 200
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for small_group in (2, 16):
+        same_rows(jaccard_join.link_similar(docs, small_group=small_group), want)
+
+
 def test_one_row_of_each_group_stays_where_ids_repeat(spark):
     a, b, c = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
     rows = [(1, a), (1, a), (1, a), (2, a + " more"), (2, b), (3, c), (3, c + " more"), (None, c), (None, "alone")]
