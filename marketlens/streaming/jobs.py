@@ -15,8 +15,8 @@ from marketlens.sources import keyed, schemas
 from marketlens.sources.stages import remove_folder
 
 CLOSE_AFTER_DAYS = 4
-# Extra days allowed for rows that arrive slightly out of load order.
-ORDER_SLACK_DAYS = 1
+# Later than any feed: with this slack only a row dated after it ends the feed and closes its days.
+UNORDERED_DAYS = 40_000
 
 
 def price_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -157,17 +157,20 @@ def start_daily_close_bounded(
     out_path: str,
     checkpoint: str,
     close_after_days: int = CLOSE_AFTER_DAYS,
-    order_slack_days: int = ORDER_SLACK_DAYS,
+    order_slack_days: int = UNORDERED_DAYS,
     available_now: bool = False,
 ) -> StreamingQuery:
     """End-of-day close per symbol and day, each day emitted once, when it is closed.
 
     A row counts only if it was loaded before its trading day's midnight plus
-    ``close_after_days``. The event time of a row is that closing time, so the
-    watermark passes a day once the feed has moved on to days loaded after it
-    closed (plus ``order_slack_days`` for rows slightly out of load order); the day is
-    then appended to the output exactly once by the file sink and its state
-    dropped. Later arrivals for a closed day are ignored.
+    ``close_after_days``, whatever batch it comes in. A day is closed when no such row can
+    arrive any more; it is then appended to the output exactly once by the file sink and
+    its state dropped.
+
+    When that is depends on the order of the feed. By default rows may come in any order, so all
+    days stay open until the feed ends: with a row that is dated more than ``UNORDERED_DAYS``
+    after the last day, and one more batch. A feed whose rows are never more than some days behind
+    the newest trading day loaded can say so in ``order_slack_days``; its days close as it moves on.
     """
     day = trade_day("date")
     closes = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(close_after_days))

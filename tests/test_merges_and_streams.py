@@ -92,12 +92,52 @@ def test_streamed_validation_and_bounded_close(spark, feed):
                      rows_of_spark(tagged.where(F.col("reason").isNotNull()).select(*price_ops.QUARANTINE_COLUMNS)))
     out = _fresh("s-bounded")
     _finish(streams.start_daily_close_bounded(_stream(spark, folder), os.path.join(out, "days"),
-                                              os.path.join(out, "_ckpt"), available_now=True))
+                                              os.path.join(out, "_ckpt"), order_slack_days=1, available_now=True))
+    assert_same_rows(_closed_days(spark, out), rows_of_spark(price_ops.daily_last_close(_in_time(feed))))
+
+
+def _in_time(feed):
     day = F.to_date("date")
-    counted = feed.where(F.col("loaded_at") < day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(4)))
-    assert_same_rows(rows_of_spark(spark.read.parquet(os.path.join(out, "days"))
-                                   .select("symbol", "trade_day", "last_date", "close", "n_quotes")),
-                     rows_of_spark(price_ops.daily_last_close(counted)))
+    return feed.where(F.col("loaded_at") < day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(4)))
+
+
+def _closed_days(spark, out):
+    days = spark.read.parquet(os.path.join(out, "days"))
+    return rows_of_spark(days.select("symbol", "trade_day", "last_date", "close", "n_quotes"))
+
+
+def test_days_close_once_however_the_feed_is_dealt(spark, feed):
+    folder, out = _fresh("dealt"), _fresh("s-dealt")
+
+    def land(rows, name):
+        rows.coalesce(1).write.parquet(f"{folder}/s={name}")
+
+    def run():
+        _finish(streams.start_daily_close_bounded(_stream(spark, folder), os.path.join(out, "days"),
+                                                  os.path.join(out, "_ckpt"), available_now=True))
+
+    dealt = feed.withColumn("part", F.pmod(F.xxhash64(*feed.columns), F.lit(4)))
+    for part in (2, 0):
+        land(dealt.where(F.col("part") == part).drop("part"), part)
+    run()
+    for part in (3, 1):
+        land(dealt.where(F.col("part") == part).drop("part"), part)
+    # Made-up rows that end the feed: far after its last day, in two batches.
+    beat = feed.agg(F.max("date")).first()[0] + dt.timedelta(days=streams.UNORDERED_DAYS + 30)
+    for j in range(2):
+        end = beat + dt.timedelta(days=j)
+        land(spark.createDataFrame([("~end", end, None, 1.0, None, None, None, end)], schemas.PRICES), 8 + j)
+        run()
+    run()  # a restart finds nothing new
+    assert_same_rows(_closed_days(spark, out), rows_of_spark(price_ops.daily_last_close(_in_time(feed))))
+
+
+def test_streamed_year_ends_equal_the_batch_ones(spark, feed):
+    root = _fresh("s-year-end")
+    query = streams.start_year_end_close(_stream(spark, _feed_folder(spark, feed)), root, os.path.join(root, "_ckpt"), available_now=True)
+    _finish(query)
+    want = price_ops.year_end_close(feed).select("symbol", "year", "last_date", "close")
+    assert_same_rows(rows_of_spark(streams.keyed_table(spark, root, want.columns)), rows_of_spark(want))
 
 
 def test_price_store_with_day_slices_and_buckets(spark, feed):
