@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from marketlens.llm.textscan import spare_name
+from marketlens.llm.textscan import plain_names
 from marketlens.session import new_run_folder
 
 #: Branches below this importance go. A node is judged by its contents once so many distinct pages of a host have it.
@@ -42,6 +42,7 @@ NOISE_NAMES = set(
     "newsletter subscribe signup login search share sharing social related recommended comment comments disqus "
     "respond replies pagination pager toolbar".split()
 )
+TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "td"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -70,8 +71,9 @@ class PageReader(HTMLParser):
         self.blocks: list[str] = []
         self.parts: list[str] = []
         #: Open elements: tag, path, floor, weight, whether text in them is left out, hash of the contents,
-        #: whether they are html or body or hold an article, which what they repeat doesn't speak against.
-        self.open: list[list] = [["", 0, 0.0, 1.0, False, 0, True]]
+        #: whether they are html or body or hold an article, which what they repeat doesn't speak against, and
+        #: whether a class or id speaks against them, which an article inside outweighs.
+        self.open: list[list] = [["", 0, 0.0, 1.0, False, 0, True, False]]
 
     def read(self, html: str) -> PageReader:
         self.feed(html)
@@ -88,7 +90,8 @@ class PageReader(HTMLParser):
             self.blocks.append(text)
 
     def _pop(self) -> None:
-        tag, path, floor, weight, _, content, holds = self.open.pop()
+        tag, path, floor, weight, _, content, holds, named = self.open.pop()
+        weight = NOISE_WEIGHT if named else weight
         if content:
             self.open[-1][5] = (self.open[-1][5] * 31 + content) & 0x7FFFFFFFFFFFFFFF
             if tag not in INLINE or weight < 1:
@@ -103,22 +106,25 @@ class PageReader(HTMLParser):
             self._close_before(tag)
         if tag in VOID:
             return
-        _, path, floor, weight, out, *_ = self.open[-1]
+        _, path, floor, weight, out, _, _, named = self.open[-1]
         given = {k: v or "" for k, v in attrs}
         names = re.findall(r"[a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower())
         inside = floor > 0
         if tag in ("article", "main"):
-            floor = ARTICLE_FLOOR
+            floor, named = ARTICLE_FLOOR, False
             for outer in self.open:
-                outer[6] = True
+                outer[6:] = True, False
         elif tag not in ("html", "body"):
-            noise = tag in NOISE_TAGS or given.get("role", "").lower() in NOISE_ROLES or NOISE_NAMES & set(names)
+            if inside and tag in TEXT_TAGS:
+                names = []  # a paragraph of the article, such as one of class share-price
             # The article's own header holds its title.
-            if noise and not (inside and (tag == "header" or names and NOISE_NAMES & set(names) == {"header"})):
+            own = {"header"} if inside else set()
+            if tag in NOISE_TAGS - own or given.get("role", "").lower() in NOISE_ROLES:
                 weight = NOISE_WEIGHT
+            named = named or bool(NOISE_NAMES & set(names) - own)
         path = xxh3_64_intdigest(f"{path} {tag} {' '.join(names)}") >> 1
         out = out or tag in NO_TEXT or "hidden" in given or path in self.drop
-        self.open.append([tag, path, floor, weight, out, 0, tag in ("html", "body")])
+        self.open.append([tag, path, floor, weight, out, 0, tag in ("html", "body"), named])
 
     def _close_before(self, tag: str) -> None:
         """A new block ends an open paragraph, a new item the one before it."""
@@ -171,7 +177,7 @@ def _page_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def noisy_branches(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Columns host and paths: the nodes of each host's merged tree that have low importance."""
-    read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInArrow(
+    read = pages.select(host_of(F.col(f"`{url_col}`")).alias("host"), F.col(f"`{html_col}`").alias("html")).mapInArrow(
         _page_nodes, f"host string, page long, nodes {NODES}"
     )
     distinct = read.groupBy("host", "page").agg(F.first("nodes").alias("nodes"))
@@ -206,11 +212,10 @@ def extract_main_text(
     spark = pages.sparkSession
     folder = new_run_folder(spark, "style-tree")
     noisy_branches(pages, url_col, html_col).write.parquet(folder)
-    carry = [c for c in carry if c.lower() != into.lower()]
-    host, drop = spare_name(pages, "site_host"), spare_name(pages, "site_drop")
-    noisy = spark.read.parquet(folder).select(F.col("host").alias(host), F.col("paths").alias(drop))
-    read = pages.select(*dict.fromkeys([*carry, url_col, html_col]))
-    joined = read.join(noisy, host_of(F.col(url_col)) == F.col(host), "left").drop(host)
+    shown = [c for c in carry if c.lower() != into.lower()]
+    read, plain = plain_names(pages, [*shown, url_col, html_col])
+    carry, html_col, drop = [plain[c] for c in shown], plain[html_col], "paths"
+    joined = read.join(spark.read.parquet(folder), host_of(F.col(plain[url_col])) == F.col("host"), "left").drop("host")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,11 +226,11 @@ def extract_main_text(
                     reader = PageReader(frozenset(paths.as_py() or ()))
                     texts.append("\n".join(reader.read(html.as_py() or "").blocks))
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in carry), pa.array(texts, pa.string())], [*carry, into]
+                    [*(rows.column(c) for c in carry), pa.array(texts, pa.string())], [*carry, "text"]
                 )
 
-    schema = T.StructType([*(read.schema[c] for c in carry), T.StructField(into, T.StringType())])
-    return joined.mapInArrow(extract, schema)
+    schema = T.StructType([*(read.schema[c] for c in carry), T.StructField("text", T.StringType())])
+    return joined.mapInArrow(extract, schema).toDF(*shown, into)
 
 
 def main_text_report(spark: SparkSession, sf_dir: str) -> DataFrame:

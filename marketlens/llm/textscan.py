@@ -193,6 +193,12 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def plain_names(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The columns under plain names, which mapInArrow needs where a name has a dot in it, and the name of each."""
+    plain = {c: f"c{i}" for i, c in enumerate(dict.fromkeys(columns))}
+    return df.select(*(F.col(f"`{c}`").alias(name) for c, name in plain.items())), plain
+
+
 def measure_texts(
     docs: DataFrame,
     text_col: str,
@@ -208,9 +214,7 @@ def measure_texts(
     measure gets a string array (and the columns `also`) and returns one array per field. The result has the columns `carry` and a
     struct column `into` with the fields. Row order within a partition, repeated rows and nulls stay.
     """
-    # Plain names on the way, as mapInArrow can't take a name with a dot in it.
-    plain = {c: f"c{i}" for i, c in enumerate(dict.fromkeys([*carry, text_col, *also]))}
-    read = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in plain.items()))
+    read, plain = plain_names(docs, [*carry, text_col, *also])
     kept = [plain[c] for c in carry]
     schema = T.StructType([*(read.schema[c] for c in kept), T.StructField("found", fields)])
     types = {f.name: to_arrow_type(f.dataType) for f in fields}

@@ -109,8 +109,9 @@ def encode_texts(
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vocabulary = spark.sparkContext.broadcast(ranks)
-    carry = [c for c in carry if c.lower() not in ("ids", "n_tokens")]
-    read = docs.select(*dict.fromkeys([*carry, text_col]))
+    shown = [c for c in carry if c.lower() not in ("ids", "n_tokens")]
+    read, plain = scan.plain_names(docs, [*shown, text_col])
+    carry, text_col = [plain[c] for c in shown], plain[text_col]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n = TaskContext.get().partitionId(), 0
@@ -166,7 +167,7 @@ def encode_texts(
         [*(read.schema[c] for c in carry), T.StructField("ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())]
     )
     dealt = read.mapInArrow(split, PARCEL).repartitionById(tasks, "to")
-    return dealt.mapInArrow(encode, PARCEL).groupBy("block").applyInArrow(join, schema)
+    return dealt.mapInArrow(encode, PARCEL).groupBy("block").applyInArrow(join, schema).toDF(*shown, "ids", "n_tokens")
 
 
 def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", into: str = "decoded") -> DataFrame:
@@ -176,7 +177,9 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids",
     Every id is looked up in the table of token bytes, which is as large as the vocabulary.
     """
     spark = tokens.sparkSession
-    columns = [c for c in tokens.columns if c.lower() != into.lower()]
+    shown = [c for c in tokens.columns if c.lower() != into.lower()]
+    read, plain = scan.plain_names(tokens, [*shown, ids_col])
+    columns, ids_col = [plain[c] for c in shown], plain[ids_col]
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         table[rank] = token
@@ -196,11 +199,11 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids",
                     pa.large_binary(), len(given), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")]
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in columns), decoded.cast(pa.binary())], [*columns, into]
+                    [*(rows.column(c) for c in columns), decoded.cast(pa.binary())], [*columns, "decoded"]
                 )
 
-    schema = T.StructType([*(tokens.schema[c] for c in columns), T.StructField(into, T.BinaryType())])
-    return tokens.select(*columns).mapInArrow(decode, schema)
+    schema = T.StructType([*(read.schema[c] for c in columns), T.StructField("decoded", T.BinaryType())])
+    return read.mapInArrow(decode, schema).toDF(*shown, into)
 
 
 def token_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -184,3 +184,12 @@ def test_what_holds_an_article_stays(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     want = [(i, f"{'Moved' if i else 'The only story'}\nVisitor {i}") for i in range(30)]
     same_rows(main_text.extract_main_text(pages, ["page_id"]), want)
+
+
+def test_names_never_remove_an_article(spark):
+    # Made-up single pages of two sites, whose class names mention a sidebar and sharing.
+    first = '<div class="layout has-sidebar"><div class="sidebar">Menu</div><article><p>One.</p><p class="share-price">12.</p></article></div>'
+    second = '<div class="content no-sidebar"><main><p>Two.</p></main><footer>Foot</footer></div>'
+    pages = spark.createDataFrame([(1, "http://a.b/", first), (2, "http://c.d/", second)], "`page.id` int, url string, html string")
+    found = {r[0]: r[1] for r in main_text.extract_main_text(pages, ["page.id"]).collect()}
+    assert found == {1: "One.\n12.", 2: "Two."}

@@ -202,3 +202,11 @@ def test_training_sample_is_bounded_and_leaves_out_held_out_rows(spark):
     sample = labelled.training_rows(docs, labels, "label", 500)
     assert 400 < sample.count() < 600
     assert sample.where(F.crc32("text") % 4 == 2).count() == 0
+
+
+def test_names_with_dots(spark):
+    ranks = {bytes([b]): b for b in range(256)}
+    df = spark.createDataFrame([(1, "x", "Ab é")], "`a.b` int, ids string, `t.x` string")
+    found = tokens.decode_ids(tokens.encode_texts(df, ranks, ["a.b"], "t.x"), ranks)
+    assert found.columns == ["a.b", "ids", "n_tokens", "decoded"]
+    assert (found.first()[0], bytes(found.first()[3]).decode()) == (1, "Ab é")
