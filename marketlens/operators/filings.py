@@ -64,17 +64,19 @@ def filings_as_of(raw: DataFrame, receipts: DataFrame, as_of) -> DataFrame:
     )
 
 
-def known_at_year_ends(raw: DataFrame, receipts: DataFrame, last_year: Column | int) -> DataFrame:
+def known_at_year_ends(
+    raw: DataFrame, receipts: DataFrame, last_year: Column | int, figures: Iterable[str] = FACTORS
+) -> DataFrame:
     """For every year up to ``last_year``, each symbol's latest filing among those known when that year had ended.
 
     The same rows as :func:`filings_as_of` on 1 January of each following year, cut to the latest period of each
     symbol, but found for all years at once: a filing counts from the year in which it became known until one of a
-    later period is known too. ``year`` is the year that has ended, not that of the period.
+    later period is known too. ``year`` is the year that has ended, not that of the period. The rows carry ``figures``.
     """
     first = filings_as_of(raw, receipts, "9999-12-31 00:00:00")
     # What lands at midnight of 1 January is still known at the end of the old year.
     known_from = F.year(F.col("loaded_at") - F.expr("INTERVAL 1 MICROSECOND"))
-    filing = F.struct("period_ending", "filing_id", *FACTORS)
+    filing = F.struct("period_ending", "filing_id", *figures)
     newest = first.groupBy("symbol", known_from.alias("since")).agg(F.max_by(filing, "period_ending").alias("f"))
     years, last_year = Window.partitionBy("symbol").orderBy("since"), F.lit(last_year)
     upto = F.least(F.coalesce(F.lead("since").over(years) - 1, last_year), last_year)

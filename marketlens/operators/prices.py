@@ -178,6 +178,12 @@ def tag_price_rows(prices: DataFrame) -> DataFrame:
     return prices.withColumn("reason", price_reason())
 
 
+def trusted_daily_closes(prices: DataFrame) -> DataFrame:
+    """End-of-day closes from the rows that pass every check and whose close is a finite number."""
+    clean = tag_price_rows(prices).where(F.col("reason").isNull() & (F.col("close") < float("inf")))
+    return daily_last_close(clean)
+
+
 QUARANTINE_COLUMNS = ["symbol", "date", "close", "loaded_at", "reason"]
 
 

@@ -15,7 +15,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import arima, filings, forecast, portfolio, prices, ranking, returns, sectors
+from marketlens.operators import (
+    arima,
+    filings,
+    forecast,
+    portfolio,
+    prediction,
+    prices,
+    ranking,
+    returns,
+    sectors,
+    trends,
+)
 from marketlens.operators.series import (
     DEFAULT_CUTOFF,
     DEFAULT_HORIZON,
@@ -27,6 +38,7 @@ from marketlens.operators.series import (
 from marketlens.session import new_run_folder
 from marketlens.sources import csv as csv_files
 from marketlens.sources import lake
+from marketlens.sources.schemas import FILED_FIGURES
 from marketlens.sources.stages import read_stage, stage_exists, write_csv, write_sorted_csv, write_stage
 
 LISTED_COLUMNS = [*returns.RETURN_COLUMNS, "sector"]
@@ -386,3 +398,47 @@ def export_forecast_csv(
     write_csv(forecasts, _path(root, "forecast_csv"), replace, header=False)
     write_csv(price_history(price_rows), _path(root, "history_csv"), replace)
     return spark.read.schema("symbol string, step int, predicted double").csv(_path(root, "forecast_csv"))
+
+
+# --- trading rules and predictions -------------------------------------------------------------
+
+PREDICTED_YEARS = (2011, 2016)
+
+
+def trend_following_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Store every symbol's daily signals from its 50- and 200-day moving averages (``daily_signals``) and the days to
+    trade (``signal_changes``: a first 'in' and each change). Returns what following them gained beside holding."""
+    root = _root(spark, out_dir, "trends")
+    closes = prices.trusted_daily_closes(lake.read_prices(spark, data_dir))
+    write_stage(trends.daily_signals(closes), _path(root, "daily_signals"), replace)
+    signals = read_stage(spark, _path(root, "daily_signals"))
+    changes = signals.where("changed").select("symbol", "trade_day", "close", "signal")
+    write_stage(changes, _path(root, "signal_changes"), replace)
+    return trends.compare_with_holding(signals)
+
+
+def return_prediction_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: tuple[int, int] = PREDICTED_YEARS,
+    replace: bool = False,
+) -> DataFrame:
+    """Predict every company's next-year return from all filed figures known when a year had ended.
+
+    Stores the rank scores (``scores``) and what each figure weighs in each year (``weights``), learnt from the years
+    before. The first of ``years`` has none before it, so it is only learnt from.
+    """
+    root = _root(spark, out_dir, "predictions")
+    first_year, last_year = years
+    raw, receipts = lake.read_fundamentals(spark, data_dir), lake.read_filing_receipts(spark, data_dir)
+    known = filings.known_at_year_ends(raw, receipts, last_year, FILED_FIGURES).where(F.col("year") >= first_year)
+    annual = returns.annual_returns(lake.read_prices(spark, data_dir)).select("year", "symbol", "roi")
+    write_stage(prediction.rank_scores(known.join(annual, ["year", "symbol"], "left")), _path(root, "scores"), replace)
+    scores = read_stage(spark, _path(root, "scores"))
+    write_stage(prediction.yearly_weights(scores, last_year), _path(root, "weights"), replace)
+    return prediction.predict(scores, read_stage(spark, _path(root, "weights"))).select(
+        "year", "symbol", "filing_id", "predicted", "roi"
+    )

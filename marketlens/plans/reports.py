@@ -11,10 +11,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_us_date
-from marketlens.operators import arima, factors, filings, forecast, portfolio, prices, ranking, returns, sectors
+from marketlens.operators import (
+    arima,
+    factors,
+    filings,
+    forecast,
+    portfolio,
+    prices,
+    ranking,
+    reactions,
+    returns,
+    sectors,
+    significance,
+)
 from marketlens.operators import series as series_ops
 from marketlens.sources import lake
 
+END_OF_TIME = "9999-12-31 00:00:00"
 AS_OF_DEFAULT = "2014-01-01 00:00:00"
 TAIL_HOLDINGS = 9
 
@@ -77,6 +90,14 @@ def factor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.factor_impact(raw.where(F.col("year") > filings.DEFAULT_AFTER_YEAR), annual)
 
 
+def filing_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices move, against the market, from 5 days before a changed factor is known to 20 days after."""
+    known = filings.filings_as_of(
+        lake.read_fundamentals(spark, data_dir), lake.read_filing_receipts(spark, data_dir), END_OF_TIME
+    )
+    return reactions.filing_reaction(known, prices.trusted_daily_closes(lake.read_prices(spark, data_dir)))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trading day: rows delivered, rows more than three days late, worst delay."""
     return prices.late_arrivals(lake.read_prices(spark, data_dir))
@@ -252,6 +273,15 @@ def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.daily_values(held, portfolio.yearly_spreads(held), price_rows)
 
 
+def portfolio_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spread of both factor portfolios (sizes 5 to 9) with the probability that luck alone gives as much."""
+    screened = filings.screen_factors(_loaded_filings(spark, data_dir))
+    annual = returns.annual_returns(lake.read_prices(spark, data_dir))
+    legs = ranking.factor_legs(screened, max(portfolio.DEFAULT_SIZES))
+    held = portfolio.holdings(legs, annual, max(portfolio.DEFAULT_SIZES))
+    return significance.luck(screened, annual, portfolio.total_spread(portfolio.yearly_spreads(held)))
+
+
 # --- coverage --------------------------------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ JOB_QUERIES = {
     "rank_roe_job": jobs.rank_roe_job,
     "insights_job": jobs.insights_job,
     "validate_fundamentals": jobs.validated_filings_quarantine,
+    "trend_following": jobs.trend_following_job,
     "export_annual_returns_csv": jobs.export_annual_returns_csv,
 }
 
