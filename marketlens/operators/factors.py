@@ -14,6 +14,11 @@ def _unless_constant(value: Column, column: str) -> Column:
     return F.when(F.min(column) < F.max(column), value)
 
 
+def _correlation(a: str, b: str) -> Column:
+    """Pearson correlation of two columns, null where one is constant (``corr`` fails there)."""
+    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+
+
 def market_beta(daily_closes: DataFrame, market: str = MARKET) -> DataFrame:
     """Beta, correlation and volatility of every symbol against the fund ``market``.
 
@@ -39,7 +44,7 @@ def market_beta(daily_closes: DataFrame, market: str = MARKET) -> DataFrame:
         .agg(
             F.count("*").alias("n_returns"),
             _unless_constant(F.covar_samp("r", "m") / F.var_samp("m"), "m").alias("beta"),
-            _unless_constant(F.corr("r", "m"), "r").alias("correlation"),
+            _unless_constant(_correlation("r", "m"), "r").alias("correlation"),
             F.stddev_samp("r").alias("volatility"),
         )
         .where((F.col("n_returns") >= 2) & F.col("beta").isNotNull())
@@ -71,7 +76,7 @@ def factor_impact(filings: DataFrame, returns: DataFrame) -> DataFrame:
     )
     ranked = _mean_rank(_mean_rank(rows, "value", "value_rank"), "roi", "roi_rank")
     varied = (F.min("value_rank") < F.max("value_rank")) & (F.min("roi_rank") < F.max("roi_rank"))
-    corr = F.when(varied, F.corr("value_rank", "roi_rank"))
+    corr = F.when(varied, _correlation("value_rank", "roi_rank"))
     yearly = ranked.groupBy("factor", "year").agg(F.count("*").alias("n"), corr.alias("corr"))
     return (
         yearly.where(F.col("corr").isNotNull())

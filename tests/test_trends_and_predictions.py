@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import prediction, reactions, significance, trends
+from marketlens.operators import factors, prediction, reactions, significance, trends
 from marketlens.plans import jobs, reports
 from marketlens.sources.schemas import FILED_FIGURES
 
@@ -40,6 +40,15 @@ def test_trend_returns_equal_a_walk_through_each_day(spark):
     assert got["FLAT"].n_buys == 0 and got["FLAT"].trend_return == 0
 
 
+def test_a_symbol_that_never_moves_has_a_beta_but_no_correlation(spark):
+    fund = [10.0, 11.0, 10.0, 12.0, 11.0]
+    closes = _closes(spark, {"QZ": fund, "FLAT": [3.0] * 5, "TWIN": [2 * c for c in fund]})
+    got = {r.symbol: r for r in factors.market_beta(closes).collect()}
+    assert set(got) == {"FLAT", "TWIN"}
+    assert tuple(got["FLAT"]) == ("FLAT", 4, 0.0, None, 0.0)
+    np.testing.assert_allclose([got["TWIN"].beta, got["TWIN"].correlation], [1, 1], atol=1e-12)
+
+
 def test_signal_changes_are_stored_and_alternate(spark, sf_dir, scratch_dir):
     out = os.path.join(scratch_dir, "trends")
     summary = {r.symbol: r for r in jobs.trend_following_job(spark, sf_dir, out).collect()}
