@@ -1,33 +1,33 @@
 """Automatic ARIMA for every symbol at once, from sufficient statistics.
 
-No step ever holds a whole series in one task or one group, so a symbol with a
-large share of all quotes is no harder than any other. Every quantity the fit
-needs is a per-symbol sum that Spark aggregates across tasks:
+No task or group ever holds a whole long series, so a symbol with a large share
+of all quotes is no harder than any other. Every quantity the fit needs is a
+per-symbol sum over its values and their lags. Series are cut into blocks of
+consecutive values, each with a copy of the values just before it; tasks sum up
+blocks with NumPy and Spark adds up the blocks of a symbol.
 
-1. Lag features. Each value is shipped to the positions after it and grouped
-   by (symbol, position); every group holds one row per lag.
-2. Differencing order. For each d up to ``max_d`` the differenced series gets a
+1. Differencing order. For each d up to ``max_d`` the differenced series gets a
    KPSS level-stationarity statistic (Kwiatkowski, Phillips, Schmidt and Shin,
-   1992). Its mean is an aggregate, its partial sums come from a bucketed prefix
-   scan, and its autocovariances (Bartlett weights, Schwert bandwidth) come from
-   the lag features. The smallest d whose statistic is below the 5% critical
-   value 0.463 wins, otherwise ``max_d``.
-3. ARMA orders and coefficients, by Hannan and Rissanen (1982). A long
-   autoregression is fitted by least squares from aggregated normal equations,
-   its residuals estimate the innovations, and one more aggregate gives the
+   1992; Bartlett weights, Schwert bandwidth). Partial sums start anew in each
+   block and are shifted by the total of the blocks before it. The smallest d
+   whose statistic is below the 5% critical value 0.463 wins, otherwise ``max_d``.
+2. ARMA orders and coefficients, by Hannan and Rissanen (1982). A long
+   autoregression is fitted by least squares from summed normal equations,
+   its residuals estimate the innovations, and one more sum gives the
    cross-product matrix of (1, w lags, innovation lags). Every candidate (p, q)
    is a sub-block of that matrix, so all are scored on the same observations
    by AIC; non-stationary or non-invertible candidates are rejected, and ties go
    to fewer parameters. A constant is included when d <= 1 (Hyndman and
    Khandakar, 2008).
-4. The winning model and the forecast come from one small row per symbol,
+3. The winning model and the forecast come from one small row per symbol,
    solved with NumPy in ``mapInPandas``.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -35,13 +35,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.operators.series import DEFAULT_HORIZON, number_series, with_lags
+from marketlens.operators.series import DEFAULT_HORIZON, number_series
 from marketlens.session import ensure_checkpoint_dir
 
 MAX_ORDER = (4, 4, 4)
 KPSS_CRITICAL_5PCT = 0.463
 LONG_AR = 8
-PREFIX_BUCKET_ROWS = 16384
+BLOCK_ROWS = 8192
+#: Values copied from the block before; enough for the KPSS bandwidth of 10^10 values.
+HALO_ROWS = 512
 MIN_FIT_ROWS = 20
 VARIANCE_FLOOR = 1e-12
 
@@ -64,120 +66,147 @@ MODEL_SCHEMA = T.StructType(
 )
 
 
-def schwert_lags(n: Column) -> Column:
+def schwert_lags(n: int) -> int:
     """KPSS bandwidth floor(4 * (n / 100) ** 0.25)."""
-    return F.floor(F.lit(4.0) * F.pow(n / F.lit(100.0), F.lit(0.25))).cast("int")
+    return math.floor(4 * (n / 100) ** 0.25)
 
 
-def _diff_fixed(order: int, lag: int) -> Column:
-    """The ``order``-th difference at ``lag``: sum of (-1)^i * C(order, i) * close_(lag + i)."""
-    out = F.col(f"close_{lag}")
-    for i in range(1, order + 1):
-        out = out + F.lit(float((-1) ** i * math.comb(order, i))) * F.col(f"close_{lag + i}")
-    return out
+# --- blocks -----------------------------------------------------------------------------------
 
 
-def _diff_at(lag: int, max_d: int, d: Column | None = None) -> Column:
-    """The d-th difference of the series at ``lag`` from the lag columns ``close_j``.
+def series_blocks(train: DataFrame, halo: int = HALO_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``symbol, block, skip, start, closes, total, low, high``: each series cut into blocks.
 
-    ``d`` is a column, so one expression serves rows with different orders (only
-    the matching branch is evaluated); it is NULL when a needed lag is missing.
+    ``closes`` has the block's values in order of time, after the last ``skip``
+    values of the block before; ``start`` values of the series precede its own.
     """
-    d = F.col("d") if d is None else d
-    out = F.lit(None).cast("double")
-    for order in range(max_d, -1, -1):
-        out = F.when(d == order, _diff_fixed(order, lag)).otherwise(out)
-    return out
+    block_rows = max(block_rows, 4 * halo)
+    place = F.col("pos") - 1
+    block = F.floor(place / block_rows)
+    needed_in = F.when(place % block_rows >= block_rows - halo, F.array(block, block + 1)).otherwise(F.array(block))
+    rows = number_series(train).select("symbol", "pos", "close", block.alias("home"), F.explode(needed_in).alias("block"))
+    own = F.when(F.col("home") == F.col("block"), F.col("close"))
+    return (
+        rows.groupBy("symbol", "block")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pos", "close"))).alias("rows"),
+            F.sum(own).alias("total"),
+            F.min(own).alias("low"),
+            F.max(own).alias("high"),
+            F.count(own).alias("n"),
+        )
+        .where("n > 0")
+        .select(
+            "symbol",
+            "block",
+            (F.size("rows") - F.col("n")).cast("int").alias("skip"),
+            (F.col("block") * block_rows).alias("start"),
+            F.col("rows.close").alias("closes"),
+            "total",
+            "low",
+            "high",
+        )
+    )
 
 
-def _cross_products(xs: list[Column], target: Column) -> list[Column]:
-    """Aggregates of the normal equations: upper triangle of X'X, X'y, y'y and the count."""
-    pairs = list(combinations_with_replacement(range(len(xs)), 2))
-    return [
-        F.array(*[F.sum(xs[a] * xs[b]) for a, b in pairs]).alias("xtx"),
-        F.array(*[F.sum(x * target) for x in xs]).alias("xty"),
-        F.sum(target * target).alias("yty"),
-        F.count(F.lit(1)).alias("n_rows"),
-    ]
+def _series_summary(blocks: DataFrame, max_d: int) -> DataFrame:
+    """``symbol, n_obs, mean, low, high`` with the first and the last ``max_d + 1`` values (``head``, ``y_tail``)."""
+    k = max_d + 1
+    last = F.slice("closes", F.greatest(F.size("closes") - max_d, F.lit(1)), F.lit(k))
+    n_obs = F.max(F.col("start") + F.size("closes") - F.col("skip"))
+    return blocks.groupBy("symbol").agg(
+        n_obs.alias("n_obs"),
+        (F.sum("total") / n_obs).alias("mean"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.min_by(F.slice("closes", 1, k), "block").alias("head"),
+        F.max_by(F.reverse(last), "block").alias("y_tail"),
+    )
 
 
-def _unpack(upper, k: int) -> np.ndarray:
-    m = np.zeros((k, k))
-    for (a, b), v in zip(combinations_with_replacement(range(k), 2), upper):
-        m[a, b] = m[b, a] = v
-    return m
+def _moments(columns: np.ndarray) -> list[float]:
+    """Upper triangle of the cross products of the given columns, the last of which is the target."""
+    return (columns.T @ columns)[np.triu_indices(columns.shape[1])].tolist()
 
 
-# --- step 2: differencing order -------------------------------------------------------------
+def _sum_moments(k: int) -> Column:
+    """Aggregate: moments of ``k`` columns, added up over blocks."""
+    return F.array(*[F.sum(F.col("moments")[i]) for i in range(k * (k + 1) // 2)]).alias("moments")
 
 
-def differencing_order(lagged: DataFrame, max_d: int, max_lag: int) -> DataFrame:
-    """``symbol, n_obs, d, kpss_stat, stationary`` from the lag features ``close_0 .. close_W``.
+def _normal_equations(moments, k: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """X'X, X'y and y'y of ``k`` regressors from their moments with the target."""
+    m = np.zeros((k + 1, k + 1))
+    m[np.triu_indices(k + 1)] = moments
+    m = np.triu(m) + np.triu(m, 1).T
+    return m[:k, :k], m[:k, k], float(m[k, k])
 
-    Rows are expanded to one per candidate order d, so every statistic is an
-    aggregate grouped by (symbol, d). The partial sums S_t of a differenced
-    series telescope, S_t = D_t - D_d - (t - d) * mean, with D the (d-1)-th
-    difference of the series, so they need no scan for d >= 1; only the
-    undifferenced series (d = 0) gets a bucketed prefix scan.
-    """
-    lags = range(max_lag + 1)
-    d = F.col("d")
-    rows = lagged.select(
-        "symbol", "pos", *[f"close_{j}" for j in range(max_d + max_lag + 1)],
-        F.explode(F.sequence(F.lit(0), F.lit(max_d))).alias("d"),
-    ).select(
-        "symbol",
-        "pos",
-        "d",
-        *[_diff_at(s, max_d).alias(f"w_{s}") for s in lags],
-        F.when(d >= 1, _diff_at(0, max_d, F.greatest(d - 1, F.lit(0)))).alias("level"),
-    )
-    means = rows.groupBy("symbol", "d").agg(
-        F.max("pos").alias("n_obs"),
-        F.count("w_0").alias("n"),
-        F.avg("w_0").alias("m"),
-        F.max(F.when(F.col("pos") == d, F.col("level"))).alias("anchor"),
-    )
-    centred = rows.join(means, ["symbol", "d"]).select(
-        "symbol",
-        "d",
-        "pos",
-        *[(F.col(f"w_{s}") - F.col("m")).alias(f"e_{s}") for s in lags],
-        F.when(F.col("w_0").isNotNull(), F.col("level") - F.col("anchor") - (F.col("pos") - d) * F.col("m")).alias("S"),
-    )
-    sums = centred.groupBy("symbol", "d").agg(
-        F.sum(F.col("S") * F.col("S")).alias("ss"),
-        *[F.sum(F.col("e_0") * F.col(f"e_{s}")).alias(f"g_{s}") for s in lags],
+
+def _lags(values: np.ndarray, k: int) -> np.ndarray:
+    """One row per value from the ``k``-th on, with the values 0 .. k steps back."""
+    if len(values) <= k:
+        return np.zeros((0, k + 1))
+    return np.lib.stride_tricks.sliding_window_view(values, k + 1)[:, ::-1]
+
+
+# --- step 1: differencing order -------------------------------------------------------------
+
+KPSS_SUMS = "symbol string, block long, d int, n long, size long, total double, s double, ss double, g double, weighted double"
+
+
+def _kpss_sums(batches: Iterator[pd.DataFrame], max_d: int) -> Iterator[pd.DataFrame]:
+    """Per block and d: sums of the partial sums, of their squares and of the weighted autocovariances."""
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            for d in range(min(max_d, row.n_obs - 1) + 1):
+                n, mean = row.n_obs - d, row.mean
+                if d:  # a sum of differences is the difference of its ends
+                    mean = (np.diff(row.y_tail[:d][::-1], d - 1)[0] - np.diff(row.head[:d], d - 1)[0]) / n
+                w = np.diff(row.closes, d) - mean
+                begin, bandwidth = max(row.skip - d, 0), schwert_lags(n)
+                if row.skip and bandwidth > begin:
+                    raise ValueError(f"{row.symbol} has too many values for blocks that overlap by {row.skip}")
+                own, weighted = w[begin:], 0.0
+                for lag in range(1, min(bandwidth, len(w) - 1) + 1):
+                    at = max(begin, lag)
+                    weighted += (1 - lag / (bandwidth + 1)) * float(w[at:] @ w[at - lag : len(w) - lag])
+                sums = np.cumsum(own)
+                total = float(sums[-1]) if len(own) else 0.0
+                out.append((row.symbol, row.block, d, n, len(own), total, sums.sum(), sums @ sums, own @ own, weighted))
+        yield pd.DataFrame(out, columns=[field.split()[0] for field in KPSS_SUMS.split(", ")])
+
+
+def differencing_order(blocks: DataFrame, summary: DataFrame, max_d: int) -> DataFrame:
+    """``symbol, n_obs, d, kpss_stat, stationary`` and the variances of the values and of their steps."""
+    rows = blocks.select("symbol", "block", "skip", "closes").join(
+        summary.select("symbol", "n_obs", "mean", "head", "y_tail"), "symbol"
     )
-    # d = 0: partial sums in two levels: bucket totals, a running sum over the
-    # few buckets of a series, then a running sum inside each bucket.
-    level0 = centred.where(d == 0).select(
-        "symbol", "pos", "e_0", ((F.col("pos") - 1) / F.lit(PREFIX_BUCKET_ROWS)).cast("long").alias("bucket")
+    sums = rows.mapInPandas(partial(_kpss_sums, max_d=max_d), KPSS_SUMS)
+    before = Window.partitionBy("symbol", "d").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.col("offset")
+    squares = F.col("ss") + 2 * offset * F.col("s") + F.col("size") * offset * offset
+    stats = (
+        sums.withColumn("offset", F.coalesce(F.sum("total").over(before), F.lit(0.0)))
+        .groupBy("symbol", "d")
+        .agg(
+            F.max("n").alias("n"),
+            F.sum(squares).alias("ss"),
+            F.sum("g").alias("g"),
+            F.sum("weighted").alias("weighted"),
+        )
     )
-    totals = level0.groupBy("symbol", "bucket").agg(F.sum("e_0").alias("b"))
-    before = Window.partitionBy("symbol").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("symbol", "bucket", F.coalesce(F.sum("b").over(before), F.lit(0.0)).alias("o"))
-    upto = Window.partitionBy("symbol", "bucket").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    scanned = level0.join(offsets, ["symbol", "bucket"]).withColumn("S0", F.col("o") + F.sum("e_0").over(upto))
-    ss0 = scanned.groupBy("symbol").agg(F.sum(F.col("S0") * F.col("S0")).alias("ss0"))
-    sums = sums.join(ss0, "symbol", "left").withColumn(
-        "ss", F.when(d == 0, F.col("ss0")).otherwise(F.col("ss"))
-    ).drop("ss0")
-    stats = sums.join(means, ["symbol", "d"])
-    n = F.col("n").cast("double")
-    bandwidth = schwert_lags(n)
-    lrv = F.col("g_0")
-    for s in range(1, max_lag + 1):
-        weight = F.when(F.lit(s) <= bandwidth, F.lit(1.0) - F.lit(float(s)) / (bandwidth + 1))
-        lrv = lrv + F.lit(2.0) * F.coalesce(weight * F.col(f"g_{s}"), F.lit(0.0))
-    lrv = lrv / n
-    flat = (lrv <= F.lit(VARIANCE_FLOOR) * (F.abs(F.col("g_0") / n) + F.lit(1.0))) | (F.col("ss") == 0)
+    n, variance = F.col("n").cast("double"), F.col("g") / F.col("n")
+    lrv = variance + 2 * F.col("weighted") / n
+    flat = (lrv <= F.lit(VARIANCE_FLOOR) * (F.abs(variance) + F.lit(1.0))) | (F.col("ss") == 0)
     eta = F.when(n < 3, F.lit(None)).when(flat, F.lit(0.0)).otherwise(F.col("ss") / (n * n * lrv))
-    per_d = stats.select("symbol", "d", "n_obs", eta.alias("eta"))
-    chosen = per_d.groupBy("symbol").agg(
-        F.max("n_obs").cast("bigint").alias("n_obs"),
+    d = F.col("d")
+    chosen = stats.select("symbol", "d", "n", variance.alias("variance"), eta.alias("eta")).groupBy("symbol").agg(
+        F.max(F.col("n") + d).alias("n_obs"),
         F.min(F.when(F.col("eta") < KPSS_CRITICAL_5PCT, F.struct("d", "eta"))).alias("passed"),
-        F.max(F.when(F.col("d") == max_d, F.col("eta"))).alias("eta_max"),
+        F.max(F.when(d == max_d, F.col("eta"))).alias("eta_max"),
+        F.max(F.when(d == 0, F.col("variance"))).alias("variance"),
+        F.max(F.when(d == 1, F.col("variance"))).alias("step_variance"),
     )
     return chosen.select(
         "symbol",
@@ -185,22 +214,32 @@ def differencing_order(lagged: DataFrame, max_d: int, max_lag: int) -> DataFrame
         F.coalesce(F.col("passed.d"), F.lit(max_d)).cast("int").alias("d"),
         F.coalesce(F.col("passed.eta"), F.col("eta_max")).alias("kpss_stat"),
         F.col("passed").isNotNull().alias("stationary"),
+        "variance",
+        "step_variance",
     )
 
 
-# --- step 3: Hannan-Rissanen ------------------------------------------------------------------
+# --- step 2: Hannan-Rissanen ------------------------------------------------------------------
+
+
+def _long_ar_sums(batches: Iterator[pd.DataFrame], long_ar: int, width: int) -> Iterator[pd.DataFrame]:
+    """Moments of (1, w_1 .. w_long_ar, w_0) over the block's own values that have ``width`` lags."""
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            lags = _lags(np.diff(row.closes, row.d), width)[max(row.skip - row.d - width, 0) :]
+            if len(lags):
+                columns = np.column_stack([np.ones(len(lags)), lags[:, 1 : long_ar + 1], lags[:, 0]])
+                out.append((row.symbol, len(lags), _moments(columns)))
+        yield pd.DataFrame(out, columns=["symbol", "n_rows", "moments"])
 
 
-def _solve_long_ar(batches, k: int):
+def _solve_long_ar(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         betas = []
-        for xtx, xty, n_rows in zip(pdf["xtx"], pdf["xty"], pdf["n_rows"]):
-            if pd.isna(n_rows) or n_rows < max(MIN_FIT_ROWS, 2 * k):
-                betas.append(None)
-                continue
-            a = _unpack(xtx, k)
-            b = np.asarray(xty, dtype=float)
-            if not (np.all(np.isfinite(a)) and np.all(np.isfinite(b))):
+        for moments, n_rows in zip(pdf["moments"], pdf["n_rows"]):
+            a, b, _ = _normal_equations(moments, k)
+            if n_rows < max(MIN_FIT_ROWS, 2 * k) or not (np.all(np.isfinite(a)) and np.all(np.isfinite(b))):
                 betas.append(None)
                 continue
             try:
@@ -212,6 +251,44 @@ def _solve_long_ar(batches, k: int):
         yield pd.DataFrame({"symbol": pdf["symbol"], "beta": betas})
 
 
+def _with_innovations(row, width: int, max_q: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lags of w and of the innovations for the block's own values; innovations before the first one are NaN."""
+    w = _lags(np.diff(row.closes, row.d), width)
+    eps = w[:, 0] - row.beta[0] - w[:, 1 : len(row.beta)] @ row.beta[1:]
+    own = max(row.skip - row.d - width, 0)
+    return w[own:], _lags(np.append(np.full(max_q, np.nan), eps), max_q)[own:]
+
+
+ARMA_SUMS = "symbol string, block long, n_rows long, moments array<double>, w_tail array<double>, eps_tail array<double>"
+
+
+def _arma_sums(batches: Iterator[pd.DataFrame], width: int, max_p: int, max_q: int) -> Iterator[pd.DataFrame]:
+    """Moments of (1, w lags, innovation lags, w_0) in each block, and its last values for the forecast."""
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            w, eps = _with_innovations(row, width, max_q)
+            if len(w):
+                first = 0 if row.skip else max_q
+                z = np.column_stack([np.ones(len(w)), w[:, 1 : max_p + 1], eps[:, 1:], w[:, 0]])[first:]
+                tails = w[-1, : max_p + 1].tolist(), np.nan_to_num(eps[-1]).tolist()
+                out.append((row.symbol, row.block, len(z), _moments(z), *tails))
+        yield pd.DataFrame(out, columns=[field.split()[0] for field in ARMA_SUMS.split(", ")])
+
+
+def _fitted_values(batches: Iterator[pd.DataFrame], width: int, max_q: int) -> Iterator[pd.DataFrame]:
+    """The one-step prediction for each of the block's own values; missing innovations count as 0."""
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            w, eps = _with_innovations(row, width, max_q)
+            guess = np.full(len(w), 0.0 if pd.isna(row.intercept) else row.intercept)
+            guess += w[:, 1 : len(row.ar) + 1] @ row.ar + np.nan_to_num(eps[:, 1 : len(row.ma) + 1]) @ row.ma
+            actual = row.closes[len(row.closes) - len(w) :]
+            last = row.start + len(row.closes) - row.skip - row.n_obs
+            steps = np.arange(last - len(w) + 1, last + 1)
+            yield pd.DataFrame({"symbol": row.symbol, "step": steps.astype(np.int32), "predicted": actual - w[:, 0] + guess})
+
+
 def _stationary(coefs) -> bool:
     """All roots of 1 - c1 z - ... - ck z^k lie outside the unit circle."""
     if len(coefs) == 0 or not np.any(coefs):
@@ -227,14 +304,15 @@ def _plain_model(row, d: int, horizon: int) -> dict | None:
     """
     n = int(row.n_obs)
     d = min(d, 1)
-    c = (row.last - row.first) / (n - 1) if d and n > 1 else row.mean
-    sigma2 = row.mean_sq_step - c * c if d else row.variance
-    if n < 3 or not all(map(math.isfinite, (c, sigma2, row.last))):
+    last = row.y_tail[0]
+    c = (last - row.head[0]) / (n - 1) if d and n > 1 else row.mean
+    sigma2 = row.step_variance if d else row.variance
+    if n < 3 or not all(map(math.isfinite, (c, sigma2, last))):
         return None
     if row.low == row.high:
         c = 0.0 if d else row.low
     sigma2 = max(sigma2, VARIANCE_FLOOR)
-    forecast = [row.last + c * step if d else c for step in range(1, horizon + 1)]
+    forecast = [last + c * step if d else c for step in range(1, horizon + 1)]
     aic = (n - d) * math.log(sigma2) + 4.0
     return {
         "p": 0, "d": d, "q": 0, "intercept": float(c), "ar": [], "ma": [], "sigma2": float(sigma2), "aic": aic,
@@ -250,14 +328,13 @@ def _select_and_forecast(batches, max_p: int, max_q: int, horizon: int, fixed):
             d = int(row.d)
             base = {f.name: None for f in MODEL_SCHEMA.fields}
             base.update(symbol=row.symbol, n_obs=row.n_obs, d=d, kpss_stat=row.kpss_stat)
-            if pd.isna(row.n_rows) or row.n_rows < MIN_FIT_ROWS or row.xtx is None:
+            if pd.isna(row.n_rows) or row.n_rows < MIN_FIT_ROWS or row.moments is None:
                 plain = None if fixed else _plain_model(row, d, horizon)
                 out.append({**base, **(plain or {"status": "too_short"})})
                 continue
-            xtx = _unpack(row.xtx, k)
-            xty = np.asarray(row.xty, dtype=float)
+            xtx, xty, yty = _normal_equations(row.moments, k)
             n_rows = float(row.n_rows)
-            if not (np.all(np.isfinite(xtx)) and np.all(np.isfinite(xty)) and math.isfinite(row.yty)):
+            if not np.all(np.isfinite(row.moments)):
                 out.append({**base, "status": "non_finite"})
                 continue
             const = d <= 1
@@ -266,25 +343,24 @@ def _select_and_forecast(batches, max_p: int, max_q: int, horizon: int, fixed):
             for p, q in orders:
                 idx = ([0] if const else []) + list(range(1, 1 + p)) + list(range(1 + max_p, 1 + max_p + q))
                 if not idx:
-                    rss, beta = float(row.yty), np.zeros(0)
+                    rss, beta = yty, np.zeros(0)
                 else:
                     a, b = xtx[np.ix_(idx, idx)], xty[idx]
                     try:
                         beta, *_ = np.linalg.lstsq(a, b, rcond=None)
                     except np.linalg.LinAlgError:
                         continue
-                    rss = float(row.yty - beta @ b)
+                    rss = float(yty - beta @ b)
                 c = float(beta[0]) if const and idx else 0.0
                 off = 1 if const else 0
                 ar = beta[off : off + p]
                 ma = beta[off + p : off + p + q]
-                if not fixed and not (_stationary(ar) and _stationary(-ma)):
-                    continue
-                sigma2 = max(rss / n_rows, VARIANCE_FLOOR * (1.0 + abs(float(row.yty)) / n_rows))
+                sigma2 = max(rss / n_rows, VARIANCE_FLOOR * (1.0 + abs(yty) / n_rows))
                 n_par = len(idx) + 1
                 aic = n_rows * math.log(sigma2) + 2.0 * n_par
                 key = (round(aic, 9), n_par)
-                if best is None or key < best[0]:
+                better = best is None or key < best[0]
+                if better and (fixed or _stationary(ar) and _stationary(-ma)):
                     best = (key, p, q, c, ar, ma, sigma2, aic)
             if best is None:
                 out.append({**base, "status": "no_admissible_model"})
@@ -345,11 +421,6 @@ def _forecast(c, ar, ma, d, w_tail, eps_tail, y_tail, horizon):
     return out
 
 
-def _longest_series(train: DataFrame) -> int:
-    """Length of the longest training series (one small aggregate, map-side combined)."""
-    return train.groupBy("symbol").count().agg(F.max("count")).first()[0] or 0
-
-
 def fit_arima(
     train: DataFrame,
     max_order: tuple[int, int, int] = MAX_ORDER,
@@ -382,22 +453,12 @@ def fit_arima_with_fitted(
     series added to the undifferenced part of the actual value, computed row by
     row from the innovation table, never from a gathered series.
     """
-    models, rows = _fit(train, max_order, horizon, order, long_ar)
-    p_max = max(max_order[0], order[0] if order else 0)
-    q_max = max(max_order[2], order[2] if order else 0)
+    models, innovations = _fit(train, max_order, horizon, order, long_ar)
     ok = models.where(F.col("status") == "ok").select("symbol", "n_obs", "intercept", "ar", "ma")
-    joined = rows.join(ok, "symbol")
-    w_hat = F.coalesce(F.col("intercept"), F.lit(0.0))
-    for i in range(1, p_max + 1):
-        w_hat = w_hat + F.coalesce(F.try_element_at("ar", F.lit(i)), F.lit(0.0)) * F.col(f"w_{i}")
-    for j in range(1, q_max + 1):
-        w_hat = w_hat + F.coalesce(F.try_element_at("ma", F.lit(j)), F.lit(0.0)) * F.coalesce(
-            F.col(f"eps_{j}"), F.lit(0.0)
-        )
-    fitted = joined.select(
-        "symbol",
-        (F.col("pos") - F.col("n_obs")).cast("int").alias("step"),
-        (F.col("close_0") - F.col("w_0") + w_hat).alias("predicted"),
+    width = max(long_ar, max_order[0], order[0] if order else 0)
+    max_q = max(max_order[2], order[2] if order else 0)
+    fitted = innovations.join(ok, "symbol").mapInPandas(
+        partial(_fitted_values, width=width, max_q=max_q), "symbol string, step int, predicted double"
     )
     return models, fitted
 
@@ -409,97 +470,42 @@ def _fit(
     order: tuple[int, int, int] | None,
     long_ar: int,
 ) -> tuple[DataFrame, DataFrame]:
+    """The model table, and the series' blocks with their differencing order and long autoregression."""
     max_p, max_d, max_q = max_order
     if order is not None:
         max_p, max_d, max_q = max(max_p, order[0]), max(max_d, order[1]), max(max_q, order[2])
+    width = max(long_ar, max_p)
     ensure_checkpoint_dir(train.sparkSession)
-    numbered = number_series(train).select("symbol", "pos", "close")
-    # Bandwidth of the longest series decides how many lags the KPSS step needs;
-    # one value per quote time, so a count per symbol is the series length.
-    longest = _longest_series(train)
-    kpss_lags = int(math.floor(4 * (max(longest, 1) / 100.0) ** 0.25))
-    span = max(long_ar, kpss_lags, max_p)
-    # The lag table feeds the differencing test and both regressions; a reliable
-    # checkpoint (in the cluster's shared checkpoint folder) computes it once.
-    lagged = with_lags(numbered, "close", max_d + span).checkpoint()
-
+    # Every step reads the blocks; a reliable checkpoint (in the cluster's shared checkpoint folder) cuts them once.
+    blocks = series_blocks(train, max(HALO_ROWS, max_d + width + max_q)).checkpoint()
+    summary = _series_summary(blocks, max_d)
     if order is None:
-        orders = differencing_order(lagged, max_d, kpss_lags)
+        orders = differencing_order(blocks, summary, max_d)
     else:
-        orders = lagged.groupBy("symbol").agg(F.max("pos").cast("bigint").alias("n_obs")).select(
-            "symbol", "n_obs", F.lit(order[1]).alias("d"), F.lit(None).cast("double").alias("kpss_stat"),
-            F.lit(None).cast("boolean").alias("stationary"),
-        )
-
+        unknown = [F.lit(None).cast("double").alias(c) for c in ("kpss_stat", "variance", "step_variance")]
+        orders = summary.select("symbol", "n_obs", F.lit(order[1]).alias("d"), *unknown)
     # The chosen orders feed both the regressions and the final model rows.
     orders = orders.checkpoint()
 
-    # w_j: the chosen difference of the series at lag j, for j = 0 .. max(long_ar, max_p).
-    with_d = lagged.join(orders.select("symbol", "d"), "symbol")
-    width = max(long_ar, max_p)
-
-    w_rows = with_d.select(
-        "symbol", "pos", "d", "close_0", *[_diff_at(j, max_d).alias(f"w_{j}") for j in range(width + 1)]
+    differenced = blocks.select("symbol", "block", "skip", "start", "closes").join(orders.select("symbol", "d"), "symbol")
+    long_sums = differenced.mapInPandas(
+        partial(_long_ar_sums, long_ar=long_ar, width=width), "symbol string, n_rows long, moments array<double>"
     )
-
-    # Long autoregression by least squares, on rows with all its lags; the rows
-    # are stored once because both the normal equations and the residuals read them.
-    x_long = [F.lit(1.0)] + [F.col(f"w_{j}") for j in range(1, long_ar + 1)]
-    full_long = w_rows.where(F.col(f"w_{width}").isNotNull()).checkpoint()
-    long_stats = full_long.groupBy("symbol").agg(*_cross_products(x_long, F.col("w_0")))
-    k_long = len(x_long)
-    betas = long_stats.mapInPandas(lambda it: _solve_long_ar(it, k_long), "symbol string, beta array<double>")
-    beta = F.col("beta")
-    fitted = F.element_at(beta, 1)
-    for j in range(1, long_ar + 1):
-        fitted = fitted + F.element_at(beta, j + 1) * F.col(f"w_{j}")
-    eps_rows = full_long.join(betas.where(beta.isNotNull()), "symbol").select(
-        "symbol", "pos", "close_0", (F.col("w_0") - fitted).alias("eps"), *[F.col(f"w_{j}") for j in range(max_p + 1)]
-    )
-
-    # Innovation lags, then the cross products of (1, w lags, innovation lags).
-    arma_rows = with_lags(
-        eps_rows, "eps", max_q, carry=["close_0", *[f"w_{j}" for j in range(max_p + 1)]]
-    ).checkpoint()
-    complete = F.lit(True)
-    for j in range(1, max_q + 1):
-        complete = complete & F.col(f"eps_{j}").isNotNull()
-    z = [F.lit(1.0)] + [F.col(f"w_{j}") for j in range(1, max_p + 1)] + [F.col(f"eps_{j}") for j in range(1, max_q + 1)]
-    arma_stats = arma_rows.where(complete).groupBy("symbol").agg(*_cross_products(z, F.col("w_0")))
-
-    # Tails for the forecast: the last values of w, of the innovations and of the series.
-    tails = arma_rows.groupBy("symbol").agg(
-        F.max(
-            F.struct(
-                F.col("pos"),
-                F.array(*[F.col(f"w_{j}") for j in range(max_p + 1)]).alias("w_tail"),
-                F.array(*[F.coalesce(F.col(f"eps_{j}"), F.lit(0.0)) for j in range(max_q + 1)]).alias("eps_tail"),
-            )
-        ).alias("t")
-    ).select("symbol", "t.w_tail", "t.eps_tail")
-    step = F.col("close_0") - F.col("close_1")
-    y_tails = lagged.groupBy("symbol").agg(
-        F.max(F.struct(F.col("pos"), F.array(*[F.col(f"close_{j}") for j in range(max_d + 1)]).alias("y_tail"))).alias("t"),
-        # What a series too short for the regressions is modelled by.
-        F.min_by("close_0", "pos").alias("first"),
-        F.max_by("close_0", "pos").alias("last"),
-        F.min("close_0").alias("low"),
-        F.max("close_0").alias("high"),
-        F.avg("close_0").alias("mean"),
-        F.var_pop("close_0").alias("variance"),
-        F.avg(step * step).alias("mean_sq_step"),
-    ).select("symbol", "t.y_tail", "first", "last", "low", "high", "mean", "variance", "mean_sq_step")
-
-    summary = (
-        orders.join(arma_stats, "symbol", "left")
-        .join(tails, "symbol", "left")
-        .join(y_tails, "symbol", "left")
+    long_stats = long_sums.groupBy("symbol").agg(F.sum("n_rows").alias("n_rows"), _sum_moments(long_ar + 2))
+    betas = long_stats.mapInPandas(partial(_solve_long_ar, k=long_ar + 1), "symbol string, beta array<double>")
+    innovations = differenced.join(betas.where("beta is not null").checkpoint(), "symbol")
+
+    arma_sums = innovations.mapInPandas(partial(_arma_sums, width=width, max_p=max_p, max_q=max_q), ARMA_SUMS)
+    arma_stats = arma_sums.groupBy("symbol").agg(
+        F.sum("n_rows").alias("n_rows"),
+        _sum_moments(max_p + max_q + 2),
+        F.max_by("w_tail", "block").alias("w_tail"),
+        F.max_by("eps_tail", "block").alias("eps_tail"),
     )
     fixed = tuple(order) if order is not None else None
-    models = summary.mapInPandas(
-        lambda it: _select_and_forecast(it, max_p, max_q, horizon, fixed), MODEL_SCHEMA
-    )
-    return models, arma_rows
+    found = orders.join(summary.drop("n_obs"), "symbol").join(arma_stats, "symbol", "left")
+    models = found.mapInPandas(lambda it: _select_and_forecast(it, max_p, max_q, horizon, fixed), MODEL_SCHEMA)
+    return models, innovations
 
 
 def coefficient_rows(models: DataFrame) -> DataFrame:
@@ -539,7 +545,7 @@ def forecast_rows(models: DataFrame) -> DataFrame:
 def choose_differencing(train: DataFrame, max_d: int = MAX_ORDER[1]) -> DataFrame:
     """``symbol, n_obs, d, kpss_stat, stationary``: the smallest order of differencing, up to
     ``max_d``, whose differenced training series passes the KPSS test at 5%."""
-    numbered = number_series(train).select("symbol", "pos", "close")
-    longest = _longest_series(train)
-    kpss_lags = int(math.floor(4 * (max(longest, 1) / 100.0) ** 0.25))
-    return differencing_order(with_lags(numbered, "close", max_d + kpss_lags), max_d, kpss_lags)
+    ensure_checkpoint_dir(train.sparkSession)
+    blocks = series_blocks(train, max(HALO_ROWS, max_d)).checkpoint()
+    chosen = differencing_order(blocks, _series_summary(blocks, max_d), max_d)
+    return chosen.drop("variance", "step_variance")

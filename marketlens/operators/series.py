@@ -24,10 +24,10 @@ from marketlens.operators.prices import priced
 
 DEFAULT_CUTOFF = "2016-12-15 00:00:00"
 DEFAULT_HORIZON = 11
-# Time grain of the position buckets: fine enough that even a densely quoted
-# symbol splits into many small buckets (a trading day has 390 minutes), while
-# the per-bucket offset table of one symbol stays bounded by the calendar.
-POSITION_GRAIN = "minute"
+# Time grain of the position buckets: a densely quoted symbol splits into many of
+# them, while a daily series has far fewer buckets than values, and the
+# per-bucket offset table of one symbol stays bounded by the calendar.
+POSITION_GRAIN = "week"
 
 
 def as_timestamp(value) -> Column:
@@ -91,16 +91,10 @@ def number_rows(
 def number_series(series: DataFrame, grain: str = POSITION_GRAIN) -> DataFrame:
     """Add ``pos``, the 1-based position of each value in its symbol's series.
 
-    Buckets are ``grain`` periods of the quote time, grouped by month for the
-    running sums, so even a densely quoted symbol is numbered in bounded pieces.
+    Buckets are ``grain`` periods of the quote time, so even a densely quoted
+    symbol is numbered in many pieces.
     """
-    return number_rows(
-        series,
-        ["symbol"],
-        ["date"],
-        F.date_trunc(grain, F.col("date")),
-        coarse=lambda b: F.date_trunc("month", b),
-    )
+    return number_rows(series, ["symbol"], ["date"], F.date_trunc(grain, F.col("date")))
 
 
 LAG_BLOCK_ROWS = 1024

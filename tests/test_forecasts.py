@@ -117,6 +117,23 @@ def test_kpss_matches_direct_computation(seeded):
     assert row.kpss_stat == pytest.approx(want[chosen], rel=1e-9)
 
 
+def test_statistics_do_not_depend_on_how_a_series_is_cut(seeded):
+    train = seeded.where(F.col("close").isNotNull())
+
+    def chosen(**cut):
+        blocks = arima.series_blocks(train, **cut)
+        return {r.symbol: r for r in arima.differencing_order(blocks, arima._series_summary(blocks, 4), 4).collect()}
+
+    whole, pieces = chosen(), chosen(halo=20, block_rows=90)
+    assert set(whole) == set(pieces)
+    for symbol, row in whole.items():
+        assert (pieces[symbol].n_obs, pieces[symbol].d) == (row.n_obs, row.d)
+        if row.kpss_stat is None:  # fewer than three values
+            assert pieces[symbol].kpss_stat is None
+        else:
+            assert pieces[symbol].kpss_stat == pytest.approx(row.kpss_stat, rel=1e-9)
+
+
 def test_drift_forecast_scores_zero_on_a_straight_line(spark):
     line = _frame(spark, {"LINE": [10 + 2 * t for t in range(120)]})
     cutoff = BASE + dt.timedelta(days=100)
