@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.series import (
     DEFAULT_CUTOFF,
     DEFAULT_HORIZON,
+    POSITION_GRAIN,
     first_steps,
     split_by_date,
 )
@@ -162,7 +163,7 @@ def rolling_origin_backtest(
     )
 
 
-def _bucket_sums(train: DataFrame, grain: str) -> DataFrame:
+def _bucket_sums(train: DataFrame, grain: str = POSITION_GRAIN) -> DataFrame:
     """One row per symbol and time bucket: sums over its neighbouring differences, and its outermost values.
 
     x is a difference and z the next one. Differences that reach back into earlier buckets aren't in the sums yet.
@@ -194,7 +195,7 @@ def _bucket_sums(train: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def ar1_diff_fit(train: DataFrame, grain: str = "hour") -> DataFrame:
+def ar1_diff_fit(train: DataFrame, grain: str = POSITION_GRAIN) -> DataFrame:
     """OLS of z_t on z_(t-1) (z the first difference) per symbol, with the last values for forecasting.
 
     Columns: ``symbol, n_obs, phi, intercept, y_last, z_last``. Symbols with fewer

@@ -1,6 +1,7 @@
 """Forecasts on seeded made-up series whose right answers are known in closed form."""
 
 import datetime as dt
+import inspect
 
 import numpy as np
 import pandas as pd
@@ -176,3 +177,9 @@ def test_coefficient_rows_cover_every_fitted_symbol(spark):
     assert {r.symbol for r in rows if r.term == "sigma2"} == fitted == {"LINE", "FLAT"}
     line = {(r.term, r.lag): r.value for r in rows if r.symbol == "LINE"}
     assert line[("intercept", 0)] == pytest.approx(2.0)
+
+
+def test_ar1_sums_up_a_daily_series_in_far_fewer_rows_than_it_has_values(spark):
+    series = _frame(spark, {"A": [100 + i % 7 for i in range(700)]})
+    by_default = inspect.signature(forecast.ar1_diff_fit).parameters["grain"].default
+    assert forecast._bucket_sums(series, by_default).count() <= 101
