@@ -504,6 +504,9 @@ def _fit(
     )
     fixed = tuple(order) if order is not None else None
     found = orders.join(summary.drop("n_obs"), "symbol").join(arma_stats, "symbol", "left")
+    # One small row a symbol, but much work on each: left as they are, all of them would end up in one task. They are dealt
+    # in turn, as Spark leaves out a repartition by the key that they are joined on.
+    found = found.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     models = found.mapInPandas(lambda it: _select_and_forecast(it, max_p, max_q, horizon, fixed), MODEL_SCHEMA)
     return models, innovations
 

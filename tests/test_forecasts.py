@@ -183,3 +183,11 @@ def test_ar1_sums_up_a_daily_series_in_far_fewer_rows_than_it_has_values(spark):
     series = _frame(spark, {"A": [100 + i % 7 for i in range(700)]})
     by_default = inspect.signature(forecast.ar1_diff_fit).parameters["grain"].default
     assert forecast._bucket_sums(series, by_default).count() <= 101
+
+
+def test_models_are_chosen_in_several_tasks(spark):
+    rng = np.random.default_rng(5)
+    train = _frame(spark, {f"S{i}": list(rng.standard_normal(40)) for i in range(24)})
+    found = arima.fit_arima(train).select("symbol", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 24
+    assert len({r.task for r in found}) > 1
