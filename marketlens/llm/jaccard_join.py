@@ -9,14 +9,15 @@ only a passage in common never meet.
 Documents with equal sets are one node. Where a token stands in many sets, its nodes are first compared with a single
 leader, the smallest of these sets. Two nodes that are both similar to it are connected. Any others can be similar only
 if they share tokens that the leader lacks: what they share with it is too little for their sizes, which are no smaller
-than its own. So they are joined once more, on prefixes of what they have beside the leader. A group of thousands of
-copies thus costs a comparison per copy, and no link is lost.
+than its own. So they are joined once more, on prefixes of what they have beside the leader. Where many still meet, as
+in a family of copies that each differ from one original in other places, the most central node leads them next. A group
+of thousands of copies thus costs a few comparisons per copy, and no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ OVER, UNDER = 3, 4
 LONGER_BY = 10
 #: Up to so many nodes with a token are compared with each other at once, more by way of a leader.
 SMALL_GROUP = 16
+#: How often nodes that are apart from their leader get a more central one before they are compared with each other.
+CENTRAL_ROUNDS = 2
 #: Shingle hashes have 52 bits, which leaves 12 for the number of a text among those in work.
 TOKEN_BITS, MAX_TEXTS, SET_BYTES = 52, 4096, 1 << 20
 #: Counters of the frequency sketch, whatever the size of the corpus.
@@ -287,62 +290,107 @@ def _with_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("set_b")), "b")
 
 
+COMPARED = "a long, b long, similar boolean, size int, reach int"
+
+
 def _similarities(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Columns a, b and similar for pairs of nodes, from their whole sets."""
+    """Columns a, b and similar for pairs of nodes, from their whole sets, with the size of b and its reach.
+
+    A set that is similar to b and larger than its reach shares a token with b that a lacks.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
+            rows = []
             for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
                 a, b = _tokens(a), _tokens(b)
                 shared = len(np.intersect1d(a, b, assume_unique=True))
-                similar.append(UNDER * shared >= OVER * (len(a) + len(b) - shared))
+                similar = UNDER * shared >= OVER * (len(a) + len(b) - shared)
+                rows.append((similar, len(b), (OVER + UNDER) * shared // OVER - len(b)))
+            found = np.array(rows, np.int32).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_())], ["a", "b", "similar"]
+                [batch.column("a"), batch.column("b"), pa.array(found[0] > 0), pa.array(found[1]), pa.array(found[2])],
+                [f.split()[0] for f in COMPARED.split(", ")],
             )
 
-    return _with_sets(sets, pairs).select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, similar boolean")
+    return _with_sets(sets, pairs).select("a", "b", "set_a", "set_b").mapInArrow(compare, COMPARED)
 
 
-BESIDE = "leader long, node long, similar boolean, token long, upto int"
+BESIDE = "leader long, node long, similar boolean, size int, token long, upto int"
 
 
-def _beside_leaders(sets: DataFrame, led: DataFrame) -> DataFrame:
-    """Pairs a, b of nodes with a common leader that may be similar though they aren't both similar to it.
+def _beside_leaders(sets: DataFrame, led: DataFrame, small_group: int) -> DataFrame:
+    """Tokens that nodes have beside their leader, where nodes that aren't similar to it may meet similar ones.
 
-    `led` has the leader a of each node b, and whether they are similar. Nodes must share so many tokens that the leader
-    lacks that only a prefix of these matters, rarest first.
+    `led` has the leader a of each node b, and how they compare. Nodes must share so many tokens that the leader lacks
+    that only a prefix of these matters, rarest first. Each row tells how many nodes with its token are apart from the
+    leader, and which node with it is the most central: the one with most common and fewest rare tokens.
     """
 
     def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, upto = [], []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+            for a, b, least in zip(*(batch.column(c) for c in ("set_a", "set_b", "least")), strict=True):
                 a, b = _tokens(a), _tokens(b)
                 beside = np.setdiff1d(b, a, assume_unique=True)
-                # What b shares at least with the smallest set that is similar to it and no smaller than the leader.
-                partner = max(len(a), -(-OVER * len(b) // UNDER))
+                # What b shares at least with the smallest set that is similar to it and has the same leader.
+                partner = max(least.as_py(), -(-OVER * len(b) // UNDER))
                 shared = -(-OVER * (len(b) + partner) // (OVER + UNDER))
                 found.append(beside)
                 upto.append(len(beside) - max(1, shared - (len(b) - len(beside))) + 1)
             sizes = [len(beside) for beside in found]
             rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-            columns = [batch.column(c).take(rows) for c in ("a", "b", "similar")]
+            columns = [batch.column(c).take(rows) for c in ("a", "b", "similar", "size")]
             tokens = np.concatenate([*found, np.zeros(0, np.int64)])
             columns += [pa.array(tokens), pa.array(np.repeat(np.array(upto, np.int32), sizes))]
             yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in BESIDE.split(", ")])
 
     # Where all are similar to their leader, they are connected already.
-    apart = led.groupBy("a").agg(F.min("similar").alias("all")).where("not all").select("a")
+    apart = led.groupBy("a").agg(F.min("similar").alias("all"), F.min("size").alias("least")).where("not all").drop("all")
     tokens = _with_sets(sets, led.join(apart, "a")).mapInArrow(list_tokens, BESIDE)
-    rarest = Window.partitionBy("leader", "node").orderBy("n_with", "token")
-    tokens = tokens.withColumn("n_with", F.count("*").over(Window.partitionBy("leader", "token")))
-    tokens = tokens.withColumn("place", F.row_number().over(rarest)).where("place <= upto and n_with > 1")
-    one, other = tokens.where("not similar").alias("x"), tokens.alias("y")
-    met = one.join(other, ["leader", "token"]).where("x.node <> y.node")
+    meeting, own = Window.partitionBy("leader", "token"), Window.partitionBy("leader", "node")
+    tokens = tokens.withColumn("n_with", F.count("*").over(meeting))
+    common = F.sum(F.when(F.col("n_with") > small_group, 1).otherwise(-1)).over(own)
+    tokens = tokens.withColumn("place", F.row_number().over(own.orderBy("n_with", "token"))).withColumn("common", common)
+    tokens = tokens.where("place <= upto and n_with > 1")
+    tokens = tokens.withColumn("n_apart", F.count(F.when(~F.col("similar"), 1)).over(meeting))
+    tokens = tokens.withColumn("central", F.max(F.struct("common", "node")).over(meeting)["node"])
+    return tokens.where("n_apart > 0").select("leader", "token", "node", "similar", "size", "n_apart", "central")
+
+
+def _meet_beside(one: DataFrame, other: DataFrame, condition: str = "true") -> DataFrame:
+    """Pairs a, b of nodes x and y that share a token beside their leader and have sizes that similar sets can have."""
+    near = f"{UNDER} * least(x.size, y.size) >= {OVER} * greatest(x.size, y.size)"
+    same = F.expr(f"x.leader = y.leader and x.token = y.token and x.node <> y.node and {near} and {condition}")
+    met = one.alias("x").join(other.alias("y"), same)
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+def _follow_central(sets: DataFrame, led: DataFrame, folder: str, small_group: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of nodes with a common leader that may be similar though they aren't both similar to it, and new links.
+
+    Where many nodes with a token are apart from their leader, they get the most central of them as their next one. Most
+    are similar to it, and the others have few tokens beside it in common.
+    """
+    pairs, links = [], []
+    for at in range(CENTRAL_ROUNDS + 1):
+        tokens = store(_beside_leaders(sets, led, small_group), f"{folder}/beside-{at}")
+        many = tokens.where(F.col("n_apart") > small_group)
+        if at == CENTRAL_ROUNDS or many.isEmpty():
+            pairs.append(_meet_beside(tokens.where("not similar"), tokens))
+            break
+        few = tokens.where(F.col("n_apart") <= small_group)
+        pairs.append(_meet_beside(few.where("not similar"), few))
+        follow = many.select(F.col("central").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
+        led = store(_similarities(sets, follow), f"{folder}/central-{at}")
+        links.append(led.where("similar").select("a", "b"))
+        # A central node may be larger than others, which can then be similar without a common token beside it.
+        short = led.where(f"not similar and {UNDER} * reach >= {OVER} * size")
+        short = many.join(short.select(F.col("a").alias("central"), F.col("b").alias("node"), "reach"), ["central", "node"])
+        pairs.append(_meet_beside(short, many, "y.size <= x.reach"))
+    return reduce(DataFrame.union, pairs), reduce(DataFrame.union, links, led.where("false").select("a", "b"))
+
+
 def _linked_rows(docs: DataFrame, id_col: str, text_col: str, small_group: int = SMALL_GROUP) -> DataFrame:
     """Columns id, text_key (a hash of the text), n and component of every row; empty sets have no component."""
     spark = docs.sparkSession
@@ -386,8 +434,9 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str, small_group: int =
     ends = few.union(led).select(F.explode(F.array("a", "b")).alias("node"))
     sets = store(_node_sets(docs, ends), f"{folder}/sets")
     led = store(_similarities(sets, led), f"{folder}/led-known")
-    pairs = few.union(_beside_leaders(sets, led)).distinct()
-    links = _similarities(sets, pairs).where("similar").union(led.where("similar")).select("a", "b")
+    beside, central = _follow_central(sets, led, folder, small_group)
+    pairs = few.union(beside).distinct()
+    links = _similarities(sets, pairs).where("similar").union(led.where("similar")).select("a", "b").union(central)
     groups = components(store(links, f"{folder}/links"), f"{folder}/groups")
 
     return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -67,6 +67,25 @@ def test_edited_copies_of_one_text(spark):
         same_rows(jaccard_join.link_similar(docs, small_group=small_group), want)
 
 
+def test_copies_far_from_their_leader_are_not_all_compared(spark):
+    # Made-up copies, each with edits in other places: similar to the original, but not to each other.
+    rng, words, n = random.Random(3), [f"w{k}" for k in range(300)], 150
+    texts = [" ".join(words)]
+    for copy in range(n):
+        edited = {at + rng.randrange(20) for at in range(20, 270, 40)}
+        texts.append(" ".join(f"edit{copy}x{k}" if k in edited else w for k, w in enumerate(words[: 299 if copy else 290])))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    nodes = jaccard_join.shingle_sets(docs.toArrow()["text"].combine_chunks())[2].tolist()
+    folder = new_run_folder(spark, "central")
+    sets = graph.store(jaccard_join._node_sets(docs, spark.createDataFrame([(k,) for k in nodes], "node long")), f"{folder}/sets")
+    led = spark.createDataFrame([(nodes[1], k) for k in nodes if k != nodes[1]], "a long, b long")
+    led = graph.store(jaccard_join._similarities(sets, led), f"{folder}/led")
+    assert led.where("similar").count() < 10
+    pairs, links = jaccard_join._follow_central(sets, led, folder, jaccard_join.SMALL_GROUP)
+    assert pairs.count() < 5 * n
+    assert {r.a for r in links.collect()} == {nodes[0]} and links.count() > n - 10
+
+
 def test_one_row_of_each_group_stays_where_ids_repeat(spark):
     a, b, c = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
     rows = [(1, a), (1, a), (1, a), (2, a + " more"), (2, b), (3, c), (3, c + " more"), (None, c), (None, "alone")]
